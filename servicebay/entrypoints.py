@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from servicebay.operators import quality, reports
+from servicebay.plans import load
 from servicebay.sources.tables import Tables
 from servicebay.workspace import new_output_dir
 
@@ -112,3 +113,52 @@ def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 def data_quality_summary(spark: SparkSession, root: str) -> DataFrame:
     return quality.data_quality_summary(_t(spark, root))
+
+
+# --- validated ingest --------------------------------------------------------
+
+def _ingest(spark: SparkSession, root: str, name: str) -> DataFrame:
+    out_root = new_output_dir(spark, "ingest")
+    return load.ingest_table(spark, root, name, out_root, "run")
+
+
+def ingest_client(spark: SparkSession, root: str) -> DataFrame:
+    return _ingest(spark, root, "client")
+
+
+def ingest_car(spark: SparkSession, root: str) -> DataFrame:
+    return _ingest(spark, root, "car")
+
+
+def ingest_employee(spark: SparkSession, root: str) -> DataFrame:
+    return _ingest(spark, root, "employee")
+
+
+def ingest_service(spark: SparkSession, root: str) -> DataFrame:
+    return _ingest(spark, root, "service")
+
+
+def ingest_material(spark: SparkSession, root: str) -> DataFrame:
+    return _ingest(spark, root, "material")
+
+
+def ingest_service_material(spark: SparkSession, root: str) -> DataFrame:
+    return _ingest(spark, root, "service_material")
+
+
+def ingest_service_order(spark: SparkSession, root: str) -> DataFrame:
+    return _ingest(spark, root, "service_order")
+
+
+def ingest_order_service(spark: SparkSession, root: str) -> DataFrame:
+    return _ingest(spark, root, "order_service")
+
+
+def ingest_material_usage(spark: SparkSession, root: str) -> DataFrame:
+    return _ingest(spark, root, "material_usage")
+
+
+def load_clean_tables(spark: SparkSession, root: str) -> DataFrame:
+    """The whole nightly load into a fresh output folder, published when all nine succeed."""
+    out_root = new_output_dir(spark, "load_clean_tables")
+    return load.load_clean_tables(spark, root, out_root, run_id="nightly")
