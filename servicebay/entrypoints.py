@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from servicebay.operators import quality, reports
+from servicebay.operators import changes, deletes, quality, reports
 from servicebay.plans import load
+from servicebay.plans.changes import write_change
 from servicebay.sources.tables import Tables
 from servicebay.workspace import new_output_dir
 
@@ -162,3 +163,63 @@ def load_clean_tables(spark: SparkSession, root: str) -> DataFrame:
     """The whole nightly load into a fresh output folder, published when all nine succeed."""
     out_root = new_output_dir(spark, "load_clean_tables")
     return load.load_clean_tables(spark, root, out_root, run_id="nightly")
+
+
+# --- batch changes ---------------------------------------------------------
+
+def _write(spark: SparkSession, name: str, change, quarantine: bool = False) -> DataFrame:
+    return write_change(spark, change, new_output_dir(spark, name), quarantine)
+
+
+def register_cars(spark: SparkSession, root: str) -> DataFrame:
+    return _write(spark, "register_cars", changes.register_cars(_t(spark, root)), quarantine=True)
+
+
+def deactivate_cars(spark: SparkSession, root: str) -> DataFrame:
+    return _write(spark, "deactivate_cars", changes.deactivate_cars(_t(spark, root)))
+
+
+def create_orders(spark: SparkSession, root: str) -> DataFrame:
+    return _write(spark, "create_orders", changes.create_orders(_t(spark, root)))
+
+
+def create_orders_default_car(spark: SparkSession, root: str) -> DataFrame:
+    return _write(spark, "create_orders_default_car", changes.create_orders_default_car(_t(spark, root)))
+
+
+def open_orders(spark: SparkSession, root: str) -> DataFrame:
+    return _write(spark, "open_orders", changes.open_orders(_t(spark, root)), quarantine=True)
+
+
+def set_order_status(spark: SparkSession, root: str) -> DataFrame:
+    return _write(spark, "set_order_status", changes.set_order_status(_t(spark, root)))
+
+
+# --- deletes ---------------------------------------------------------------
+
+def delete_clients_cascade(spark: SparkSession, root: str) -> DataFrame:
+    return _write(spark, "delete_clients_cascade", deletes.delete_cascade(_t(spark, root), "client"))
+
+
+def delete_cars_cascade(spark: SparkSession, root: str) -> DataFrame:
+    return _write(spark, "delete_cars_cascade", deletes.delete_cascade(_t(spark, root), "car"))
+
+
+def delete_orders_cascade(spark: SparkSession, root: str) -> DataFrame:
+    return _write(spark, "delete_orders_cascade", deletes.delete_cascade(_t(spark, root), "service_order"))
+
+
+def delete_services_cascade(spark: SparkSession, root: str) -> DataFrame:
+    return _write(spark, "delete_services_cascade", deletes.delete_cascade(_t(spark, root), "service"))
+
+
+def delete_materials_cascade(spark: SparkSession, root: str) -> DataFrame:
+    return _write(spark, "delete_materials_cascade", deletes.delete_cascade(_t(spark, root), "material"))
+
+
+def delete_employees_set_null(spark: SparkSession, root: str) -> DataFrame:
+    return _write(spark, "delete_employees_set_null", deletes.delete_employees_set_null(_t(spark, root)))
+
+
+def cascade_impact(spark: SparkSession, root: str) -> DataFrame:
+    return deletes.cascade_impact(_t(spark, root))
