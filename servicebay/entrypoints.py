@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from servicebay.operators import changes, deletes, quality, reports
+from servicebay.operators import analytics, changes, deletes, lookups, quality, reports
 from servicebay.plans import load
 from servicebay.plans.changes import write_change
 from servicebay.sources.tables import Tables
@@ -223,3 +223,117 @@ def delete_employees_set_null(spark: SparkSession, root: str) -> DataFrame:
 
 def cascade_impact(spark: SparkSession, root: str) -> DataFrame:
     return deletes.cascade_impact(_t(spark, root))
+
+
+# --- lookups ---------------------------------------------------------------
+
+def lookup_clients_by_phone(spark: SparkSession, root: str) -> DataFrame:
+    """Look up the callers of the registration log by their phone strings."""
+    t = _t(spark, root)
+    return lookups.lookup_clients_by_phone(t, lookups.phone_probes_from_requests(t))
+
+
+def lookup_cars_by_plate(spark: SparkSession, root: str) -> DataFrame:
+    return lookups.lookup_cars_by_plate(_t(spark, root))
+
+
+def lookup_cars_by_client(spark: SparkSession, root: str) -> DataFrame:
+    return lookups.lookup_cars_by_client(_t(spark, root))
+
+
+def lookup_orders_by_client_car(spark: SparkSession, root: str) -> DataFrame:
+    return lookups.lookup_orders_by_client_car(_t(spark, root))
+
+
+def lookup_orders_by_status(spark: SparkSession, root: str) -> DataFrame:
+    return lookups.lookup_orders_by_status(_t(spark, root))
+
+
+# --- analytics -------------------------------------------------------------
+
+def revenue_by_brand_month(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.revenue_by_brand_month(_t(spark, root))
+
+
+def daily_revenue_running_total(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.daily_revenue_running_total(_t(spark, root))
+
+
+def status_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.status_by_month(_t(spark, root))
+
+
+def employee_monthly_workload(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.employee_monthly_workload(_t(spark, root))
+
+
+def service_popularity(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.service_popularity(_t(spark, root))
+
+
+def service_price_deviation(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.service_price_deviation(_t(spark, root))
+
+
+def client_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.client_lifetime_value(_t(spark, root))
+
+
+def employee_material_usage(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.employee_material_usage(_t(spark, root))
+
+
+def order_line_totals(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.order_line_totals(_t(spark, root))
+
+
+def order_total_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.order_total_mismatch(_t(spark, root))
+
+
+def material_consumption_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.material_consumption_monthly(_t(spark, root))
+
+
+def material_stock_balance(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.material_stock_balance(_t(spark, root))
+
+
+def usage_vs_norms(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.usage_vs_norms(_t(spark, root))
+
+
+def missing_required_materials(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.missing_required_materials(_t(spark, root))
+
+
+def car_visit_intervals(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.car_visit_intervals(_t(spark, root))
+
+
+def open_orders_aging(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.open_orders_aging(_t(spark, root))
+
+
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.cohort_retention(_t(spark, root))
+
+
+def client_rfm(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.client_rfm(_t(spark, root))
+
+
+def top_services_per_brand(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.top_services_per_brand(_t(spark, root))
+
+
+def usage_date_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.usage_date_anomalies(_t(spark, root))
+
+
+def duplicate_plates_normalized(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.duplicate_plates_normalized(_t(spark, root))
+
+
+def client_phone_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.client_phone_duplicates(_t(spark, root))
