@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from servicebay.operators import analytics, changes, deletes, lookups, quality, reports
+from servicebay.operators import analytics, approx, changes, deletes, learning, linkage, lookups, quality, reports
 from servicebay.plans import load
 from servicebay.plans.changes import write_change
 from servicebay.sources.tables import Tables
@@ -337,3 +337,37 @@ def duplicate_plates_normalized(spark: SparkSession, root: str) -> DataFrame:
 
 def client_phone_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return analytics.client_phone_duplicates(_t(spark, root))
+
+
+# --- approximations, sampling, linkage and models ---------------------------
+
+def approx_distinct_clients_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_clients_monthly(_t(spark, root))
+
+
+def approx_order_total_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_order_total_quantiles(_t(spark, root))
+
+
+def approx_top_materials(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_top_materials(_t(spark, root))
+
+
+def sample_orders_by_status(spark: SparkSession, root: str) -> DataFrame:
+    return approx.sample_orders_by_status(_t(spark, root))
+
+
+def client_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    return linkage.client_duplicate_groups(_t(spark, root))
+
+
+def client_segments(spark: SparkSession, root: str) -> DataFrame:
+    return learning.client_segments(_t(spark, root))
+
+
+def learn_material_norms(spark: SparkSession, root: str) -> DataFrame:
+    return learning.learn_material_norms(_t(spark, root))
+
+
+def forecast_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return learning.forecast_monthly_revenue(_t(spark, root))
