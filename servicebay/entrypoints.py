@@ -9,10 +9,23 @@ result read back from what they wrote.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from servicebay.operators import analytics, approx, changes, deletes, learning, linkage, lookups, quality, reports
-from servicebay.plans import load
+from servicebay.operators import (
+    analytics,
+    approx,
+    changes,
+    deletes,
+    learning,
+    linkage,
+    lookups,
+    quality,
+    removals,
+    reports,
+)
+from servicebay.plans import load, refresh
 from servicebay.plans.changes import write_change
 from servicebay.sources.tables import Tables
 from servicebay.workspace import new_output_dir
@@ -371,3 +384,16 @@ def learn_material_norms(spark: SparkSession, root: str) -> DataFrame:
 
 def forecast_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
     return learning.forecast_monthly_revenue(_t(spark, root))
+
+
+# --- whole-log and whole-report jobs ----------------------------------------
+
+def apply_removal_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the removal log in call order and write every resulting table."""
+    return _write(spark, "apply_removal_requests", removals.apply_removal_requests(_t(spark, root)))
+
+
+def refresh_report_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild all reports as tables in a new published run; return their row counts."""
+    out_root = new_output_dir(spark, "refresh_report_tables", run_id="reports")
+    return refresh.refresh_report_tables(spark, root, out_root, uuid.uuid4().hex)
