@@ -9,6 +9,7 @@ result read back from what they wrote.
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,8 @@ from servicebay.operators import (
 from servicebay.plans import load, refresh
 from servicebay.plans.changes import write_change
 from servicebay.sources.tables import Tables
+from servicebay.streaming import jobs as streams
+from servicebay.streaming.source import stream_table
 from servicebay.workspace import new_output_dir
 
 
@@ -397,3 +400,46 @@ def refresh_report_tables(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild all reports as tables in a new published run; return their row counts."""
     out_root = new_output_dir(spark, "refresh_report_tables", run_id="reports")
     return refresh.refresh_report_tables(spark, root, out_root, uuid.uuid4().hex)
+
+
+# --- streaming ---------------------------------------------------------------
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = new_output_dir(spark, name)
+    return os.path.join(base, "out"), os.path.join(base, "checkpoint")
+
+
+def stream_dedup_material_usage(spark: SparkSession, root: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream_dedup_material_usage")
+    streams.dedup_material_usage(stream_table(spark, root, "material_usage"), out, ck)
+    return streams.read_dedup_material_usage(spark, out)
+
+
+def stream_order_status_latest(spark: SparkSession, root: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream_order_status_latest")
+    streams.order_status_latest(stream_table(spark, root, "order_request"), out, ck)
+    return streams.read_order_status_latest(spark, out)
+
+
+def stream_material_daily_consumption(spark: SparkSession, root: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream_material_daily_consumption")
+    streams.material_daily_consumption(stream_table(spark, root, "material_usage"), out, ck)
+    return streams.read_material_daily_consumption(spark, out)
+
+
+def stream_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream_monthly_revenue")
+    streams.monthly_revenue(stream_table(spark, root, "service_order"), out, ck)
+    return streams.read_monthly_revenue(spark, out)
+
+
+def stream_register_cars(spark: SparkSession, root: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream_register_cars")
+    streams.register_cars(stream_table(spark, root, "car_request"), _t(spark, root), out, ck)
+    return streams.read_register_cars(spark, out)
+
+
+def stream_usage_windows_watermarked(spark: SparkSession, root: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream_usage_windows_watermarked")
+    streams.usage_windows_watermarked(stream_table(spark, root, "material_usage"), out, ck)
+    return streams.read_usage_windows(spark, out)
