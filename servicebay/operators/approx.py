@@ -10,9 +10,11 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +23,10 @@ from pyspark.sql.window import Window
 from servicebay.functions.expressions import distinct_rows, is_completed
 from servicebay.sources.tables import Tables
 
+# The per-partition summarizer runs in Python workers; ship its code with the
+# task so workers need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def approx_distinct_clients_monthly(t: Tables, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct clients served per calendar month (relative std. error ``rsd``)."""
