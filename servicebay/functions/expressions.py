@@ -117,6 +117,17 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def usage_rows(usages: DataFrame, *cols: str) -> DataFrame:
+    """Distinct usage rows projected to ``usage_id`` plus ``cols``.
+
+    Re-delivered usage rows are exact copies that share their usage_id, so
+    deduplicating a projection that keeps usage_id equals deduplicating whole
+    rows, while the scan reads only the columns a job needs.
+    """
+    keep = ["usage_id"] + [c for c in cols if c != "usage_id"]
+    return usages.select(*keep).distinct()
+
+
 def whole_days_between(start: Column, end: Column) -> Column:
     """Whole days from ``start`` to ``end``, rounded down (negative when end < start)."""
     return F.floor(micros_between(start, end) / F.lit(86_400_000_000)).cast("long")

@@ -23,7 +23,6 @@ from pyspark.sql.window import Window
 
 from servicebay.functions.expressions import (
     MONEY,
-    distinct_rows,
     is_completed,
     is_valid_status,
     line_cost,
@@ -33,6 +32,7 @@ from servicebay.functions.expressions import (
     normalized_plate,
     seconds_between,
     ts_literal,
+    usage_rows,
     whole_days_between,
 )
 from servicebay.functions.ranking import global_position
@@ -51,10 +51,14 @@ def _ym(c: str = "order_date"):
     return F.year(c).alias("year"), F.month(c).alias("month")
 
 
-def _costed_usages(t: Tables) -> DataFrame:
-    """Distinct usage rows with their cost at the current unit price (NULL for unknown materials)."""
+def _costed_usages(t: Tables, *cols: str) -> DataFrame:
+    """Distinct usage rows (usage_id and ``cols``) with their cost at the current unit price.
+
+    The cost is NULL for unknown materials.
+    """
     prices = t.small("material").select("material_id", "price_per_unit")
-    return distinct_rows(t.material_usage).join(prices, "material_id", "left").withColumn("cost", line_cost())
+    rows = usage_rows(t.material_usage, "material_id", "quantity_used", *cols)
+    return rows.join(prices, "material_id", "left").withColumn("cost", line_cost())
 
 
 # ---------------------------------------------------------------------------
@@ -184,7 +188,7 @@ FROM client c LEFT JOIN service_order o ON o.client_id = c.client_id AND o.statu
 
 
 def employee_material_usage(t: Tables) -> DataFrame:
-    return (_costed_usages(t).where(F.col("employee_id").isNotNull())
+    return (_costed_usages(t, "employee_id", "order_id").where(F.col("employee_id").isNotNull())
             .groupBy("employee_id")
             .agg(F.count(F.lit(1)).alias("usage_rows"), F.count_distinct("order_id").alias("orders"),
                  money_sum_or_zero("cost").alias("cost")))
@@ -202,7 +206,7 @@ def order_line_totals(t: Tables) -> DataFrame:
     """Per order: service lines and their value, usages and their value at current prices."""
     lines = (t.order_service.groupBy("order_id")
              .agg(F.count(F.lit(1)).alias("line_count"), money_sum("actual_price").alias("services_total")))
-    used = (_costed_usages(t).groupBy("order_id")
+    used = (_costed_usages(t, "order_id").groupBy("order_id")
             .agg(F.count(F.lit(1)).alias("usage_count"), money_sum("cost").alias("materials_total")))
     return (t.service_order.select("order_id", "total_amount")
             .join(lines, "order_id", "left").join(used, "order_id", "left")
@@ -245,7 +249,7 @@ WHERE total_amount IS NULL OR total_amount <> lines_total
 
 
 def material_consumption_monthly(t: Tables) -> DataFrame:
-    return (_costed_usages(t).where(F.col("usage_date").isNotNull())
+    return (_costed_usages(t, "usage_date").where(F.col("usage_date").isNotNull())
             .groupBy("material_id", *_ym("usage_date"))
             .agg(F.count(F.lit(1)).alias("usage_rows"), money_sum("quantity_used").alias("quantity"),
                  money_sum("cost").alias("cost")))
@@ -261,7 +265,7 @@ WHERE u.usage_date IS NOT NULL GROUP BY 1, 2, 3
 
 
 def material_stock_balance(t: Tables) -> DataFrame:
-    consumed = (distinct_rows(t.material_usage).groupBy("material_id")
+    consumed = (usage_rows(t.material_usage, "material_id", "quantity_used").groupBy("material_id")
                 .agg(money_sum("quantity_used").alias("consumed")))
     remaining = (F.col("stock_quantity") - F.col("consumed")).cast(MONEY)
     return (t.material.select("material_id", "material_name", "stock_quantity")
@@ -297,7 +301,7 @@ def usage_vs_norms(t: Tables) -> DataFrame:
                 .groupBy("order_id", "material_id")
                 .agg(F.sum(F.col("required_quantity") * F.coalesce(F.col("quantity"), F.lit(1)))
                      .cast(T.DecimalType(38, 3)).alias("expected")))
-    actual = (distinct_rows(t.material_usage).join(orders, "order_id", "left_semi")
+    actual = (usage_rows(t.material_usage, "order_id", "material_id", "quantity_used").join(orders, "order_id", "left_semi")
               .groupBy("order_id", "material_id").agg(money_sum("quantity_used").alias("actual")))
     out = expected.join(actual, ["order_id", "material_id"], "full")
     exp = F.coalesce("expected", F.lit(0).cast(T.DecimalType(38, 3)))
@@ -327,7 +331,7 @@ def missing_required_materials(t: Tables) -> DataFrame:
     lines = t.order_service.select("order_id", "service_id").join(done, "order_id", "left_semi").distinct()
     required = (t.service_material.where(F.col("is_required"))
                 .select("service_id", "material_id").distinct())
-    used = distinct_rows(t.material_usage).select("order_id", "material_id")
+    used = t.material_usage.select("order_id", "material_id")
     return (lines.join(bounded_broadcast(required), "service_id", "inner")
             .join(used, ["order_id", "material_id"], "left_anti")
             .select("order_id", "service_id", "material_id"))
@@ -491,7 +495,7 @@ def usage_date_anomalies(t: Tables, lag: dt.timedelta = dt.timedelta(days=7)) ->
     late = F.col("order_date") + F.expr(f"INTERVAL {int(lag.total_seconds())} SECONDS")
     problem = (F.when(F.col("usage_date") < F.col("order_date"), "before_order")
                .when(F.col("usage_date") > late, "late_entry"))
-    return (distinct_rows(t.material_usage).where(F.col("usage_date").isNotNull())
+    return (usage_rows(t.material_usage, "order_id", "usage_date").where(F.col("usage_date").isNotNull())
             .select("usage_id", "order_id", "usage_date")
             .join(orders, "order_id", "inner")
             .withColumn("problem", problem).where(F.col("problem").isNotNull())

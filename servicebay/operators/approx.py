@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from servicebay.functions.expressions import distinct_rows, is_completed
+from servicebay.functions.expressions import is_completed, usage_rows
 from servicebay.sources.tables import Tables
 
 # The per-partition summarizer runs in Python workers; ship its code with the
@@ -96,7 +96,7 @@ def approx_top_materials(t: Tables, k: int = 1000, report_share: float = 0.015)
     ``report_share`` of the rows are reported: with k=1000 every material at
     2% or more is found, none under 1% is, and estimates are within 0.1%.
     """
-    summaries = distinct_rows(t.material_usage).select("material_id").mapInPandas(misra_gries(k), HEAVY_SCHEMA)
+    summaries = usage_rows(t.material_usage, "material_id").select("material_id").mapInPandas(misra_gries(k), HEAVY_SCHEMA)
     merged = summaries.groupBy("material_id").agg(F.sum("count").alias("est"), F.sum("rows").alias("n"))
     # merged has one row per material plus one total row, so a window over all of it stays small
     total = F.max(F.when(F.col("material_id").isNull(), F.col("n"))).over(Window.partitionBy())

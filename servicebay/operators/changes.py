@@ -27,6 +27,7 @@ from servicebay.functions.expressions import is_valid_status, too_long
 from servicebay.operators.quality import CAR_TEXT_LIMITS, assign_keys, conform_text, max_key
 from servicebay.schema import DEFAULT_AS_OF, OPEN_STATUSES, TABLES
 from servicebay.sources.tables import Tables
+from servicebay.workspace import cut_lineage
 
 
 @dataclass
@@ -87,7 +88,8 @@ def register_cars(t: Tables, requests: DataFrame | None = None, as_of: dt.dateti
                   start: int | None = None, taken: DataFrame | None = None) -> Change:
     """Register requested cars for known clients with unused plates, in call order."""
     requests = t.car_request if requests is None else requests
-    judged = car_request_reasons(t, requests, as_of, taken)
+    # judged once: key numbering reads it twice (its value range, then the numbering itself)
+    judged = cut_lineage(car_request_reasons(t, requests, as_of, taken))
     start = max_key(t.car, "car_id") if start is None else start
     keyed = assign_keys(judged.where(F.col("reason").isNull()).select("request_seq"), "request_seq", start, "car_id")
     out = judged.join(keyed, "request_seq", "left")
@@ -162,10 +164,10 @@ def open_orders(t: Tables, requests: DataFrame | None = None, which: str = "all"
     vehicle_ok = F.coalesce(vehicle_ok, F.lit(False))
     car_id = F.when(named, F.col("_named_car")).otherwise(F.col("_default_car"))
     no_staff = F.col("employee_id").isNotNull() & F.col("_staff").isNull()
-    r = r.withColumn("car_id", car_id).withColumn("reason", _reason(
+    r = cut_lineage(r.withColumn("car_id", car_id).withColumn("reason", _reason(
         (named & ~vehicle_ok, "order_vehicle_invalid"),
         (~named & F.col("_default_car").isNull(), "no_active_car"),
-        (no_staff, "employee_not_found")))
+        (no_staff, "employee_not_found"))))
     start = max_key(t.service_order, "order_id") if start is None else start
     keyed = assign_keys(r.where(F.col("reason").isNull()).select("request_seq"), "request_seq", start, "order_id")
     out = r.join(keyed, "request_seq", "left")

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from servicebay.functions.expressions import MONEY, distinct_rows, is_completed, whole_days_between, ts_literal
+from servicebay.functions.expressions import MONEY, is_completed, ts_literal, usage_rows, whole_days_between
 from servicebay.schema import DEFAULT_AS_OF
 from servicebay.sources.tables import Tables
 
@@ -39,7 +39,7 @@ def norm_design(t: Tables) -> tuple[DataFrame, DataFrame]:
     done = t.service_order.where(is_completed()).select("order_id")
     x = (t.order_service.where(F.col("service_id").isNotNull()).join(done, "order_id", "left_semi")
          .groupBy("order_id", "service_id").agg(F.count(F.lit(1)).cast("double").alias("x")))
-    y = (distinct_rows(t.material_usage).join(done, "order_id", "left_semi")
+    y = (usage_rows(t.material_usage, "order_id", "material_id", "quantity_used").join(done, "order_id", "left_semi")
          .groupBy("order_id", "material_id")
          .agg(F.coalesce(F.sum("quantity_used"), F.lit(0)).cast("double").alias("y")))
     return x, y

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from servicebay.functions.expressions import distinct_rows, fails, line_cost, too_long
+from servicebay.functions.expressions import fails, line_cost, too_long, usage_rows
 from servicebay.schema import CATALOGUES, DEFAULT_AS_OF, TABLES, TableSpec
 from servicebay.sources.tables import Tables
 
@@ -243,7 +243,7 @@ def max_key(df: DataFrame, key: str) -> int:
 def usage_cost(t: Tables) -> DataFrame:
     """Each distinct usage row with cost = quantity x current unit price, as decimal(10,2)."""
     prices = t.small("material").select("material_id", "price_per_unit")
-    return (distinct_rows(t.material_usage).join(prices, "material_id", "left")
+    return (usage_rows(t.material_usage, "order_id", "material_id", "quantity_used").join(prices, "material_id", "left")
             .select("usage_id", "order_id", "material_id", "quantity_used",
                     line_cost().try_cast(T.DecimalType(10, 2)).alias("cost")))
 
@@ -265,7 +265,7 @@ def data_quality_summary(t: Tables, report: DataFrame | None = None,
     report = data_quality_report(t, as_of) if report is None else report
     counts = report.groupBy("table_name", "rule").agg(F.count_distinct("row_key").alias("violating_rows"))
     sizes = _union([
-        (distinct_rows(t.get(n)) if n == "material_usage" else t.get(n))
+        (usage_rows(t.get(n)) if n == "material_usage" else t.get(n))
         .agg(F.count(F.lit(1)).alias("table_rows")).select(F.lit(n).alias("table_name"), "table_rows")
         for n in TABLES
     ])

@@ -26,11 +26,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from servicebay.functions.expressions import distinct_rows
+from servicebay.functions.expressions import usage_rows
 from servicebay.operators.changes import Change
 from servicebay.operators.deletes import BLANKED, cascade
 from servicebay.schema import OPEN_STATUSES, TABLES
 from servicebay.sources.tables import Tables
+from servicebay.workspace import cut_lineage
 
 NEVER = 2**62  # stands for "never removed" / "always" in seq comparisons
 DELETABLE = ("client", "car", "service_order", "service", "material")
@@ -44,12 +45,13 @@ def removal_times(t: Tables, requests: DataFrame) -> dict[str, DataFrame]:
                .select("entity_id", "request_seq"))
         for name, df in cascade(t, entity, ids).removed.items():
             per_table.setdefault(name, []).append(df)
-    out = {}
-    for name, frames in per_table.items():
-        key = TABLES[name].key
-        out[name] = reduce(lambda a, b: a.unionByName(b), frames).groupBy(key).agg(
-            F.min("request_seq").alias("removed_at"))
-    return out
+    tagged = [reduce(lambda a, b: a.unionByName(b), frames).select(
+        F.lit(name).alias("table_name"), F.col(TABLES[name].key).alias("row_key"), "request_seq")
+        for name, frames in per_table.items()]
+    times = cut_lineage(reduce(lambda a, b: a.unionByName(b), tagged)
+                        .groupBy("table_name", "row_key").agg(F.min("request_seq").alias("removed_at")))
+    return {name: times.where(F.col("table_name") == name)
+            .select(F.col("row_key").alias(TABLES[name].key), "removed_at") for name in per_table}
 
 
 def apply_removal_requests(t: Tables, requests: DataFrame | None = None) -> Change:
@@ -101,7 +103,7 @@ def apply_removal_requests(t: Tables, requests: DataFrame | None = None) -> Chan
     refused = F.col("_refused") & ~F.coalesce(F.col("request_seq") > F.col("_first_ok"), F.lit(False))
     counts = None
     for name in BLANKED:
-        rows = with_removal(name, distinct_rows(t.get(name)) if name == "material_usage" else t.get(name))
+        rows = with_removal(name, usage_rows(t.get(name), "employee_id") if name == "material_usage" else t.get(name))
         c = (rows.where(F.col("employee_id").isNotNull()).join(first_ok, "employee_id")
              .where(F.col("_until") > F.col("_first_ok"))
              .groupBy("employee_id").agg(F.count(F.lit(1)).alias(f"_{name}")))
