@@ -105,3 +105,35 @@ def test_watermark_windows_single_batch(spark, t, duck01, scratch):
         "WHERE usage_date IS NOT NULL GROUP BY 1, 2").fetchall()}
     rows = got.collect()
     assert rows and all(totals[(r.material_id, r.window_start)] == r.usage_rows for r in rows)
+
+
+def _copy_parts(src_files, dest, names):
+    import shutil
+    os.makedirs(dest, exist_ok=True)
+    for n in names:
+        shutil.copy2(os.path.join(src_files, n), os.path.join(dest, n))
+
+
+def test_registration_resumes_after_stop(spark, t, duck01, scratch):
+    dirs = split_table(t.car_request, os.path.join(scratch, "raw"), 4, "request_seq")
+    files = os.path.join(scratch, "files")
+    _flatten(spark, dirs, files)
+    live = os.path.join(scratch, "live")
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    names = sorted(os.listdir(files))
+    _copy_parts(files, live, names[:2])
+    J.register_cars(stream_files(spark, live, "car_request", max_files_per_trigger=1), t, out, ck)
+    _copy_parts(files, live, names[2:])
+    J.register_cars(stream_files(spark, live, "car_request", max_files_per_trigger=1), t, out, ck)
+    assert_same(J.read_register_cars(spark, out), duck01, C.REGISTER_CARS_SQL)
+
+
+def test_dedup_resumes_after_stop(spark, duck01, usage_parts, scratch):
+    live = os.path.join(scratch, "live")
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    names = sorted(os.listdir(usage_parts))
+    _copy_parts(usage_parts, live, names[:2])
+    J.dedup_material_usage(stream_files(spark, live, "material_usage", max_files_per_trigger=1), out, ck)
+    _copy_parts(usage_parts, live, names[2:])
+    J.dedup_material_usage(stream_files(spark, live, "material_usage", max_files_per_trigger=1), out, ck)
+    assert_same(J.read_dedup_material_usage(spark, out), duck01, J.STREAM_DEDUP_MATERIAL_USAGE_SQL)
