@@ -19,6 +19,7 @@ from servicebay.operators import (
     approx,
     changes,
     deletes,
+    inserts,
     learning,
     linkage,
     lookups,
@@ -107,7 +108,7 @@ def conform_types(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fill_defaults(spark: SparkSession, root: str) -> DataFrame:
-    return quality.fill_defaults(_t(spark, root).order_request)
+    return inserts.fill_defaults(_t(spark, root).order_request)
 
 
 def assign_keys(spark: SparkSession, root: str) -> DataFrame:

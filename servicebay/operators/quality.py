@@ -185,19 +185,6 @@ def conform_types(requests: DataFrame, limits: dict | None = None) -> DataFrame:
         F.array_compact(F.array(*codes)).alias("violations"))
 
 
-def fill_defaults(order_requests: DataFrame) -> DataFrame:
-    """Order rows from opening requests: omitted columns take their declared defaults.
-
-    The time of the call stands in for the clock, so order_date is the
-    request's requested_at; an explicit NULL (e.g. employee_id) stays NULL.
-    """
-    return (order_requests.where(F.col("action") == "open")
-            .select("request_seq", "client_id", "car_id", "employee_id",
-                    F.col("requested_at").alias("order_date"),
-                    F.lit("pending").alias("status"),
-                    F.lit(0).cast(T.DecimalType(12, 2)).alias("total_amount")))
-
-
 # Target rows per key bucket; each bucket is numbered inside one task.
 KEY_BUCKET_ROWS = 1 << 20
 
@@ -338,12 +325,6 @@ SELECT request_seq,
 FROM car_request
 """
 
-FILL_DEFAULTS_SQL = """
-SELECT request_seq, client_id, car_id, employee_id, requested_at AS order_date, 'pending' AS status,
-       CAST(0 AS DECIMAL(12,2)) AS total_amount
-FROM order_request WHERE action = 'open'
-"""
-
 ASSIGN_KEYS_SQL = """
 SELECT request_seq, (SELECT COALESCE(MAX(car_id), 0) FROM car) + ROW_NUMBER() OVER (ORDER BY request_seq) AS car_id
 FROM car_request

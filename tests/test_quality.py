@@ -4,6 +4,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from servicebay.operators import inserts as N
 from servicebay.operators import quality as Q
 from servicebay.schema import REQUEST_SCHEMAS, TABLES
 from servicebay.sources import Tables
@@ -22,7 +23,7 @@ def t(spark, sf01):
     (lambda t: Q.check_foreign_keys(t), Q.CHECK_FOREIGN_KEYS_SQL),
     (lambda t: Q.check_order_vehicle(t), Q.CHECK_ORDER_VEHICLE_SQL),
     (lambda t: Q.conform_types(t.car_request), Q.CONFORM_TYPES_SQL),
-    (lambda t: Q.fill_defaults(t.order_request), Q.FILL_DEFAULTS_SQL),
+    (lambda t: N.fill_defaults(t.order_request), N.FILL_DEFAULTS_SQL),
     (lambda t: Q.assign_keys(t.car_request.select("request_seq"), "request_seq",
                              Q.max_key(t.car, "car_id"), "car_id"), Q.ASSIGN_KEYS_SQL),
     (lambda t: Q.usage_cost(t), Q.USAGE_COST_SQL),
