@@ -356,6 +356,18 @@ def client_phone_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return analytics.client_phone_duplicates(_t(spark, root))
 
 
+def fleet_clients(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.fleet_clients(_t(spark, root))
+
+
+def material_stock_runway(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.material_stock_runway(_t(spark, root))
+
+
+def service_reminders(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.service_reminders(_t(spark, root))
+
+
 # --- approximations, sampling, linkage and models ---------------------------
 
 def approx_distinct_clients_monthly(spark: SparkSession, root: str) -> DataFrame:

@@ -548,3 +548,90 @@ n AS (SELECT client_id, phone,
 SELECT * FROM (SELECT normalized_phone, client_id, phone, COUNT(*) OVER (PARTITION BY normalized_phone) AS group_size FROM n)
 WHERE group_size >= 2
 """
+
+
+# ---------------------------------------------------------------------------
+# Fleet owners, stock runway and service reminders.
+
+def fleet_clients(t: Tables, min_cars: int = 10) -> DataFrame:
+    """Clients owning at least ``min_cars`` cars, with their orders and share of completed revenue."""
+    fleet = (t.car.where(F.col("client_id").isNotNull()).groupBy("client_id")
+             .agg(F.count(F.lit(1)).alias("cars"), F.count_if(F.col("is_active")).alias("active_cars"))
+             .where(F.col("cars") >= min_cars))
+    business = (t.service_order.where(F.col("client_id").isNotNull()).groupBy("client_id")
+                .agg(F.count(F.lit(1)).alias("orders"),
+                     money_sum(F.when(is_completed(), F.col("total_amount"))).alias("completed_revenue")))
+    total = t.service_order.where(is_completed()).agg(F.sum("total_amount")).first()[0]
+    share = (F.col("completed_revenue").cast("double") / F.lit(float(total))) if total else F.lit(None)
+    return (fleet.join(business, "client_id", "left")
+            .select("client_id", F.col("cars").cast("long"), F.col("active_cars").cast("long"),
+                    F.coalesce("orders", F.lit(0)).cast("long").alias("orders"),
+                    F.coalesce("completed_revenue", _zero()).alias("completed_revenue"))
+            .withColumn("revenue_share", share.cast("double")))
+
+
+FLEET_CLIENTS_SQL = """
+WITH f AS (SELECT client_id, COUNT(*) AS cars, COUNT(*) FILTER (WHERE is_active) AS active_cars FROM car
+           WHERE client_id IS NOT NULL GROUP BY 1 HAVING COUNT(*) >= 10),
+b AS (SELECT client_id, COUNT(*) AS orders, SUM(total_amount) FILTER (WHERE status = 'completed') AS rev
+      FROM service_order WHERE client_id IS NOT NULL GROUP BY 1),
+tot AS (SELECT SUM(total_amount) AS s FROM service_order WHERE status = 'completed')
+SELECT f.client_id, f.cars, f.active_cars, COALESCE(b.orders, 0) AS orders,
+       CAST(COALESCE(b.rev, 0) AS DECIMAL(38,2)) AS completed_revenue,
+       CAST(COALESCE(b.rev, 0) AS DOUBLE) / CAST(tot.s AS DOUBLE) AS revenue_share
+FROM f LEFT JOIN b USING (client_id), tot
+"""
+
+
+def material_stock_runway(t: Tables, window_days: int = 90, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Days of stock left per material at its average daily use over the last ``window_days``.
+
+    remaining is the recorded stock minus everything consumed; days_left is
+    NULL when there was no recent use or the stock is unknown.
+    """
+    start = as_of - dt.timedelta(days=window_days)
+    used = usage_rows(t.material_usage, "material_id", "quantity_used", "usage_date")
+    recent = used.where((F.col("usage_date") >= ts_literal(start)) & (F.col("usage_date") < ts_literal(as_of)))
+    rate = recent.groupBy("material_id").agg((F.sum("quantity_used").cast("double") / window_days).alias("daily_use"))
+    consumed = used.groupBy("material_id").agg(money_sum("quantity_used").alias("consumed"))
+    remaining = (F.col("stock_quantity") - F.coalesce(F.col("consumed"), _zero())).cast(MONEY)
+    return (t.material.select("material_id", "material_name", "stock_quantity")
+            .join(consumed, "material_id", "left").join(rate, "material_id", "left")
+            .select("material_id", "material_name", remaining.alias("remaining"),
+                    F.coalesce("daily_use", F.lit(0.0)).alias("avg_daily_use"),
+                    F.when(F.col("daily_use") > 0, remaining.cast("double") / F.col("daily_use")).alias("days_left")))
+
+
+MATERIAL_STOCK_RUNWAY_SQL = """
+WITH u AS (SELECT DISTINCT * FROM material_usage),
+r AS (SELECT material_id, CAST(SUM(quantity_used) AS DOUBLE) / 90 AS daily_use FROM u
+      WHERE usage_date >= TIMESTAMP '2026-10-03' AND usage_date < TIMESTAMP '2027-01-01' GROUP BY 1),
+c AS (SELECT material_id, SUM(quantity_used) AS consumed FROM u GROUP BY 1)
+SELECT m.material_id, m.material_name, CAST(m.stock_quantity - COALESCE(c.consumed, 0) AS DECIMAL(38,2)) AS remaining,
+       COALESCE(r.daily_use, 0.0) AS avg_daily_use,
+       CASE WHEN r.daily_use > 0 THEN CAST(m.stock_quantity - COALESCE(c.consumed, 0) AS DOUBLE) / r.daily_use END AS days_left
+FROM material m LEFT JOIN c USING (material_id) LEFT JOIN r USING (material_id)
+"""
+
+
+def service_reminders(t: Tables, min_days: int = 180, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Active cars whose last completed visit is at least ``min_days`` old, with the owner's phone."""
+    last = (_completed_dated(t).where(F.col("car_id").isNotNull())
+            .groupBy("car_id").agg(F.max("order_date").alias("last_visit")))
+    owners = t.client.select("client_id", "phone")
+    days = whole_days_between(F.col("last_visit"), ts_literal(as_of))
+    return (t.car.where(F.col("is_active")).select("car_id", "client_id")
+            .join(last, "car_id", "inner")
+            .withColumn("days_since", days).where(F.col("days_since") >= min_days)
+            .join(owners, "client_id", "left")
+            .select("car_id", "client_id", "phone", "last_visit", "days_since"))
+
+
+SERVICE_REMINDERS_SQL = """
+SELECT c.car_id, c.client_id, k.phone, l.last_visit,
+       CAST(floor(date_diff('microsecond', l.last_visit, TIMESTAMP '2027-01-01') / 86400000000.0) AS BIGINT) AS days_since
+FROM car c JOIN (SELECT car_id, MAX(order_date) AS last_visit FROM service_order
+                 WHERE status = 'completed' AND order_date IS NOT NULL AND car_id IS NOT NULL GROUP BY 1) l USING (car_id)
+LEFT JOIN client k ON k.client_id = c.client_id
+WHERE c.is_active AND date_diff('microsecond', l.last_visit, TIMESTAMP '2027-01-01') >= 180 * 86400000000
+"""

@@ -39,6 +39,9 @@ CASES = [
     (A.usage_date_anomalies, A.USAGE_DATE_ANOMALIES_SQL),
     (A.duplicate_plates_normalized, A.DUPLICATE_PLATES_NORMALIZED_SQL),
     (A.client_phone_duplicates, A.CLIENT_PHONE_DUPLICATES_SQL),
+    (A.fleet_clients, A.FLEET_CLIENTS_SQL),
+    (A.material_stock_runway, A.MATERIAL_STOCK_RUNWAY_SQL),
+    (A.service_reminders, A.SERVICE_REMINDERS_SQL),
     (lambda t: L.lookup_clients_by_phone(t, L.phone_probes_from_requests(t)), L.LOOKUP_CLIENTS_BY_PHONE_SQL),
     (L.lookup_cars_by_plate, L.LOOKUP_CARS_BY_PLATE_SQL),
     (L.lookup_cars_by_client, L.LOOKUP_CARS_BY_CLIENT_SQL),
@@ -52,7 +55,7 @@ def test_analytics_match_sql(t, duck01, fn, sql):
     assert_same(fn(t), duck01, sql)
 
 
-@pytest.mark.parametrize("fn,sql", CASES[:22], ids=[c[0].__name__ for c in CASES[:22]])
+@pytest.mark.parametrize("fn,sql", CASES[:25], ids=[c[0].__name__ for c in CASES[:25]])
 def test_analytics_on_odd_rows(spark, odd, duck_odd, fn, sql):
     assert_same(fn(Tables(spark, odd)), duck_odd, sql)
 
