@@ -59,11 +59,13 @@ def car_request_reasons(t: Tables, requests: DataFrame, as_of: dt.datetime = DEF
     ``taken`` optionally adds plates already in use beyond the car table
     (a streaming run passes the plates it accepted in earlier batches).
     """
-    clients = _flag(t.client, "client_id", "_client_found")
+    named_clients = requests.select("client_id").where(F.col("client_id").isNotNull()).distinct()
+    named_plates = requests.select("license_plate").where(F.col("license_plate").isNotNull()).distinct()
+    clients = _flag(t.client.join(named_clients, "client_id", "left_semi"), "client_id", "_client_found")
     in_use = t.car.select("license_plate")
     if taken is not None:
         in_use = in_use.unionByName(taken.select("license_plate"))
-    plates = _flag(in_use, "license_plate", "_plate_in_car")
+    plates = _flag(in_use.join(named_plates, "license_plate", "left_semi"), "license_plate", "_plate_in_car")
     r = requests.join(clients, "client_id", "left").join(plates, "license_plate", "left")
     found = F.coalesce(F.col("_client_found"), F.lit(False))
     long_value = F.lit(False)
@@ -110,7 +112,9 @@ def deactivate_cars(t: Tables, requests: DataFrame | None = None) -> Change:
     requests = t.removal_request if requests is None else requests
     req = requests.where((F.col("action") == "deactivate") & (F.col("entity") == "car")).select(
         "request_seq", F.col("entity_id").alias("car_id"))
-    busy = _flag(t.service_order.where(F.col("status").isin(OPEN_STATUSES)), "car_id", "_busy")
+    named = req.select("car_id").where(F.col("car_id").isNotNull()).distinct()
+    busy = _flag(t.service_order.where(F.col("status").isin(OPEN_STATUSES)).join(named, "car_id", "left_semi"),
+                 "car_id", "_busy")
     judged = req.join(busy, "car_id", "left").withColumn(
         "reason", F.when(F.col("_busy"), F.lit("has_open_orders")))
     verdicts = judged.select("request_seq", "car_id", F.col("reason").isNull().alias("accepted"), "reason")
@@ -152,9 +156,12 @@ def open_orders(t: Tables, requests: DataFrame | None = None, which: str = "all"
         req = req.where(F.col("car_id").isNull())
     req = req.select("request_seq", "client_id", F.col("car_id").alias("_named_car"), "employee_id", "requested_at")
 
-    cars = t.car.select(F.col("car_id").alias("_named_car"), F.col("client_id").alias("_owner"),
-                        F.col("is_active").alias("_active"))
-    defaults = first_active_cars(t.car)
+    named_cars = req.select(F.col("_named_car").alias("car_id")).where(F.col("car_id").isNotNull()).distinct()
+    asking = req.where(F.col("_named_car").isNull()).select("client_id").where(F.col("client_id").isNotNull()).distinct()
+    cars = (t.car.join(named_cars, "car_id", "left_semi")
+            .select(F.col("car_id").alias("_named_car"), F.col("client_id").alias("_owner"),
+                    F.col("is_active").alias("_active")))
+    defaults = first_active_cars(t.car.join(asking, "client_id", "left_semi"))
     staff = _flag(t.small("employee"), "employee_id", "_staff")
     r = (req.join(cars, "_named_car", "left")
          .join(defaults, "client_id", "left")
@@ -203,7 +210,8 @@ def set_order_status(t: Tables, requests: DataFrame | None = None, revalidate: b
     """Apply status requests in call order; the newest accepted request per order wins."""
     requests = t.order_request if requests is None else requests
     req = requests.where(F.col("action") == "status").select("request_seq", "order_id", "status")
-    checks = vehicle_ok_orders(t.service_order, t.car)
+    named = req.select("order_id").where(F.col("order_id").isNotNull()).distinct()
+    checks = vehicle_ok_orders(t.service_order.join(named, "order_id", "left_semi"), t.car)
     r = req.join(checks, "order_id", "left")
     vehicle_bad = F.col("_vehicle_ok").isNotNull() & ~F.col("_vehicle_ok") if revalidate else F.lit(False)
     r = r.withColumn("reason", _reason(

@@ -68,7 +68,8 @@ def apply_removal_requests(t: Tables, requests: DataFrame | None = None) -> Chan
     # --- retirements -------------------------------------------------------
     deact = (requests.where((F.col("action") == "deactivate") & (F.col("entity") == "car"))
              .select("request_seq", F.col("entity_id").alias("car_id")))
-    open_until = (orders.where(F.col("status").isin(OPEN_STATUSES) & F.col("car_id").isNotNull())
+    named_cars = deact.select("car_id").where(F.col("car_id").isNotNull()).distinct()
+    open_until = (orders.where(F.col("status").isin(OPEN_STATUSES)).join(named_cars, "car_id", "left_semi")
                   .groupBy("car_id").agg(F.max("_until").alias("_open_until")))
     deact = deact.join(open_until, "car_id", "left").withColumn(
         "_blocked", F.coalesce(F.col("_open_until") > F.col("request_seq"), F.lit(False)))
@@ -85,7 +86,8 @@ def apply_removal_requests(t: Tables, requests: DataFrame | None = None) -> Chan
     emp_req = (requests.where((F.col("action") == "delete") & (F.col("entity") == "employee"))
                .select("request_seq", F.col("entity_id").alias("employee_id")))
     cars = t.car.select("car_id", F.col("client_id").alias("_owner"), F.col("is_active").alias("_active"))
-    staffed = (orders.where(F.col("employee_id").isNotNull())
+    named_staff = emp_req.select("employee_id").where(F.col("employee_id").isNotNull()).distinct()
+    staffed = (orders.join(named_staff, "employee_id", "left_semi")
                .join(cars, "car_id", "left").join(retired_at, "car_id", "left"))
     static_ok = F.coalesce((F.col("_owner") == F.col("client_id")) & F.col("_active"), F.lit(False))
     fail_from = F.when(~static_ok, F.lit(-1)).otherwise(F.col("_retired_at"))
@@ -104,7 +106,7 @@ def apply_removal_requests(t: Tables, requests: DataFrame | None = None) -> Chan
     counts = None
     for name in BLANKED:
         rows = with_removal(name, usage_rows(t.get(name), "employee_id") if name == "material_usage" else t.get(name))
-        c = (rows.where(F.col("employee_id").isNotNull()).join(first_ok, "employee_id")
+        c = (rows.join(first_ok, "employee_id")
              .where(F.col("_until") > F.col("_first_ok"))
              .groupBy("employee_id").agg(F.count(F.lit(1)).alias(f"_{name}")))
         counts = c if counts is None else counts.join(c, "employee_id", "full")

@@ -172,6 +172,7 @@ def register_cars(requests: DataFrame, base: Tables, out_dir: str, checkpoint: s
     after a stop produces the same keys and never registers a plate twice.
     """
     spark = base.spark
+    base_max = base.car.agg(F.max("car_id")).first()[0] or 0
     new_car_dir = os.path.join(out_dir, "new_car")
     verdict_dir = os.path.join(out_dir, "verdicts")
     quarantine_dir = os.path.join(out_dir, "quarantine")
@@ -181,7 +182,7 @@ def register_cars(requests: DataFrame, base: Tables, out_dir: str, checkpoint: s
         try:
             earlier = read_batches(spark, new_car_dir, TABLES["car"].schema, before=batch_id).drop("batch_id")
             cars = base.car.unionByName(earlier)
-            start = cars.agg(F.max("car_id")).first()[0] or 0
+            start = max(base_max, earlier.agg(F.max("car_id")).first()[0] or 0)
             ch = register_cars_batch(base.with_tables(car=cars), requests=batch, start=int(start))
             verdicts = ch.verdicts.persist(StorageLevel.MEMORY_AND_DISK)
             verdicts.write.mode("overwrite").parquet(batch_folder(verdict_dir, batch_id))
