@@ -102,17 +102,33 @@ def duplicate_key_rows(df: DataFrame, key_cols: list[str], row_key: str) -> Data
     return present.join(dup_values, key_cols, "left_semi").select(F.col(row_key).alias("row_key"))
 
 
+def key_value(key_cols: tuple[str, ...]) -> Column:
+    """One exact, comparable value for a (possibly composite) key."""
+    if len(key_cols) == 1:
+        return F.col(key_cols[0]).cast("string")
+    return F.to_json(F.struct(*key_cols))
+
+
 def check_unique(t: Tables, tables=None) -> DataFrame:
-    """Every row sharing a primary or unique key value with another row."""
+    """Every row sharing a primary or unique key value with another row.
+
+    All keys of all tables are stacked into one (table, rule, value, row)
+    frame, so the whole check is one partial-aggregated count per value and
+    one semi join back, whatever the number of keys.
+    """
     frames = []
     for name in tables or TABLES:
         spec = TABLES[name]
         df = t.get(name)
         for key_cols in spec.unique:
-            frames.append(duplicate_key_rows(df, list(key_cols), spec.key).select(
-                F.lit(name).alias("table_name"), "row_key",
-                F.lit("_".join(key_cols) + "_unique").alias("rule")))
-    return _union(frames).distinct()
+            present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key_cols])
+            frames.append(df.where(present).select(
+                F.lit(name).alias("table_name"), F.col(spec.key).alias("row_key"),
+                F.lit("_".join(key_cols) + "_unique").alias("rule"), key_value(key_cols).alias("_value")))
+    stacked = _union(frames)
+    keys = ["table_name", "rule", "_value"]
+    shared = stacked.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).drop("_n")
+    return stacked.join(shared, keys, "left_semi").select(*VIOLATION_COLUMNS).distinct()
 
 
 def _parent_keys(t: Tables, parent: str, parent_key: str) -> DataFrame:
