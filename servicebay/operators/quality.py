@@ -282,7 +282,7 @@ def write_violations(report: DataFrame, out_dir: str) -> None:
 
 
 # ---------------------------------------------------------------------------
-# Reference statements for the test suite (DuckDB over the same tables).
+# DuckDB statements stating the same results, for the test suite.
 
 CHECK_NOT_NULL_SQL = " UNION ".join(
     f"SELECT '{n}' AS table_name, {s.key} AS row_key, '{c}_null' AS rule FROM {n} WHERE {c} IS NULL"

@@ -1,7 +1,7 @@
 """Typed scans of the workshop tables.
 
 Every table is read with its declared schema (no inference), so a file that
-drifts from the contract fails at the scan instead of deep inside a job.
+drifts from its declared shape fails at the scan instead of deep inside a job.
 Catalogue tables (staff, services, materials, norms) do not grow with business
 volume; they are broadcast only after their row count has been checked against
 a bound, and joined by shuffle otherwise.

@@ -12,7 +12,7 @@ OPEN = {"pending", "in_progress"}
 
 
 def simulate(tables, requests):
-    """Apply removal requests one at a time, as the original routines would."""
+    """Apply removal requests one at a time, as one-row routines would."""
     st = {n: {r[TABLES[n].key]: dict(r) for r in rows} for n, rows in tables.items()}
     out = {}
     retired = set()
