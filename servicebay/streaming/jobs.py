@@ -129,7 +129,13 @@ def read_monthly_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def usage_windows_watermarked(usages: DataFrame, out_dir: str, checkpoint: str, delay: str = "1 day",
                               window: str = "1 hour", available_now: bool = True) -> None:
-    """Hourly consumption per material; a window is final once the watermark passes its end."""
+    """Hourly consumption per material; a window is final once the watermark passes its end.
+
+    The watermark trails the latest usage time seen by ``delay``. Re-delivered
+    copies are dropped while their usage time is within the watermark. Since
+    two stateful steps are chained, a row counts as late against the watermark
+    of the previous micro-batch, so nothing is lost between the two steps.
+    """
     windows = (usages.where(F.col("usage_date").isNotNull())
                .withColumn("_ts", F.col("usage_date").cast("timestamp"))
                .withWatermark("_ts", delay)

@@ -137,3 +137,33 @@ def test_dedup_resumes_after_stop(spark, duck01, usage_parts, scratch):
     _copy_parts(usage_parts, live, names[2:])
     J.dedup_material_usage(stream_files(spark, live, "material_usage", max_files_per_trigger=1), out, ck)
     assert_same(J.read_dedup_material_usage(spark, out), duck01, J.STREAM_DEDUP_MATERIAL_USAGE_SQL)
+
+
+def test_watermark_drops_rows_that_arrive_too_late(spark, scratch):
+    import datetime as dt
+    from servicebay.schema import TABLES
+    day = dt.datetime(2026, 1, 1)
+    # made-up usage rows in four arrivals; with two stateful steps (dedup, then windows) a row is
+    # judged late against the watermark of the previous batch, so lateness shows from the third arrival
+    batches = [
+        [(1, 1, 1, None, 1, day.replace(hour=10, minute=5)), (2, 1, 1, None, 1, day.replace(hour=10, minute=40)),
+         (3, 1, 1, None, 1, day + dt.timedelta(days=2, hours=12))],
+        [(5, 1, 1, None, 1, day + dt.timedelta(days=1, hours=20)),   # still open: counted
+         (2, 1, 1, None, 1, day.replace(hour=10, minute=40))],       # re-delivered copy: once
+        [(4, 1, 1, None, 1, day.replace(hour=10, minute=30))],       # its window closed: dropped
+        [(6, 1, 1, None, 1, day + dt.timedelta(days=5))],
+    ]
+    parts = []
+    for i, rows in enumerate(batches):
+        path = os.path.join(scratch, "raw", f"p{i}")
+        spark.createDataFrame([(a, b, c, d, __import__("decimal").Decimal(e), f) for a, b, c, d, e, f in rows],
+                              TABLES["material_usage"].schema).coalesce(1).write.parquet(path)
+        parts.append(path)
+    files = os.path.join(scratch, "files")
+    _flatten(spark, parts, files)
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    J.usage_windows_watermarked(stream_files(spark, files, "material_usage", max_files_per_trigger=1), out, ck)
+    got = {r.window_start: r.usage_rows for r in J.read_usage_windows(spark, out).collect()}
+    assert got.get(day.replace(hour=10)) == 2
+    assert got.get((day + dt.timedelta(days=1)).replace(hour=20)) == 1
+    assert (day + dt.timedelta(days=5)) not in got
