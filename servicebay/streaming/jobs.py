@@ -8,6 +8,11 @@
   written in update mode as upserts.
 * ``material_daily_consumption`` / ``monthly_revenue``: running aggregates
   kept current in update mode; late rows still count in their own day/month.
+
+Upserts go to a Parquet table bucketed by a hash of the key: each micro-batch
+rewrites only the buckets it touches (dynamic partition overwrite), replacing
+the rows of its keys with their current aggregates. A replayed batch writes
+the same values again, so restarts neither lose nor repeat updates.
 * ``usage_windows_watermarked``: hourly consumption windows closed by an
   event-time watermark; rows arriving after their window closed are dropped.
 * ``register_cars``: registration verdicts and keys identical to the batch
@@ -23,6 +28,7 @@ from __future__ import annotations
 import os
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,7 +37,8 @@ from servicebay.functions.expressions import MONEY, is_completed
 from servicebay.operators.changes import register_cars as register_cars_batch
 from servicebay.schema import TABLES
 from servicebay.sources.tables import Tables
-from servicebay.streaming.source import batch_folder, latest_per_key, read_batches, run_to_end
+from servicebay.streaming.source import batch_folder, read_batches, run_to_end
+from servicebay.workspace import cut_lineage
 
 
 def _start(writer, checkpoint: str, available_now: bool = True):
@@ -41,15 +48,40 @@ def _start(writer, checkpoint: str, available_now: bool = True):
     return writer
 
 
-def _upsert_sink(out_dir: str):
-    """foreachBatch writer: the batch's changed rows go to their own batch folder (replays overwrite)."""
+UPSERT_BUCKETS = 64
+
+
+def _upsert_sink(out_dir: str, keys: list[str], schema: T.StructType, buckets: int = UPSERT_BUCKETS):
+    """foreachBatch writer: merge the batch's rows into the keyed table at ``out_dir`` by key."""
+    stored = T.StructType(list(schema.fields) + [T.StructField("bucket", T.IntegerType())])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_folder(out_dir, batch_id))
+        spark = batch.sparkSession
+        updates = batch.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
+        try:
+            current = spark.read.schema(stored).parquet(out_dir)
+        except AnalysisException:
+            current = spark.createDataFrame([], stored)
+        touched = updates.select("bucket").distinct()
+        merged = (current.join(touched, "bucket", "left_semi")
+                  .join(updates.select(*keys), keys, "left_anti")
+                  .unionByName(updates.select(*stored.fieldNames())))
+        # materialized first: the write replaces files that the merge reads
+        (cut_lineage(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket").parquet(out_dir))
 
     return write
 
 
+def read_upserted(spark: SparkSession, out_dir: str, schema: T.StructType) -> DataFrame:
+    """The current rows of a keyed table written by an upserting stream."""
+    stored = T.StructType(list(schema.fields) + [T.StructField("bucket", T.IntegerType())])
+    try:
+        return spark.read.schema(stored).parquet(out_dir).drop("bucket")
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 # ---------------------------------------------------------------------------
 
 def dedup_material_usage(usages: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> None:
@@ -76,14 +108,14 @@ def order_status_latest(requests: DataFrame, out_dir: str, checkpoint: str, avai
               .agg(F.max(F.struct("request_seq", "status", "requested_at")).alias("_last"),
                    F.count(F.lit(1)).alias("updates"))
               .select("order_id", "_last.status", "_last.request_seq", "_last.requested_at", "updates"))
-    query = _start(latest.writeStream.outputMode("update").foreachBatch(_upsert_sink(out_dir)),
-                   checkpoint, available_now).start()
+    sink = _upsert_sink(out_dir, ["order_id"], STATUS_SCHEMA)
+    query = _start(latest.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now).start()
     if available_now:
         run_to_end(query)
 
 
 def read_order_status_latest(spark: SparkSession, out_dir: str) -> DataFrame:
-    return latest_per_key(read_batches(spark, out_dir, STATUS_SCHEMA), ["order_id"])
+    return read_upserted(spark, out_dir, STATUS_SCHEMA)
 
 
 DAILY_SCHEMA = T.StructType([
@@ -97,14 +129,14 @@ def material_daily_consumption(usages: DataFrame, out_dir: str, checkpoint: str,
     daily = (usages.dropDuplicates(["usage_id"]).where(F.col("usage_date").isNotNull())
              .groupBy("material_id", F.to_date("usage_date").alias("day"))
              .agg(F.count(F.lit(1)).alias("usage_rows"), F.sum("quantity_used").cast(MONEY).alias("quantity")))
-    query = _start(daily.writeStream.outputMode("update").foreachBatch(_upsert_sink(out_dir)),
-                   checkpoint, available_now).start()
+    sink = _upsert_sink(out_dir, ["material_id", "day"], DAILY_SCHEMA)
+    query = _start(daily.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now).start()
     if available_now:
         run_to_end(query)
 
 
 def read_material_daily_consumption(spark: SparkSession, out_dir: str) -> DataFrame:
-    return latest_per_key(read_batches(spark, out_dir, DAILY_SCHEMA), ["material_id", "day"])
+    return read_upserted(spark, out_dir, DAILY_SCHEMA)
 
 
 MONTHLY_SCHEMA = T.StructType([
@@ -117,14 +149,14 @@ def monthly_revenue(orders: DataFrame, out_dir: str, checkpoint: str, available_
     monthly = (orders.where(is_completed() & F.col("order_date").isNotNull())
                .groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month"))
                .agg(F.count(F.lit(1)).alias("orders"), F.sum("total_amount").cast(MONEY).alias("revenue")))
-    query = _start(monthly.writeStream.outputMode("update").foreachBatch(_upsert_sink(out_dir)),
-                   checkpoint, available_now).start()
+    sink = _upsert_sink(out_dir, ["year", "month"], MONTHLY_SCHEMA)
+    query = _start(monthly.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now).start()
     if available_now:
         run_to_end(query)
 
 
 def read_monthly_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
-    return latest_per_key(read_batches(spark, out_dir, MONTHLY_SCHEMA), ["year", "month"])
+    return read_upserted(spark, out_dir, MONTHLY_SCHEMA)
 
 
 def usage_windows_watermarked(usages: DataFrame, out_dir: str, checkpoint: str, delay: str = "1 day",

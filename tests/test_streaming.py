@@ -167,3 +167,17 @@ def test_watermark_drops_rows_that_arrive_too_late(spark, scratch):
     assert got.get(day.replace(hour=10)) == 2
     assert got.get((day + dt.timedelta(days=1)).replace(hour=20)) == 1
     assert (day + dt.timedelta(days=5)) not in got
+
+
+def test_upsert_replaces_by_key_and_replays_cleanly(spark, scratch):
+    sink = J._upsert_sink(scratch, ["year", "month"], J.MONTHLY_SCHEMA, buckets=4)
+    from decimal import Decimal
+    first = spark.createDataFrame([(2025, m, m, Decimal(m)) for m in range(1, 13)], J.MONTHLY_SCHEMA)
+    second = spark.createDataFrame([(2025, 3, 30, Decimal("300.00")), (2026, 1, 1, Decimal("1.00"))], J.MONTHLY_SCHEMA)
+    sink(first, 0)
+    sink(second, 1)
+    sink(second, 1)  # a replay after a stop writes the same values again
+    got = {(r.year, r.month): (r.orders, r.revenue) for r in J.read_monthly_revenue(spark, scratch).collect()}
+    assert len(got) == 13
+    assert got[(2025, 3)] == (30, Decimal("300.00")) and got[(2026, 1)] == (1, Decimal("1.00"))
+    assert got[(2025, 4)] == (4, Decimal("4.00"))
