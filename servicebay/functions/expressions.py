@@ -48,10 +48,6 @@ def is_completed(c: str | Column = "status") -> Column:
     return col(c) == F.lit("completed")
 
 
-def money(c: str | Column) -> Column:
-    return col(c).cast(MONEY)
-
-
 def money_sum(c: str | Column) -> Column:
     """SUM of a decimal column as decimal(38,2); NULL when every value is NULL."""
     return F.sum(col(c)).cast(MONEY)

@@ -29,11 +29,6 @@ from servicebay.schema import CATALOGUES, DEFAULT_AS_OF, TABLES, TableSpec
 from servicebay.sources.tables import Tables
 
 VIOLATION_COLUMNS = ["table_name", "row_key", "rule"]
-VIOLATION_SCHEMA = T.StructType([
-    T.StructField("table_name", T.StringType()),
-    T.StructField("row_key", T.LongType()),
-    T.StructField("rule", T.StringType()),
-])
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -89,17 +84,9 @@ def check_rules(t: Tables, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     return row_violations(t, kinds=("rule",), as_of=as_of)
 
 
-def check_lengths(t: Tables) -> DataFrame:
+def check_lengths(t: Tables, tables=None) -> DataFrame:
     """Every text longer than its declared limit (trailing spaces not counted)."""
-    return row_violations(t, kinds=("length",))
-
-
-def duplicate_key_rows(df: DataFrame, key_cols: list[str], row_key: str) -> DataFrame:
-    """Row keys of rows whose non-NULL key value occurs in two or more rows."""
-    present = df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key_cols]))
-    dup_values = (present.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_n"))
-                  .where(F.col("_n") >= 2).drop("_n"))
-    return present.join(dup_values, key_cols, "left_semi").select(F.col(row_key).alias("row_key"))
+    return row_violations(t, kinds=("length",), tables=tables)
 
 
 def key_value(key_cols: tuple[str, ...]) -> Column:

@@ -212,8 +212,6 @@ REQUEST_SCHEMAS: dict[str, T.StructType] = {
                                ("requested_at", TS)),
 }
 
-BUSINESS_TABLES = list(TABLES)
-
 # Small reference tables that do not grow with business volume.
 CATALOGUES = ("employee", "service", "material", "service_material")
 
@@ -223,6 +221,3 @@ def schema_of(name: str) -> T.StructType:
         return TABLES[name].schema
     return REQUEST_SCHEMAS[name]
 
-
-def key_of(name: str) -> str:
-    return schema_of(name).fieldNames()[0]

@@ -62,6 +62,14 @@ def test_rule_boundaries(spark):
     assert bad == {(3, "valid_year"), (4, "valid_year"), (5, "year_null")}
 
 
+def test_lengths_ignore_trailing_spaces(spark):
+    schema = TABLES["service"].schema
+    rows = [(1, "x" * 100 + "   ", None, None), (2, "x" * 101, None, None), (3, None, None, None)]
+    t = Tables(spark, None, service=spark.createDataFrame(rows, schema))
+    assert {(r.row_key, r.rule) for r in Q.check_lengths(t, tables=["service"]).collect()} == \
+        {(2, "service_name_too_long")}
+
+
 def test_unique_nulls_never_collide(spark):
     schema = TABLES["client"].schema
     rows = [(1, "a", "p1", None, None, None, None), (2, "b", "p2", None, None, None, None),
