@@ -90,3 +90,12 @@ def test_cascade_leaves_no_orphans(spark, sf01):
                        "client_id", "left_semi").count() == 0
     assert out["order_service"].join(orders, "order_id", "left_anti").join(
         t.service_order, "order_id", "left_semi").count() == 0
+
+
+def test_strict_change_writes_nothing(spark, sf01, scratch):
+    import os
+    from servicebay.plans.changes import RejectedRequests
+    t = Tables(spark, sf01)
+    with pytest.raises(RejectedRequests):
+        write_change(spark, C.register_cars(t), scratch, strict=True)
+    assert not os.path.exists(os.path.join(scratch, "car"))
