@@ -100,12 +100,13 @@ def normalized_phone(c: str | Column = "phone") -> Column:
 
 def normalized_plate(c: str | Column = "license_plate") -> Column:
     """Upper case, no white space, Latin look-alike letters replaced by Cyrillic ones."""
-    squeezed = F.regexp_replace(F.upper(col(c)), r"\s+", "")
+    squeezed = F.regexp_replace(F.upper(col(c)), r"(?U)\s+", "")
     return F.translate(squeezed, PLATE_LATIN_LOOKALIKES, PLATE_CYRILLIC_LETTERS)
 
 
 def normalized_email(c: str | Column = "email") -> Column:
-    return F.lower(F.trim(col(c)))
+    """Surrounding white space (any kind) removed, lower case."""
+    return F.lower(F.regexp_replace(col(c), r"(?U)^\s+|\s+$", ""))
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
