@@ -48,6 +48,7 @@ def _start(writer, checkpoint: str, available_now: bool = True):
     return writer
 
 
+# Buckets of a keyed table that grows with the business (one row per order).
 UPSERT_BUCKETS = 64
 
 
@@ -57,18 +58,23 @@ def _upsert_sink(out_dir: str, keys: list[str], schema: T.StructType, buckets: i
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        updates = batch.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
+        # the batch is read several times below; keep it instead of re-running the aggregation
+        updates = batch.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")).persist(
+            StorageLevel.MEMORY_AND_DISK)
         try:
-            current = spark.read.schema(stored).parquet(out_dir)
-        except AnalysisException:
-            current = spark.createDataFrame([], stored)
-        touched = updates.select("bucket").distinct()
-        merged = (current.join(touched, "bucket", "left_semi")
-                  .join(updates.select(*keys), keys, "left_anti")
-                  .unionByName(updates.select(*stored.fieldNames())))
-        # materialized first: the write replaces files that the merge reads
-        (cut_lineage(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(out_dir))
+            try:
+                current = spark.read.schema(stored).parquet(out_dir)
+            except AnalysisException:
+                current = spark.createDataFrame([], stored)
+            touched = updates.select("bucket").distinct()
+            merged = (current.join(touched, "bucket", "left_semi")
+                      .join(updates.select(*keys), keys, "left_anti")
+                      .unionByName(updates.select(*stored.fieldNames())))
+            # materialized first: the write replaces files that the merge reads; one task per bucket
+            (cut_lineage(merged.repartition("bucket")).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(out_dir))
+        finally:
+            updates.unpersist()
 
     return write
 
@@ -129,7 +135,8 @@ def material_daily_consumption(usages: DataFrame, out_dir: str, checkpoint: str,
     daily = (usages.dropDuplicates(["usage_id"]).where(F.col("usage_date").isNotNull())
              .groupBy("material_id", F.to_date("usage_date").alias("day"))
              .agg(F.count(F.lit(1)).alias("usage_rows"), F.sum("quantity_used").cast(MONEY).alias("quantity")))
-    sink = _upsert_sink(out_dir, ["material_id", "day"], DAILY_SCHEMA)
+    # keys grow with calendar days only, so a few buckets suffice
+    sink = _upsert_sink(out_dir, ["material_id", "day"], DAILY_SCHEMA, buckets=8)
     query = _start(daily.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now).start()
     if available_now:
         run_to_end(query)
@@ -149,7 +156,8 @@ def monthly_revenue(orders: DataFrame, out_dir: str, checkpoint: str, available_
     monthly = (orders.where(is_completed() & F.col("order_date").isNotNull())
                .groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month"))
                .agg(F.count(F.lit(1)).alias("orders"), F.sum("total_amount").cast(MONEY).alias("revenue")))
-    sink = _upsert_sink(out_dir, ["year", "month"], MONTHLY_SCHEMA)
+    # a few dozen keys a year: one bucket
+    sink = _upsert_sink(out_dir, ["year", "month"], MONTHLY_SCHEMA, buckets=1)
     query = _start(monthly.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now).start()
     if available_now:
         run_to_end(query)
