@@ -42,26 +42,32 @@ def _t(spark: SparkSession, root: str) -> Tables:
 # --- reports ---------------------------------------------------------------
 
 def client_cars(spark: SparkSession, root: str) -> DataFrame:
+    """Every client's cars with their order count (any status) and latest order time."""
     return reports.client_cars(_t(spark, root))
 
 
 def clients_with_cars(spark: SparkSession, root: str) -> DataFrame:
+    """Client profiles: fleet, distinct car list, orders and spend, order figures multiplied by fleet size."""
     return reports.clients_with_cars(_t(spark, root))
 
 
 def clients_with_cars_corrected(spark: SparkSession, root: str) -> DataFrame:
+    """Client profiles with true order counts and spend."""
     return reports.clients_with_cars_corrected(_t(spark, root))
 
 
 def cars_detailed(spark: SparkSession, root: str) -> DataFrame:
+    """Each owned car with its owner and its completed-service history."""
     return reports.cars_detailed(_t(spark, root))
 
 
 def cars_statistics(spark: SparkSession, root: str) -> DataFrame:
+    """Fleet statistics per brand as stored: cars, owners, exact average year, models, active counts."""
     return reports.cars_statistics(_t(spark, root))
 
 
 def order_documents(spark: SparkSession, root: str) -> DataFrame:
+    """One nested document per order: services with charged price, materials with quantity and cost."""
     return reports.order_documents(_t(spark, root))
 
 
@@ -74,50 +80,61 @@ def order_documents_json(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_materials(spark: SparkSession, root: str) -> DataFrame:
+    """The five most used materials by usage rows, ties to the lowest id."""
     return reports.top_materials(_t(spark, root))
 
 
 def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Completed revenue per calendar month between 2025-01-01 and 2025-12-31 00:00."""
     return reports.monthly_revenue(_t(spark, root))
 
 
 # --- data quality ----------------------------------------------------------
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """Every NULL in a required column of the nine tables."""
     return quality.check_not_null(_t(spark, root))
 
 
 def check_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Every row breaking a declared row rule as of 2027-01-01 (NULL passes)."""
     return quality.check_rules(_t(spark, root))
 
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Every row sharing a primary or unique key value with another row."""
     return quality.check_unique(_t(spark, root))
 
 
 def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Every non-NULL reference that matches no parent row."""
     return quality.check_foreign_keys(_t(spark, root))
 
 
 def check_order_vehicle(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose car is unknown, someone else's, or not active."""
     return quality.check_order_vehicle(_t(spark, root))
 
 
 def conform_types(spark: SparkSession, root: str) -> DataFrame:
+    """Registration requests fitted to the car table's text lengths, with violations listed."""
     return quality.conform_types(_t(spark, root).car_request)
 
 
 def fill_defaults(spark: SparkSession, root: str) -> DataFrame:
+    """Order rows built from opening requests, omitted columns filled with their defaults."""
     return inserts.fill_defaults(_t(spark, root).order_request)
 
 
 def assign_keys(spark: SparkSession, root: str) -> DataFrame:
+    """New car keys for every registration request, in call order after the largest key."""
     t = _t(spark, root)
     start = quality.max_key(t.car, "car_id")
     return quality.assign_keys(t.car_request.select("request_seq"), "request_seq", start, "car_id")
 
 
 def usage_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct usage row with its cost at the material's current price."""
     return quality.usage_cost(_t(spark, root))
 
 
@@ -130,6 +147,7 @@ def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def data_quality_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Violations per table and rule beside each table's distinct row count."""
     return quality.data_quality_summary(_t(spark, root))
 
 
@@ -141,38 +159,47 @@ def _ingest(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def ingest_client(spark: SparkSession, root: str) -> DataFrame:
+    """Validate raw clients; write the clean table and the quarantine; return verdicts."""
     return _ingest(spark, root, "client")
 
 
 def ingest_car(spark: SparkSession, root: str) -> DataFrame:
+    """Validate raw cars against clean clients; write clean table and quarantine; return verdicts."""
     return _ingest(spark, root, "car")
 
 
 def ingest_employee(spark: SparkSession, root: str) -> DataFrame:
+    """Validate raw staff; write clean table and quarantine; return verdicts."""
     return _ingest(spark, root, "employee")
 
 
 def ingest_service(spark: SparkSession, root: str) -> DataFrame:
+    """Validate the raw service catalogue; write clean table and quarantine; return verdicts."""
     return _ingest(spark, root, "service")
 
 
 def ingest_material(spark: SparkSession, root: str) -> DataFrame:
+    """Validate the raw consumables catalogue; write clean table and quarantine; return verdicts."""
     return _ingest(spark, root, "material")
 
 
 def ingest_service_material(spark: SparkSession, root: str) -> DataFrame:
+    """Validate norms against clean services and materials; write split; return verdicts."""
     return _ingest(spark, root, "service_material")
 
 
 def ingest_service_order(spark: SparkSession, root: str) -> DataFrame:
+    """Validate orders against clean clients, cars (ownership) and staff; write split; return verdicts."""
     return _ingest(spark, root, "service_order")
 
 
 def ingest_order_service(spark: SparkSession, root: str) -> DataFrame:
+    """Validate service lines against clean orders, services and staff; write split; return verdicts."""
     return _ingest(spark, root, "order_service")
 
 
 def ingest_material_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Collapse re-delivered usages, validate against clean parents; write split; return verdicts."""
     return _ingest(spark, root, "material_usage")
 
 
@@ -189,56 +216,69 @@ def _write(spark: SparkSession, name: str, change, quarantine: bool = False) ->
 
 
 def register_cars(spark: SparkSession, root: str) -> DataFrame:
+    """Register requested cars in call order; write the grown car table and a quarantine; return verdicts."""
     return _write(spark, "register_cars", changes.register_cars(_t(spark, root)), quarantine=True)
 
 
 def deactivate_cars(spark: SparkSession, root: str) -> DataFrame:
+    """Retire requested cars unless they have open orders; write the car table; return verdicts."""
     return _write(spark, "deactivate_cars", changes.deactivate_cars(_t(spark, root)))
 
 
 def create_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Open orders for requests naming a car; write the grown order table; return verdicts."""
     return _write(spark, "create_orders", changes.create_orders(_t(spark, root)))
 
 
 def create_orders_default_car(spark: SparkSession, root: str) -> DataFrame:
+    """Open orders on each client's first active car; write the order table; return verdicts."""
     return _write(spark, "create_orders_default_car", changes.create_orders_default_car(_t(spark, root)))
 
 
 def open_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Open all requested orders as one keyed batch; write orders and a quarantine; return verdicts."""
     return _write(spark, "open_orders", changes.open_orders(_t(spark, root)), quarantine=True)
 
 
 def set_order_status(spark: SparkSession, root: str) -> DataFrame:
+    """Apply status requests in call order with the car rule re-checked; write orders; return verdicts."""
     return _write(spark, "set_order_status", changes.set_order_status(_t(spark, root)))
 
 
 # --- deletes ---------------------------------------------------------------
 
 def delete_clients_cascade(spark: SparkSession, root: str) -> DataFrame:
+    """Delete requested clients with their cars, orders (both paths), lines and usages."""
     return _write(spark, "delete_clients_cascade", deletes.delete_cascade(_t(spark, root), "client"))
 
 
 def delete_cars_cascade(spark: SparkSession, root: str) -> DataFrame:
+    """Delete requested cars with their orders, lines and usages."""
     return _write(spark, "delete_cars_cascade", deletes.delete_cascade(_t(spark, root), "car"))
 
 
 def delete_orders_cascade(spark: SparkSession, root: str) -> DataFrame:
+    """Delete requested orders with their lines and usages."""
     return _write(spark, "delete_orders_cascade", deletes.delete_cascade(_t(spark, root), "service_order"))
 
 
 def delete_services_cascade(spark: SparkSession, root: str) -> DataFrame:
+    """Delete requested services with their lines and norms."""
     return _write(spark, "delete_services_cascade", deletes.delete_cascade(_t(spark, root), "service"))
 
 
 def delete_materials_cascade(spark: SparkSession, root: str) -> DataFrame:
+    """Delete requested materials with their usages and norms."""
     return _write(spark, "delete_materials_cascade", deletes.delete_cascade(_t(spark, root), "material"))
 
 
 def delete_employees_set_null(spark: SparkSession, root: str) -> DataFrame:
+    """Delete requested staff, blanking their id on orders, lines and usages."""
     return _write(spark, "delete_employees_set_null", deletes.delete_employees_set_null(_t(spark, root)))
 
 
 def cascade_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Per client, the rows a delete of that client alone would remove from each table."""
     return deletes.cascade_impact(_t(spark, root))
 
 
@@ -251,154 +291,191 @@ def lookup_clients_by_phone(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lookup_cars_by_plate(spark: SparkSession, root: str) -> DataFrame:
+    """For each registration request, existing cars bearing exactly its plate."""
     return lookups.lookup_cars_by_plate(_t(spark, root))
 
 
 def lookup_cars_by_client(spark: SparkSession, root: str) -> DataFrame:
+    """All cars of the clients named in the registration log."""
     return lookups.lookup_cars_by_client(_t(spark, root))
 
 
 def lookup_orders_by_client_car(spark: SparkSession, root: str) -> DataFrame:
+    """Existing orders for the client and car pairs in opening requests."""
     return lookups.lookup_orders_by_client_car(_t(spark, root))
 
 
 def lookup_orders_by_status(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose status is pending or in_progress."""
     return lookups.lookup_orders_by_status(_t(spark, root))
 
 
 # --- analytics -------------------------------------------------------------
 
 def revenue_by_brand_month(spark: SparkSession, root: str) -> DataFrame:
+    """Completed revenue and orders per car brand and calendar month."""
     return analytics.revenue_by_brand_month(_t(spark, root))
 
 
 def daily_revenue_running_total(spark: SparkSession, root: str) -> DataFrame:
+    """Completed revenue per day with its running total."""
     return analytics.daily_revenue_running_total(_t(spark, root))
 
 
 def status_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Orders per month and status as stored, flagging invalid variants."""
     return analytics.status_by_month(_t(spark, root))
 
 
 def employee_monthly_workload(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, completed orders and completed revenue per employee and month."""
     return analytics.employee_monthly_workload(_t(spark, root))
 
 
 def service_popularity(spark: SparkSession, root: str) -> DataFrame:
+    """Lines, distinct orders and revenue per catalogue service."""
     return analytics.service_popularity(_t(spark, root))
 
 
 def service_price_deviation(spark: SparkSession, root: str) -> DataFrame:
+    """Service lines charged off the catalogue price, with the relative deviation."""
     return analytics.service_price_deviation(_t(spark, root))
 
 
 def client_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
+    """Each client's completed orders, spend, first and last visit and cars serviced."""
     return analytics.client_lifetime_value(_t(spark, root))
 
 
 def employee_material_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Usage rows, orders and material cost per employee."""
     return analytics.employee_material_usage(_t(spark, root))
 
 
 def order_line_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per order: value of service lines and of materials beside the billed total."""
     return analytics.order_line_totals(_t(spark, root))
 
 
 def order_total_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Completed orders whose billed total differs from lines plus materials."""
     return analytics.order_total_mismatch(_t(spark, root))
 
 
 def material_consumption_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Quantity, rows and cost of each material per month of use."""
     return analytics.material_consumption_monthly(_t(spark, root))
 
 
 def material_stock_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Recorded stock against everything consumed, flagging shortfalls."""
     return analytics.material_stock_balance(_t(spark, root))
 
 
 def usage_vs_norms(spark: SparkSession, root: str) -> DataFrame:
+    """Per order and material, quantity expected by the norms against quantity used."""
     return analytics.usage_vs_norms(_t(spark, root))
 
 
 def missing_required_materials(spark: SparkSession, root: str) -> DataFrame:
+    """Completed orders lacking any use of a material their services require."""
     return analytics.missing_required_materials(_t(spark, root))
 
 
 def car_visit_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Whole days between consecutive completed visits of each car."""
     return analytics.car_visit_intervals(_t(spark, root))
 
 
 def open_orders_aging(spark: SparkSession, root: str) -> DataFrame:
+    """Open orders with their age at 2027-01-01 and age band."""
     return analytics.open_orders_aging(_t(spark, root))
 
 
 def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Clients by month of first completed order and their return in later months."""
     return analytics.cohort_retention(_t(spark, root))
 
 
 def client_rfm(spark: SparkSession, root: str) -> DataFrame:
+    """Recency, frequency and spend per client with quintile scores."""
     return analytics.client_rfm(_t(spark, root))
 
 
 def top_services_per_brand(spark: SparkSession, root: str) -> DataFrame:
+    """The three most sold services on each car brand."""
     return analytics.top_services_per_brand(_t(spark, root))
 
 
 def usage_date_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Usage rows dated before their order or logged over a week after it."""
     return analytics.usage_date_anomalies(_t(spark, root))
 
 
 def duplicate_plates_normalized(spark: SparkSession, root: str) -> DataFrame:
+    """Cars whose plates match once case, spaces and look-alike letters are ignored."""
     return analytics.duplicate_plates_normalized(_t(spark, root))
 
 
 def client_phone_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Clients whose phones are the same number written differently."""
     return analytics.client_phone_duplicates(_t(spark, root))
 
 
 def fleet_clients(spark: SparkSession, root: str) -> DataFrame:
+    """Clients with at least ten cars, their orders and share of completed revenue."""
     return analytics.fleet_clients(_t(spark, root))
 
 
 def material_stock_runway(spark: SparkSession, root: str) -> DataFrame:
+    """Days of stock left per material at its recent daily use."""
     return analytics.material_stock_runway(_t(spark, root))
 
 
 def service_reminders(spark: SparkSession, root: str) -> DataFrame:
+    """Active cars not serviced for at least 180 days, with the owner's phone."""
     return analytics.service_reminders(_t(spark, root))
 
 
 # --- approximations, sampling, linkage and models ---------------------------
 
 def approx_distinct_clients_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct clients served per month (HyperLogLog)."""
     return approx.approx_distinct_clients_monthly(_t(spark, root))
 
 
 def approx_order_total_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of completed totals."""
     return approx.approx_order_total_quantiles(_t(spark, root))
 
 
 def approx_top_materials(spark: SparkSession, root: str) -> DataFrame:
+    """Materials with a large share of usage rows, from bounded per-task summaries."""
     return approx.approx_top_materials(_t(spark, root))
 
 
 def sample_orders_by_status(spark: SparkSession, root: str) -> DataFrame:
+    """A repeatable one-percent sample of orders within every status."""
     return approx.sample_orders_by_status(_t(spark, root))
 
 
 def client_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of client records linked by a shared phone or email."""
     return linkage.client_duplicate_groups(_t(spark, root))
 
 
 def client_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Behavioural client segments by k-means on visits, spend, recency and fleet."""
     return learning.client_segments(_t(spark, root))
 
 
 def learn_material_norms(spark: SparkSession, root: str) -> DataFrame:
+    """Material per service line estimated by least squares from completed orders."""
     return learning.learn_material_norms(_t(spark, root))
 
 
 def forecast_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Completed revenue forecast for the next six months."""
     return learning.forecast_monthly_revenue(_t(spark, root))
 
 
@@ -423,36 +500,42 @@ def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def stream_dedup_material_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Stream usage rows, dropping re-delivered copies, into an append-only table."""
     out, ck = _stream_dirs(spark, "stream_dedup_material_usage")
     streams.dedup_material_usage(stream_table(spark, root, "material_usage"), out, ck)
     return streams.read_dedup_material_usage(spark, out)
 
 
 def stream_order_status_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Stream status requests into a keyed table of each order's latest status."""
     out, ck = _stream_dirs(spark, "stream_order_status_latest")
     streams.order_status_latest(stream_table(spark, root, "order_request"), out, ck)
     return streams.read_order_status_latest(spark, out)
 
 
 def stream_material_daily_consumption(spark: SparkSession, root: str) -> DataFrame:
+    """Stream usages into running per-day consumption per material."""
     out, ck = _stream_dirs(spark, "stream_material_daily_consumption")
     streams.material_daily_consumption(stream_table(spark, root, "material_usage"), out, ck)
     return streams.read_material_daily_consumption(spark, out)
 
 
 def stream_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Stream orders into running completed revenue per month."""
     out, ck = _stream_dirs(spark, "stream_monthly_revenue")
     streams.monthly_revenue(stream_table(spark, root, "service_order"), out, ck)
     return streams.read_monthly_revenue(spark, out)
 
 
 def stream_register_cars(spark: SparkSession, root: str) -> DataFrame:
+    """Register cars continuously from the request stream, keys and plates carried across batches."""
     out, ck = _stream_dirs(spark, "stream_register_cars")
     streams.register_cars(stream_table(spark, root, "car_request"), _t(spark, root), out, ck)
     return streams.read_register_cars(spark, out)
 
 
 def stream_usage_windows_watermarked(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly consumption windows closed by a one-day watermark."""
     out, ck = _stream_dirs(spark, "stream_usage_windows_watermarked")
     streams.usage_windows_watermarked(stream_table(spark, root, "material_usage"), out, ck)
     return streams.read_usage_windows(spark, out)

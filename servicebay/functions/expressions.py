@@ -21,6 +21,7 @@ PLATE_CYRILLIC_LETTERS = "АВЕКМНОРСТУХ"
 
 
 def col(c: str | Column) -> Column:
+    """A column from a name, or the column itself."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -40,6 +41,7 @@ def fails(rule: Column) -> Column:
 
 
 def is_valid_status(c: str | Column = "status") -> Column:
+    """TRUE for exactly one of the four order states (case and spaces matter); NULL stays NULL."""
     return col(c).isin(ORDER_STATUSES)
 
 
@@ -54,6 +56,7 @@ def money_sum(c: str | Column) -> Column:
 
 
 def money_sum_or_zero(c: str | Column) -> Column:
+    """SUM of a decimal column as decimal(38,2), 0.00 when there is nothing to add."""
     return F.coalesce(money_sum(c), F.lit(0).cast(MONEY))
 
 

@@ -113,6 +113,7 @@ FROM service_order WHERE order_date IS NOT NULL GROUP BY 1, 2, 3
 
 
 def employee_monthly_workload(t: Tables) -> DataFrame:
+    """Orders, completed orders and completed revenue per employee and month (unknown staff included)."""
     done = is_completed()
     return (t.service_order.where(F.col("employee_id").isNotNull() & F.col("order_date").isNotNull())
             .groupBy("employee_id", *_ym())
@@ -130,6 +131,7 @@ FROM service_order WHERE employee_id IS NOT NULL AND order_date IS NOT NULL GROU
 
 
 def service_popularity(t: Tables) -> DataFrame:
+    """Per catalogue service: lines sold, distinct orders and revenue (unsold services show zeros)."""
     sold = (t.order_service.groupBy("service_id")
             .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("order_id").alias("orders"),
                  money_sum("actual_price").alias("revenue")))
@@ -148,6 +150,7 @@ FROM service s LEFT JOIN order_service l ON l.service_id = s.service_id GROUP BY
 
 
 def service_price_deviation(t: Tables) -> DataFrame:
+    """Lines charged at a price other than the catalogue's, with the deviation in percent."""
     catalogue = t.small("service").select("service_id", F.col("price").alias("list_price"))
     list_price = F.col("list_price").cast("double")
     return (t.order_service.where(F.col("actual_price").isNotNull())
@@ -169,6 +172,7 @@ WHERE l.actual_price IS NOT NULL AND l.actual_price <> s.price
 
 
 def client_lifetime_value(t: Tables) -> DataFrame:
+    """Per client: completed orders, spend, first and last visit and distinct cars serviced."""
     done = (t.service_order.where(is_completed() & F.col("client_id").isNotNull())
             .groupBy("client_id")
             .agg(F.count(F.lit(1)).alias("completed_orders"), money_sum("total_amount").alias("spend"),
@@ -188,6 +192,7 @@ FROM client c LEFT JOIN service_order o ON o.client_id = c.client_id AND o.statu
 
 
 def employee_material_usage(t: Tables) -> DataFrame:
+    """Per employee: distinct usage rows, distinct orders and material cost at current prices."""
     return (_costed_usages(t, "employee_id", "order_id").where(F.col("employee_id").isNotNull())
             .groupBy("employee_id")
             .agg(F.count(F.lit(1)).alias("usage_rows"), F.count_distinct("order_id").alias("orders"),
@@ -249,6 +254,7 @@ WHERE total_amount IS NULL OR total_amount <> lines_total
 
 
 def material_consumption_monthly(t: Tables) -> DataFrame:
+    """Per material and month of use: rows, quantity and cost (unknown materials kept, cost NULL)."""
     return (_costed_usages(t, "usage_date").where(F.col("usage_date").isNotNull())
             .groupBy("material_id", *_ym("usage_date"))
             .agg(F.count(F.lit(1)).alias("usage_rows"), money_sum("quantity_used").alias("quantity"),
@@ -265,6 +271,7 @@ WHERE u.usage_date IS NOT NULL GROUP BY 1, 2, 3
 
 
 def material_stock_balance(t: Tables) -> DataFrame:
+    """Recorded stock minus everything consumed, with a shortfall flag."""
     consumed = (usage_rows(t.material_usage, "material_id", "quantity_used").groupBy("material_id")
                 .agg(money_sum("quantity_used").alias("consumed")))
     remaining = (F.col("stock_quantity") - F.col("consumed")).cast(MONEY)
@@ -380,6 +387,7 @@ WHERE prev_order_id IS NOT NULL
 
 
 def open_orders_aging(t: Tables, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Open orders with their age in whole days at ``as_of`` and an age band."""
     age = whole_days_between(F.col("order_date"), ts_literal(as_of))
     band = (F.when(F.col("age_days") <= 6, "0-6").when(F.col("age_days") <= 29, "7-29")
             .when(F.col("age_days") <= 89, "30-89").otherwise("90+"))

@@ -186,11 +186,13 @@ def open_orders(t: Tables, requests: DataFrame | None = None, which: str = "all"
 
 
 def create_orders(t: Tables, requests: DataFrame | None = None) -> Change:
+    """Open orders for requests that name a car; verdicts without the car column."""
     ch = open_orders(t, requests, "named")
     return Change(ch.verdicts.select("request_seq", "accepted", "reason", "order_id"), ch.tables)
 
 
 def create_orders_default_car(t: Tables, requests: DataFrame | None = None) -> Change:
+    """Open orders for requests without a car, on each client's first active car."""
     return open_orders(t, requests, "default")
 
 

@@ -46,6 +46,7 @@ def norm_design(t: Tables) -> tuple[DataFrame, DataFrame]:
 
 
 def learn_material_norms(t: Tables, rcond: float = 1e-10) -> DataFrame:
+    """Estimated quantity of each material per service line (minimum-norm least squares)."""
     spark = t.spark
     x, y = norm_design(t)
     xtx = (x.alias("a").join(x.alias("b"), "order_id")
@@ -105,6 +106,7 @@ def client_segments(t: Tables, k: int = 5, seed: int = 11, as_of: dt.datetime =
 
 
 def monthly_completed_revenue(t: Tables) -> DataFrame:
+    """Completed revenue per calendar month as doubles (the forecast's history)."""
     return (t.service_order.where(is_completed() & F.col("order_date").isNotNull())
             .groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month"))
             .agg(F.coalesce(F.sum("total_amount"), F.lit(0)).cast("double").alias("revenue")))

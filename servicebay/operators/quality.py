@@ -44,14 +44,17 @@ def _explode_codes(spec: TableSpec, df: DataFrame, codes: list[Column]) -> DataF
 
 
 def null_codes(spec: TableSpec) -> list[Column]:
+    """``<col>_null`` codes for the table's required columns."""
     return [F.when(F.col(c).isNull(), F.lit(f"{c}_null")) for c in spec.required]
 
 
 def length_codes(spec: TableSpec) -> list[Column]:
+    """``<col>_too_long`` codes for the table's declared text lengths."""
     return [F.when(too_long(c, n), F.lit(f"{c}_too_long")) for c, n in spec.lengths.items()]
 
 
 def rule_codes(spec: TableSpec, as_of: dt.datetime) -> list[Column]:
+    """Codes of the table's row rules that fail (only FALSE fails)."""
     return [F.when(fails(r.condition(as_of)), F.lit(r.name)) for r in spec.rules]
 
 

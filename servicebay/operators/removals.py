@@ -55,6 +55,7 @@ def removal_times(t: Tables, requests: DataFrame) -> dict[str, DataFrame]:
 
 
 def apply_removal_requests(t: Tables, requests: DataFrame | None = None) -> Change:
+    """Verdicts for every removal request in call order and every table after the whole log."""
     requests = t.removal_request if requests is None else requests
     removed = removal_times(t, requests)
 

@@ -26,6 +26,7 @@ MANIFEST_SCHEMA = T.StructType([
 
 
 def run_dir(out_root: str, run_id: str) -> str:
+    """Folder holding every table of one run."""
     return os.path.join(out_root, "runs", run_id)
 
 

@@ -25,6 +25,7 @@ TS = T.TimestampNTZType()
 
 
 def dec(p: int, s: int) -> T.DecimalType:
+    """A decimal type of precision ``p`` and scale ``s``."""
     return T.DecimalType(p, s)
 
 
@@ -217,6 +218,7 @@ CATALOGUES = ("employee", "service", "material", "service_material")
 
 
 def schema_of(name: str) -> T.StructType:
+    """Declared schema of a business table or request log."""
     if name in TABLES:
         return TABLES[name].schema
     return REQUEST_SCHEMAS[name]

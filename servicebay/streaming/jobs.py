@@ -91,6 +91,7 @@ def read_upserted(spark: SparkSession, out_dir: str, schema: T.StructType) -> Da
 # ---------------------------------------------------------------------------
 
 def dedup_material_usage(usages: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> None:
+    """Append each usage row once per usage_id to a Parquet table, late rows kept."""
     query = _start(usages.dropDuplicates(["usage_id"]).writeStream.format("parquet").outputMode("append"),
                    checkpoint, available_now).start(out_dir)
     if available_now:
@@ -98,6 +99,7 @@ def dedup_material_usage(usages: DataFrame, out_dir: str, checkpoint: str, avail
 
 
 def read_dedup_material_usage(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The deduplicated usage table written by the stream."""
     return spark.read.schema(TABLES["material_usage"].schema).parquet(out_dir)
 
 
@@ -109,6 +111,7 @@ STATUS_SCHEMA = T.StructType([
 
 
 def order_status_latest(requests: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> None:
+    """Keep each order's latest requested status (highest request_seq) and its update count."""
     latest = (requests.where((F.col("action") == "status") & F.col("order_id").isNotNull())
               .groupBy("order_id")
               .agg(F.max(F.struct("request_seq", "status", "requested_at")).alias("_last"),
@@ -121,6 +124,7 @@ def order_status_latest(requests: DataFrame, out_dir: str, checkpoint: str, avai
 
 
 def read_order_status_latest(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The current latest-status table."""
     return read_upserted(spark, out_dir, STATUS_SCHEMA)
 
 
@@ -132,6 +136,7 @@ DAILY_SCHEMA = T.StructType([
 
 def material_daily_consumption(usages: DataFrame, out_dir: str, checkpoint: str,
                                available_now: bool = True) -> None:
+    """Keep per-material daily rows and quantity over distinct usage rows."""
     daily = (usages.dropDuplicates(["usage_id"]).where(F.col("usage_date").isNotNull())
              .groupBy("material_id", F.to_date("usage_date").alias("day"))
              .agg(F.count(F.lit(1)).alias("usage_rows"), F.sum("quantity_used").cast(MONEY).alias("quantity")))
@@ -143,6 +148,7 @@ def material_daily_consumption(usages: DataFrame, out_dir: str, checkpoint: str,
 
 
 def read_material_daily_consumption(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The current per-day consumption table."""
     return read_upserted(spark, out_dir, DAILY_SCHEMA)
 
 
@@ -153,6 +159,7 @@ MONTHLY_SCHEMA = T.StructType([
 
 
 def monthly_revenue(orders: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> None:
+    """Keep completed orders and revenue per calendar month over the whole span."""
     monthly = (orders.where(is_completed() & F.col("order_date").isNotNull())
                .groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month"))
                .agg(F.count(F.lit(1)).alias("orders"), F.sum("total_amount").cast(MONEY).alias("revenue")))
@@ -164,6 +171,7 @@ def monthly_revenue(orders: DataFrame, out_dir: str, checkpoint: str, available_
 
 
 def read_monthly_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The current monthly revenue table."""
     return read_upserted(spark, out_dir, MONTHLY_SCHEMA)
 
 
@@ -197,6 +205,7 @@ WINDOW_SCHEMA = T.StructType([
 
 
 def read_usage_windows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The closed hourly windows written so far."""
     return spark.read.schema(WINDOW_SCHEMA).parquet(out_dir)
 
 
@@ -244,6 +253,7 @@ def register_cars(requests: DataFrame, base: Tables, out_dir: str, checkpoint: s
 
 
 def read_register_cars(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Verdicts of every registration request streamed so far."""
     return read_batches(spark, os.path.join(out_dir, "verdicts"), VERDICT_SCHEMA).drop("batch_id")
 
 
