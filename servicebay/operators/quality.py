@@ -22,9 +22,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
 from servicebay.functions.expressions import fails, line_cost, too_long, usage_rows
+from servicebay.functions.ranking import global_position
 from servicebay.schema import CATALOGUES, DEFAULT_AS_OF, TABLES, TableSpec
 from servicebay.sources.tables import Tables
 
@@ -191,40 +191,17 @@ def conform_types(requests: DataFrame, limits: dict | None = None) -> DataFrame:
         F.array_compact(F.array(*codes)).alias("violations"))
 
 
-# Target rows per key bucket; each bucket is numbered inside one task.
-KEY_BUCKET_ROWS = 1 << 20
-
-
-def assign_keys(df: DataFrame, order_col: str, start: Column | int, key_name: str,
-                bucket_rows: int = KEY_BUCKET_ROWS) -> DataFrame:
+def assign_keys(df: DataFrame, order_col: str, start: Column | int, key_name: str) -> DataFrame:
     """Number rows start+1, start+2, ... by ascending ``order_col`` (unique), in parallel.
 
-    Rows are cut into buckets of the ordering value (``order_col`` div B,
-    B chosen from the observed range so that an evenly spread bucket holds
-    about ``bucket_rows`` rows). Bucket sizes form a small table whose running
-    sum gives each bucket's offset; rows are then numbered inside their own
-    bucket. The result depends only on the values, never on how the data is
-    split or stored. ``start`` may be a literal or a one-row aggregate column
-    expression evaluated over ``df``'s session (see ``max_key``).
+    The numbering is each row's exact position in the sort order
+    (``global_position``): rows are range-sorted on sampled boundaries, so a
+    dense run of values is spread over many tasks, and the result depends
+    only on the values, never on how the data is split or stored.
     """
-    stats = df.agg(F.count(F.lit(1)).alias("n"), F.min(order_col).alias("lo"),
-                   F.max(order_col).alias("hi")).first()
-    if not stats or stats["n"] == 0:
-        return df.withColumn(key_name, F.lit(None).cast("long"))
-    n, lo, hi = stats["n"], stats["lo"], stats["hi"]
-    buckets = max(1, -(-n // bucket_rows))
-    width = max(1, -(-(hi - lo + 1) // buckets))
-    with_bucket = df.withColumn("_bucket", F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long"))
-    sizes = with_bucket.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    # the bucket table has at most `buckets` rows, a bound fixed above
-    offsets = sizes.select("_bucket", (F.sum("_size").over(
-        Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"))
-    offsets = F.broadcast(offsets.fillna(0, ["_offset"])) if buckets <= 1_000_000 else offsets.fillna(0, ["_offset"])
     start_col = F.lit(start) if isinstance(start, int) else start
-    in_bucket = F.row_number().over(Window.partitionBy("_bucket").orderBy(order_col))
-    return (with_bucket.join(offsets, "_bucket")
-            .withColumn(key_name, (start_col + F.col("_offset") + in_bucket).cast("long"))
-            .drop("_bucket", "_offset"))
+    positioned = global_position(df, [F.asc(order_col)], "_position")
+    return positioned.withColumn(key_name, (start_col + F.col("_position")).cast("long")).drop("_position")
 
 
 def max_key(df: DataFrame, key: str) -> int:

@@ -12,11 +12,10 @@ SETTINGS = settings(max_examples=15, deadline=None, suppress_health_check=[Healt
 
 @SETTINGS
 @given(seqs=st.sets(st.integers(min_value=-10**12, max_value=10**12), min_size=1, max_size=300),
-       start=st.integers(min_value=0, max_value=10**9), parts=st.integers(min_value=1, max_value=9),
-       bucket_rows=st.sampled_from([1, 3, 64, 1 << 20]))
-def test_assign_keys_numbers_in_call_order(spark, seqs, start, parts, bucket_rows):
+       start=st.integers(min_value=0, max_value=10**9), parts=st.integers(min_value=1, max_value=9))
+def test_assign_keys_numbers_in_call_order(spark, seqs, start, parts):
     df = spark.createDataFrame([(s,) for s in seqs], "request_seq long").repartition(parts)
-    got = {r.request_seq: r.k for r in assign_keys(df, "request_seq", start, "k", bucket_rows=bucket_rows).collect()}
+    got = {r.request_seq: r.k for r in assign_keys(df, "request_seq", start, "k").collect()}
     assert got == {s: start + i for i, s in enumerate(sorted(seqs), 1)}
 
 
@@ -30,3 +29,11 @@ def test_global_position_with_heavy_ties(spark, values, parts):
     got = {r.id: r.pos for r in global_position(df, [F.desc("v"), F.asc("id")], "pos").collect()}
     order = sorted(rows, key=lambda r: (-r[1], r[0]))
     assert got == {r[0]: i for i, r in enumerate(order, 1)}
+
+
+def test_assign_keys_with_a_dense_cluster(spark):
+    # a third of the requests sit in one narrow run of numbers, the rest spread far apart
+    seqs = list(range(10**6, 10**6 + 3000)) + [i * 10**9 for i in range(1, 6001)]
+    df = spark.createDataFrame([(s,) for s in seqs], "request_seq long").repartition(8)
+    got = {r.request_seq: r.k for r in assign_keys(df, "request_seq", 0, "k").collect()}
+    assert got == {s: i for i, s in enumerate(sorted(seqs), 1)}

@@ -42,8 +42,8 @@ def test_checks_on_odd_rows(spark, odd, duck_odd):
 
 def test_assign_keys_independent_of_split(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7 + 3).alias("request_seq"))
-    a = {r.request_seq: r.k for r in Q.assign_keys(df.repartition(7), "request_seq", 100, "k", bucket_rows=64).collect()}
-    b = {r.request_seq: r.k for r in Q.assign_keys(df.coalesce(1), "request_seq", 100, "k", bucket_rows=1000).collect()}
+    a = {r.request_seq: r.k for r in Q.assign_keys(df.repartition(7), "request_seq", 100, "k").collect()}
+    b = {r.request_seq: r.k for r in Q.assign_keys(df.coalesce(1), "request_seq", 100, "k").collect()}
     assert a == b
     assert sorted(a.values()) == list(range(101, 5101))
     assert [a[s] for s in sorted(a)] == list(range(101, 5101))
