@@ -45,3 +45,16 @@ def refresh_report_tables(spark: SparkSession, raw_root: str, out_root: str, run
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+REFRESH_REPORT_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS report_name, COUNT(*) AS row_count FROM ({sql})" for name, sql in [
+        ("client_cars", reports.CLIENT_CARS_SQL),
+        ("clients_with_cars", reports.CLIENTS_WITH_CARS_SQL),
+        ("clients_with_cars_corrected", reports.CLIENTS_WITH_CARS_CORRECTED_SQL),
+        ("cars_detailed", reports.CARS_DETAILED_SQL),
+        ("cars_statistics", reports.CARS_STATISTICS_SQL),
+        ("order_documents", reports.ORDER_DOCUMENTS_SQL),
+        ("top_materials", reports.TOP_MATERIALS_SQL),
+        ("monthly_revenue", reports.MONTHLY_REVENUE_SQL),
+    ])

@@ -3,7 +3,7 @@ from collections import defaultdict
 import pytest
 
 from servicebay.operators.removals import apply_removal_requests
-from servicebay.plans.refresh import REPORTS, refresh_report_tables
+from servicebay.plans.refresh import REFRESH_REPORT_TABLES_SQL, REPORTS, refresh_report_tables
 from servicebay.plans.publish import current_run
 from servicebay.schema import TABLES
 from servicebay.sources import Tables
@@ -96,8 +96,9 @@ def test_removal_log_matches_one_at_a_time(spark, root_name):
             assert final[k] == r
 
 
-def test_refresh_publishes_all_reports(spark, sf01, scratch):
+def test_refresh_publishes_all_reports(spark, sf01, duck01, scratch):
     counts = {r.report_name: r.row_count for r in refresh_report_tables(spark, sf01, scratch, "a").collect()}
+    assert counts == dict(duck01.execute(REFRESH_REPORT_TABLES_SQL).fetchall())
     assert set(counts) == set(REPORTS) and counts["top_materials"] == 5
     assert current_run(spark, scratch) == "a"
     again = {r.report_name: r.row_count for r in refresh_report_tables(spark, sf01, scratch, "b").collect()}
