@@ -22,6 +22,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from servicebay.functions.expressions import MONEY, is_completed, ts_literal, usage_rows, whole_days_between
 from servicebay.schema import DEFAULT_AS_OF
@@ -89,7 +90,12 @@ def client_features(t: Tables, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
 
 
 def client_segments(t: Tables, k: int = 5, seed: int = 11, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Behavioural segments of clients: k-means on standardised features (segment 0..k-1)."""
+    """Behavioural segments of clients: k-means on standardised features.
+
+    Segments are numbered 0..k-1 by ascending average spend of their members,
+    so segment 0 is always the lowest-spending group whatever order k-means
+    found the clusters in.
+    """
     feats = client_features(t, as_of)
     recency_fill = 10 * 365
     numeric = feats.select(
@@ -99,10 +105,15 @@ def client_segments(t: Tables, k: int = 5, seed: int = 11, as_of: dt.datetime =
         F.col("fleet_size").cast("double").alias("_c"))
     vec = VectorAssembler(inputCols=["_f", "_s", "_r", "_c"], outputCol="_raw").transform(numeric)
     scaled = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True).fit(vec).transform(vec)
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment", maxIter=30).fit(scaled)
-    return (model.transform(scaled)
-            .select("client_id", F.col("segment").cast("int").alias("segment"),
-                    "frequency", "spend", "recency_days", "fleet_size"))
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="_cluster", maxIter=30).fit(scaled)
+    assigned = model.transform(scaled).select("client_id", "_cluster", "frequency", "spend", "recency_days",
+                                              "fleet_size")
+    # one row per cluster: rank clusters by their members' average spend
+    order = assigned.groupBy("_cluster").agg(F.avg("spend").alias("_mean_spend"))
+    ranked = order.select("_cluster", (F.row_number().over(
+        Window.orderBy("_mean_spend", "_cluster")) - 1).cast("int").alias("segment"))
+    return (assigned.join(F.broadcast(ranked), "_cluster")
+            .select("client_id", "segment", "frequency", "spend", "recency_days", "fleet_size"))
 
 
 def monthly_completed_revenue(t: Tables) -> DataFrame:

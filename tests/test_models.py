@@ -134,6 +134,11 @@ def test_segments_cover_every_client(t):
     assert {r.segment for r in rows} <= {0, 1, 2, 3}
     again = {r.client_id: r.segment for r in LR.client_segments(t, k=4).collect()}
     assert again == {r.client_id: r.segment for r in rows}
+    mean_spend = {}
+    for s in {r.segment for r in rows}:
+        members = [float(r.spend) for r in rows if r.segment == s]
+        mean_spend[s] = sum(members) / len(members)
+    assert [mean_spend[s] for s in sorted(mean_spend)] == sorted(mean_spend.values())
 
 
 def test_forecast_recovers_trend_and_season(spark, t):
