@@ -74,8 +74,9 @@ def apply_removal_requests(t: Tables, requests: DataFrame | None = None) -> Chan
                   .groupBy("car_id").agg(F.max("_until").alias("_open_until")))
     deact = deact.join(open_until, "car_id", "left").withColumn(
         "_blocked", F.coalesce(F.col("_open_until") > F.col("request_seq"), F.lit(False)))
-    retired_at = (deact.where(~F.col("_blocked") & F.col("car_id").isNotNull())
-                  .groupBy("car_id").agg(F.min("request_seq").alias("_retired_at")))
+    # request-sized, read by the verdicts, the staff check and the car table: computed once
+    retired_at = cut_lineage(deact.where(~F.col("_blocked") & F.col("car_id").isNotNull())
+                             .groupBy("car_id").agg(F.min("request_seq").alias("_retired_at")))
     car_until = with_removal("car", t.car).select("car_id", F.col("_until").alias("_car_until"))
     deact_verdicts = (deact.join(retired_at, "car_id", "left").join(car_until, "car_id", "left")
                       .select("request_seq", F.when(F.col("_blocked"), F.lit("has_open_orders")).alias("reason"),
@@ -99,8 +100,8 @@ def apply_removal_requests(t: Tables, requests: DataFrame | None = None) -> Chan
            .where((F.col("_from") < F.col("request_seq")) & (F.col("request_seq") < F.col("_until")))
            .select("request_seq").distinct().withColumn("_refused", F.lit(True)))
     emp = emp_req.join(hit, "request_seq", "left").withColumn("_refused", F.coalesce("_refused", F.lit(False)))
-    first_ok = (emp.where(~F.col("_refused") & F.col("employee_id").isNotNull())
-                .groupBy("employee_id").agg(F.min("request_seq").alias("_first_ok")))
+    first_ok = cut_lineage(emp.where(~F.col("_refused") & F.col("employee_id").isNotNull())
+                           .groupBy("employee_id").agg(F.min("request_seq").alias("_first_ok")))
     emp = emp.join(first_ok, "employee_id", "left")
     # requests after the first accepted one find the employee's rows already blanked
     refused = F.col("_refused") & ~F.coalesce(F.col("request_seq") > F.col("_first_ok"), F.lit(False))
