@@ -365,8 +365,10 @@ def car_visit_intervals(t: Tables) -> DataFrame:
               .select("car_id", "order_id", "order_date", F.to_date("order_date").alias("_day")))
     in_day = Window.partitionBy("car_id", "_day").orderBy("order_date", "order_id")
     prev = F.struct(F.col("order_date").alias("d"), F.col("order_id").alias("id"))
-    visits = visits.withColumn("_prev", F.lag(prev).over(in_day))
-    days = visits.groupBy("car_id", "_day").agg(F.max(prev).alias("_last"))
+    visits = (visits.withColumn("_prev", F.lag(prev).over(in_day))
+              .withColumn("_last_of_day", F.lead("order_id").over(in_day).isNull()))
+    # the day's last visit comes from the same sorted window, no separate aggregation
+    days = visits.where("_last_of_day").select("car_id", "_day", prev.alias("_last"))
     by_day = Window.partitionBy("car_id").orderBy("_day")
     days = days.select("car_id", "_day", F.lag("_last").over(by_day).alias("_prev_day"))
     p = F.coalesce(F.col("_prev"), F.col("_prev_day"))
