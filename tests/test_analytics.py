@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from servicebay.operators import analytics as A
 from servicebay.operators import lookups as L

@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from servicebay.operators import changes as C
 from servicebay.operators import deletes as D

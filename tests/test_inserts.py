@@ -1,7 +1,6 @@
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from servicebay.operators.inserts import append_rows, apply_defaults
 from servicebay.schema import TABLES

@@ -4,7 +4,6 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from servicebay.operators import approx as AP
 from servicebay.operators import learning as LR
