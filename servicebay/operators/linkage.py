@@ -5,9 +5,11 @@ empty) or their normalised emails are equal. Groups are the connected
 components of these links. Links are never materialized as client pairs:
 each client points at its contact keys (at most two), and labels propagate
 client -> key -> client as minimum client ids until nothing changes, so the
-work per round is linear in the clients however many share one key. Every
-round's labels are checkpointed to the shared checkpoint folder, which keeps
-the lineage short and survives executor loss.
+work per round is linear in the clients however many share one key. Each
+round also jumps every label to its own label's label (labels are client ids
+of the same group), which collapses long chains in about log(length) rounds.
+Every round's labels are checkpointed to the shared checkpoint folder, which
+keeps the lineage short and survives executor loss.
 """
 
 from __future__ import annotations
@@ -19,8 +21,6 @@ from servicebay.functions.expressions import normalized_email, normalized_phone
 from servicebay.sources.tables import Tables
 from servicebay.workspace import cut_lineage
 
-MAX_ROUNDS = 64
-
 
 def contact_keys(client: DataFrame) -> DataFrame:
     """(client_id, key) edges: 'p:<digits>' for a phone, 'e:<address>' for an email."""
@@ -32,23 +32,26 @@ def contact_keys(client: DataFrame) -> DataFrame:
             .where(F.col("client_id").isNotNull()).distinct())
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(client_id, label) where label is the smallest client_id of its component.
 
     ``edges`` links nodes (client_id) to hubs (key); two nodes are connected
-    when they share a hub, directly or through a chain.
+    when they share a hub, directly or through a chain. Labels only ever
+    decrease, so the loop ends once a round changes nothing.
     """
-    labels = cut_lineage(edges.groupBy("client_id").agg(F.col("client_id").alias("label")))
-    for _ in range(max_rounds):
+    labels = cut_lineage(edges.select("client_id").distinct().withColumn("label", F.col("client_id")))
+    while True:
         hub = edges.join(labels, "client_id").groupBy("key").agg(F.min("label").alias("hub_label"))
-        new = (edges.join(hub, "key").groupBy("client_id").agg(F.min("hub_label").alias("label")))
-        new = cut_lineage(new)
+        spread = edges.join(hub, "key").groupBy("client_id").agg(F.min("hub_label").alias("label"))
+        jumped = (spread.join(spread.select(F.col("client_id").alias("label"), F.col("label").alias("_via")),
+                              "label", "left")
+                  .select("client_id", F.least("label", F.coalesce("_via", "label")).alias("label")))
+        new = cut_lineage(jumped)
         changed = (new.join(labels.withColumnRenamed("label", "old"), "client_id")
                    .where(F.col("label") < F.col("old")).limit(1).count())
         labels = new
         if changed == 0:
             return labels
-    raise RuntimeError(f"labels did not settle within {max_rounds} rounds")
 
 
 def client_duplicate_groups(t: Tables) -> DataFrame:

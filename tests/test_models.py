@@ -150,3 +150,12 @@ def test_forecast_recovers_trend_and_season(spark, t):
         assert abs(f - (100 + 2 * k + season[k % 12])) < 0.02
     real = LR.forecast_monthly_revenue(t).collect()
     assert len(real) == 6 and all(r.forecast is not None for r in real)
+
+
+def test_long_chain_of_links_is_one_group(spark):
+    # made-up clients linked in a chain of 300: odd ones share a phone with the next, even ones an email
+    from servicebay.schema import TABLES
+    rows = [(i, "n", f"+7{(i + 1) // 2:09d}", f"c{i // 2}@x", None, None, None) for i in range(1, 301)]
+    t = Tables(spark, None, client=spark.createDataFrame(rows, TABLES["client"].schema))
+    got = {r.client_id: (r.group_id, r.group_size) for r in LK.client_duplicate_groups(t).collect()}
+    assert got == {i: (1, 300) for i in range(1, 301)}
