@@ -141,9 +141,8 @@ def usage_cost(spark: SparkSession, root: str) -> DataFrame:
 def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Build the violation table, write it partitioned by table_name and return it."""
     report = quality.data_quality_report(_t(spark, root))
-    out = new_output_dir(spark, "data_quality_report")
-    quality.write_violations(report, out)
-    return spark.read.parquet(out).select(*quality.VIOLATION_COLUMNS)
+    path = quality.write_violations(report, new_output_dir(spark, "data_quality_report"))
+    return spark.read.parquet(path).select(*quality.VIOLATION_COLUMNS)
 
 
 def data_quality_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -17,6 +17,7 @@ returns its violations as ``(table_name, row_key, rule)`` rows:
 from __future__ import annotations
 
 import datetime as dt
+import os
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -243,9 +244,15 @@ def data_quality_summary(t: Tables, report: DataFrame | None = None,
         "table_name", "rule", "violating_rows", "table_rows")
 
 
-def write_violations(report: DataFrame, out_dir: str) -> None:
-    """Write a violation table partitioned by table_name (a rerun replaces it)."""
-    report.write.mode("overwrite").partitionBy("table_name").parquet(out_dir)
+def write_violations(report: DataFrame, out_dir: str) -> str:
+    """Write the violations under ``out_dir/violations``, partitioned by table_name.
+
+    A rerun into the same folder replaces that table; nothing else under
+    ``out_dir`` is touched. Returns the table's folder.
+    """
+    path = os.path.join(out_dir, "violations")
+    report.write.mode("overwrite").partitionBy("table_name").parquet(path)
+    return path
 
 
 # ---------------------------------------------------------------------------
