@@ -143,6 +143,20 @@ def micros_between(start: Column, end: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", start, end)
 
 
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast(T.TimestampNTZType())
+
+
+def as_utc_instant(c: Column) -> Column:
+    """A wall-clock time without zone read as that instant in UTC, whatever the session zone."""
+    return F.timestamp_micros(micros_between(_epoch(), c))
+
+
+def as_wall_clock(c: Column) -> Column:
+    """An instant back as its UTC wall-clock time without zone (inverse of ``as_utc_instant``)."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(c), _epoch())
+
+
 def ts_literal(value) -> Column:
     """A timestamp without time zone literal."""
     return F.lit(value).cast(T.TimestampNTZType())

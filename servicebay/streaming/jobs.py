@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from servicebay.functions.expressions import MONEY, is_completed
+from servicebay.functions.expressions import MONEY, as_utc_instant, as_wall_clock, is_completed
 from servicebay.operators.changes import register_cars as register_cars_batch
 from servicebay.schema import TABLES
 from servicebay.sources.tables import Tables
@@ -185,13 +185,13 @@ def usage_windows_watermarked(usages: DataFrame, out_dir: str, checkpoint: str,
     of the previous micro-batch, so nothing is lost between the two steps.
     """
     windows = (usages.where(F.col("usage_date").isNotNull())
-               .withColumn("_ts", F.col("usage_date").cast("timestamp"))
+               .withColumn("_ts", as_utc_instant(F.col("usage_date")))
                .withWatermark("_ts", delay)
                .dropDuplicatesWithinWatermark(["usage_id"])
                .groupBy(F.window("_ts", window).alias("w"), "material_id")
                .agg(F.count(F.lit(1)).alias("usage_rows"), F.sum("quantity_used").cast(MONEY).alias("quantity"))
-               .select("material_id", F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-                       F.col("w.end").cast("timestamp_ntz").alias("window_end"), "usage_rows", "quantity"))
+               .select("material_id", as_wall_clock(F.col("w.start")).alias("window_start"),
+                       as_wall_clock(F.col("w.end")).alias("window_end"), "usage_rows", "quantity"))
     query = _start(windows.writeStream.format("parquet").outputMode("append"), checkpoint, available_now).start(out_dir)
     if available_now:
         run_to_end(query)
