@@ -158,5 +158,10 @@ def as_wall_clock(c: Column) -> Column:
 
 
 def ts_literal(value) -> Column:
-    """A timestamp without time zone literal."""
-    return F.lit(value).cast(T.TimestampNTZType())
+    """A timestamp without time zone literal.
+
+    Built from its text so that neither the Python process's zone nor the
+    session zone can shift it.
+    """
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast(T.TimestampNTZType())

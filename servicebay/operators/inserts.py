@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from servicebay.functions.expressions import fails
+from servicebay.functions.expressions import fails, ts_literal
 from servicebay.operators.changes import Change
 from servicebay.operators.quality import assign_keys, max_key, vehicle_problem
 from servicebay.schema import DEFAULT_AS_OF, TABLES
@@ -26,8 +26,9 @@ from servicebay.workspace import cut_lineage
 
 
 def _now(as_of: dt.datetime | Column) -> Column:
-    clock = as_of if isinstance(as_of, Column) else F.lit(as_of)
-    return clock.cast(T.TimestampNTZType())
+    if isinstance(as_of, Column):
+        return as_of.cast(T.TimestampNTZType())
+    return ts_literal(as_of)
 
 
 def _today(as_of: dt.datetime | Column) -> Column:
