@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from servicebay.llm.bpe import vocabulary_path
+from servicebay.llm.neardup import without_near_duplicates
 from servicebay.llm.packing import packed
+from servicebay.llm.passages import without_repeats
 from servicebay.llm.quality import clean_documents
 from servicebay.llm.tables import read_corpus
 from servicebay.workspace import new_output_dir
@@ -21,6 +23,16 @@ def quality_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return clean_documents(docs)
 
 
+def near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """One document of each group of near duplicates."""
+    return without_near_duplicates(docs, new_output_dir(spark, "near-duplicates"))
+
+
+def repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """The documents without passages that occur more than once."""
+    return without_repeats(docs, new_output_dir(spark, "passages"))
+
+
 def sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Every remaining document's pieces with their places in the training sequences."""
     return packed(docs, vocabulary_path())
@@ -28,6 +40,8 @@ def sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 STAGES = [
     ("quality rules", quality_rules),
+    ("near duplicates", near_duplicates),
+    ("repeated passages", repeated_passages),
     ("best-fit packing", sequences),
 ]
 
