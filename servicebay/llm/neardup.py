@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from servicebay.llm.bpe import slices
+from servicebay.llm.membership import likely_in
 from servicebay.llm.tables import read_corpus
 from servicebay.operators.linkage import connected_components
 from servicebay.workspace import new_output_dir
@@ -219,7 +220,8 @@ def confirmed(docs: DataFrame, clusters: DataFrame, how: Settings) -> DataFrame:
         np.minimum.at(least, group, ids)
         return pa.table({"doc_id": ids, "label": least[group], "blocks": table["blocks"]})
 
-    return (docs.select("doc_id", "text").join(members, "doc_id")
+    likely = likely_in(clusters.join(sizes.where("n > 1"), "cluster").select("doc_id"))
+    return (docs.select("doc_id", "text").where(likely("doc_id")).join(members, "doc_id")
             .select("doc_id", "cluster", "blocks", "tasks", shingles("text").alias("shingles"))
             .select("doc_id", "cluster", "blocks", "shingles", F.inline("tasks"))
             .groupBy("cluster", "i", "j").applyInArrow(compare, "doc_id long, label long, blocks int"))
