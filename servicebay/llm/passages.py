@@ -33,6 +33,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from servicebay.llm.membership import likely_in
 from servicebay.llm.tables import read_corpus
 from servicebay.workspace import new_output_dir
 
@@ -41,7 +42,7 @@ GRAM = 64
 # Places where a gram can start in a window, and the width of a run with all its windows.
 PLACES = LENGTH - GRAM + 1
 WIDTH = PLACES - 1 + LENGTH
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 MAX_STRINGS = 20_000
 ABSENT = 256
 RUN = "row long, at long, windows int, lead int, anchor long, content long"
@@ -188,7 +189,8 @@ def edge_strings(docs: DataFrame, edges: DataFrame) -> DataFrame:
     be gathered. Those get the hashes of their windows (``names``) instead of the bytes (``string``).
     """
     wanted = edges.groupBy("row").agg(F.collect_list(F.struct("at", "windows", "lead", "anchor", "crowded")).alias("runs"))
-    texts = docs.select(row_name(docs).alias("row"), "text").join(wanted, "row")
+    likely = likely_in(edges.select("row"))
+    texts = docs.select(row_name(docs).alias("row"), "text").where(likely("row")).join(wanted, "row")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.schema([("row", pa.int64()), ("at", pa.int64()), ("windows", pa.int32()), ("lead", pa.int32()),
@@ -249,8 +251,10 @@ def cut_repeats(docs: DataFrame, folder: str) -> DataFrame:
     Needs the columns doc_id and text; an existing column ``cut`` is replaced.
     Intermediate tables are written under ``folder``.
     """
-    spans = repeated_spans(docs, folder).groupBy("row").agg(
-        F.sort_array(F.collect_set(F.struct("start", "end"))).alias("_spans")).withColumnRenamed("row", "_row")
+    repeated_spans(docs, folder).groupBy("row").agg(
+        F.sort_array(F.collect_set(F.struct("start", "end"))).alias("_spans")).write.parquet(f"{folder}/spans")
+    spans = docs.sparkSession.read.parquet(f"{folder}/spans").withColumnRenamed("row", "_row")
+    likely = likely_in(spans.select("_row"))
 
     @F.arrow_udf(CUT)
     def remove(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -269,8 +273,11 @@ def cut_repeats(docs: DataFrame, folder: str) -> DataFrame:
         return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*out)) or [()] * 4, kinds)],
                                           [f.split()[0] for f in CUT.split(", ")])
 
-    return (docs.withColumn("_row", row_name(docs)).join(spans, "_row", "left")
-            .withColumn("cut", remove.asNondeterministic()("text", "_spans")).drop("_row", "_spans"))
+    # only rows that may have lost something meet the spans; the others stay where they are
+    named = docs.withColumn("_row", row_name(docs)).withColumn("_likely", likely("_row"))
+    parts = [named.where("_likely").join(spans, "_row", "left"), named.where("not _likely").withColumn("_spans", F.lit(None))]
+    return (parts[0].unionByName(parts[1].withColumn("_spans", F.col("_spans").cast(spans.schema["_spans"].dataType)))
+            .withColumn("cut", remove.asNondeterministic()("text", "_spans")).drop("_row", "_spans", "_likely"))
 
 
 def without_repeats(docs: DataFrame, folder: str) -> DataFrame:
