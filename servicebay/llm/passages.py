@@ -163,7 +163,7 @@ def sorted_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         inside = (start >= 0) & (start < windows[string])
         string, start = string[inside], start[inside]
         new = np.flatnonzero(np.diff(string * (2 * WIDTH) + start, prepend=-9) != 1)
-        last = np.append(new[1:], len(string)) - 1
+        last = np.append(new[1:], len(string))[:len(new)] - 1
         return pa.RecordBatch.from_arrays([pa.array(row[string[new]]), pa.array(at[string[new]] + start[new]),
                                            pa.array(at[string[new]] + start[last] + LENGTH)], ["row", "start", "end"])
 

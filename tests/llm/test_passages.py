@@ -68,6 +68,14 @@ def test_repeated_rows_and_empty_table(spark, scratch):
     assert passages.without_repeats(docs.where("doc_id > 5"), scratch + "/b").count() == 0
 
 
+def test_shared_passages_that_are_too_short_stay(spark, scratch):
+    pick = random.Random(6)
+    prose = lambda n: "".join(pick.choices("abcd ", k=n))
+    shared = prose(390)
+    docs = spark.createDataFrame([(k, prose(500) + shared + prose(500)) for k in range(6)], "doc_id long, text string")
+    assert [r.cut.n_removed for r in passages.cut_repeats(docs, scratch + "/a").collect()] == [0] * 6
+
+
 def test_documents(spark, scratch, odd):
     rows = pq.read_table(f"{odd}/documents.parquet", columns=["doc_id", "text"]).to_pylist()
     docs = spark.read.parquet(f"{odd}/documents.parquet")
