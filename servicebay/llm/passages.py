@@ -285,9 +285,12 @@ def without_repeats(docs: DataFrame, folder: str) -> DataFrame:
 
     Documents of which nothing is left are dropped. ``n_chars`` follows the new text where the table has it.
     """
+    @F.arrow_udf("string")
+    def whole_characters(kept: pa.Array) -> pa.Array:
+        return pa.array([b.as_py().decode("utf-8", "ignore") for b in kept], pa.string())
+
     cut = cut_repeats(docs, folder)
-    text = F.when(F.col("cut.n_removed") == 0, F.col("text")).otherwise(
-        F.regexp_replace(F.decode("cut.kept", "UTF-8"), "\\ufffd", ""))
+    text = whole_characters("cut.kept")
     new = {"text": text, "n_chars": F.char_length(text).cast("long")}
     return (cut.where("cut.n_removed = 0 or cut.n_removed < cut.n_bytes")
             .select(*[new[c].alias(c) if c in new else F.col(f"`{c}`") for c in docs.columns]))

@@ -68,6 +68,15 @@ def test_repeated_rows_and_empty_table(spark, scratch):
     assert passages.without_repeats(docs.where("doc_id > 5"), scratch + "/b").count() == 0
 
 
+def test_characters_are_never_halved(spark, scratch):
+    pick = random.Random(7)
+    shared = "".join(pick.choices("abcd ", k=500))
+    # é and è begin with the same byte, ç and a do not
+    docs = spark.createDataFrame([(1, "x é" + shared), (2, "y aé" + shared + "ü"), (3, "z è" + shared + "ç")], "doc_id long, text string")
+    kept = {r.doc_id: r.text for r in passages.without_repeats(docs, scratch + "/a").collect()}
+    assert kept == {1: "x ", 2: "y a", 3: "z è"}
+
+
 def test_shared_passages_that_are_too_short_stay(spark, scratch):
     pick = random.Random(6)
     prose = lambda n: "".join(pick.choices("abcd ", k=n))
