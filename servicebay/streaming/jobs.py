@@ -37,7 +37,7 @@ from servicebay.functions.expressions import MONEY, as_utc_instant, as_wall_cloc
 from servicebay.operators.changes import register_cars as register_cars_batch
 from servicebay.schema import TABLES
 from servicebay.sources.tables import Tables
-from servicebay.streaming.source import batch_folder, read_batches, run_to_end
+from servicebay.streaming.source import batch_folder, nothing_written, read_batches, run_to_end
 from servicebay.workspace import cut_lineage
 
 
@@ -64,7 +64,9 @@ def _upsert_sink(out_dir: str, keys: list[str], schema: T.StructType, buckets: i
         try:
             try:
                 current = spark.read.schema(stored).parquet(out_dir)
-            except AnalysisException:
+            except AnalysisException as error:
+                if not nothing_written(error):
+                    raise
                 current = spark.createDataFrame([], stored)
             touched = updates.select("bucket").distinct()
             merged = (current.join(touched, "bucket", "left_semi")
@@ -84,7 +86,9 @@ def read_upserted(spark: SparkSession, out_dir: str, schema: T.StructType) -> Da
     stored = T.StructType(list(schema.fields) + [T.StructField("bucket", T.IntegerType())])
     try:
         return spark.read.schema(stored).parquet(out_dir).drop("bucket")
-    except AnalysisException:
+    except AnalysisException as error:
+        if not nothing_written(error):
+            raise
         return spark.createDataFrame([], schema)
 
 
