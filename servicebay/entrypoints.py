@@ -5,10 +5,15 @@ function reads the tables it needs, runs its operator and returns the result
 DataFrame; jobs that change or publish tables also write them, to a fresh
 folder under the session's shared ``spark.checkpoint.dir``, and return their
 result read back from what they wrote.
+
+Set ``spark.servicebay.runId`` in the session to name a run: jobs called again
+under that name for the same dataset resume their streams and loads and replace
+their outputs. Without it every call has a folder of its own.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -35,6 +40,20 @@ from servicebay.streaming.source import stream_table
 from servicebay.workspace import new_output_dir
 
 
+def _dataset(root: str) -> str:
+    """A folder name that stands for one dataset."""
+    return hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
+
+
+def _run_id(spark: SparkSession) -> str:
+    return spark.conf.get("spark.servicebay.runId", None) or uuid.uuid4().hex
+
+
+def _out(spark: SparkSession, root: str, name: str) -> str:
+    """Output folder of job ``name`` for one dataset and run."""
+    return os.path.join(new_output_dir(spark, name, _dataset(root)), _run_id(spark))
+
+
 def _t(spark: SparkSession, root: str) -> Tables:
     return Tables(spark, root)
 
@@ -74,7 +93,7 @@ def order_documents(spark: SparkSession, root: str) -> DataFrame:
 def order_documents_json(spark: SparkSession, root: str) -> DataFrame:
     """Render the documents as JSON text and export them as JSON lines."""
     docs = reports.order_documents_json(_t(spark, root))
-    out = new_output_dir(spark, "order_documents_json")
+    out = _out(spark, root, "order_documents_json")
     docs.write.mode("overwrite").json(out)
     return spark.read.schema(docs.schema).json(out)
 
@@ -141,7 +160,7 @@ def usage_cost(spark: SparkSession, root: str) -> DataFrame:
 def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Build the violation table, write it partitioned by table_name and return it."""
     report = quality.data_quality_report(_t(spark, root))
-    path = quality.write_violations(report, new_output_dir(spark, "data_quality_report"))
+    path = quality.write_violations(report, _out(spark, root, "data_quality_report"))
     return spark.read.parquet(path).select(*quality.VIOLATION_COLUMNS)
 
 
@@ -153,7 +172,7 @@ def data_quality_summary(spark: SparkSession, root: str) -> DataFrame:
 # --- validated ingest --------------------------------------------------------
 
 def _ingest(spark: SparkSession, root: str, name: str) -> DataFrame:
-    out_root = new_output_dir(spark, "ingest")
+    out_root = _out(spark, root, "ingest")
     return load.ingest_table(spark, root, name, out_root, "run")
 
 
@@ -203,77 +222,82 @@ def ingest_material_usage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_clean_tables(spark: SparkSession, root: str) -> DataFrame:
-    """The whole nightly load into a fresh output folder, published when all nine succeed."""
-    out_root = new_output_dir(spark, "load_clean_tables")
-    return load.load_clean_tables(spark, root, out_root, run_id="nightly")
+    """The whole nightly load, published as the dataset's current clean tables when all nine succeed."""
+    out_root = new_output_dir(spark, "load_clean_tables", _dataset(root))
+    return load.load_clean_tables(spark, root, out_root, _run_id(spark))
 
 
 # --- batch changes ---------------------------------------------------------
 
-def _write(spark: SparkSession, name: str, change, quarantine: bool = False) -> DataFrame:
-    return write_change(spark, change, new_output_dir(spark, name), quarantine)
+def _write(spark: SparkSession, root: str, name: str, change, quarantine: bool = False) -> DataFrame:
+    return write_change(spark, change, _out(spark, root, name), quarantine)
+
+
+def append_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Insert new clients from the registration log; write the grown table and the refused requests."""
+    return _write(spark, root, "append_rows", inserts.register_clients(_t(spark, root)), quarantine=True)
 
 
 def register_cars(spark: SparkSession, root: str) -> DataFrame:
     """Register requested cars in call order; write the grown car table and a quarantine; return verdicts."""
-    return _write(spark, "register_cars", changes.register_cars(_t(spark, root)), quarantine=True)
+    return _write(spark, root, "register_cars", changes.register_cars(_t(spark, root)), quarantine=True)
 
 
 def deactivate_cars(spark: SparkSession, root: str) -> DataFrame:
     """Retire requested cars unless they have open orders; write the car table; return verdicts."""
-    return _write(spark, "deactivate_cars", changes.deactivate_cars(_t(spark, root)))
+    return _write(spark, root, "deactivate_cars", changes.deactivate_cars(_t(spark, root)))
 
 
 def create_orders(spark: SparkSession, root: str) -> DataFrame:
     """Open orders for requests naming a car; write the grown order table; return verdicts."""
-    return _write(spark, "create_orders", changes.create_orders(_t(spark, root)))
+    return _write(spark, root, "create_orders", changes.create_orders(_t(spark, root)))
 
 
 def create_orders_default_car(spark: SparkSession, root: str) -> DataFrame:
     """Open orders on each client's first active car; write the order table; return verdicts."""
-    return _write(spark, "create_orders_default_car", changes.create_orders_default_car(_t(spark, root)))
+    return _write(spark, root, "create_orders_default_car", changes.create_orders_default_car(_t(spark, root)))
 
 
 def open_orders(spark: SparkSession, root: str) -> DataFrame:
     """Open all requested orders as one keyed batch; write orders and a quarantine; return verdicts."""
-    return _write(spark, "open_orders", changes.open_orders(_t(spark, root)), quarantine=True)
+    return _write(spark, root, "open_orders", changes.open_orders(_t(spark, root)), quarantine=True)
 
 
 def set_order_status(spark: SparkSession, root: str) -> DataFrame:
     """Apply status requests in call order with the car rule re-checked; write orders; return verdicts."""
-    return _write(spark, "set_order_status", changes.set_order_status(_t(spark, root)))
+    return _write(spark, root, "set_order_status", changes.set_order_status(_t(spark, root)))
 
 
 # --- deletes ---------------------------------------------------------------
 
 def delete_clients_cascade(spark: SparkSession, root: str) -> DataFrame:
     """Delete requested clients with their cars, orders (both paths), lines and usages."""
-    return _write(spark, "delete_clients_cascade", deletes.delete_cascade(_t(spark, root), "client"))
+    return _write(spark, root, "delete_clients_cascade", deletes.delete_cascade(_t(spark, root), "client"))
 
 
 def delete_cars_cascade(spark: SparkSession, root: str) -> DataFrame:
     """Delete requested cars with their orders, lines and usages."""
-    return _write(spark, "delete_cars_cascade", deletes.delete_cascade(_t(spark, root), "car"))
+    return _write(spark, root, "delete_cars_cascade", deletes.delete_cascade(_t(spark, root), "car"))
 
 
 def delete_orders_cascade(spark: SparkSession, root: str) -> DataFrame:
     """Delete requested orders with their lines and usages."""
-    return _write(spark, "delete_orders_cascade", deletes.delete_cascade(_t(spark, root), "service_order"))
+    return _write(spark, root, "delete_orders_cascade", deletes.delete_cascade(_t(spark, root), "service_order"))
 
 
 def delete_services_cascade(spark: SparkSession, root: str) -> DataFrame:
     """Delete requested services with their lines and norms."""
-    return _write(spark, "delete_services_cascade", deletes.delete_cascade(_t(spark, root), "service"))
+    return _write(spark, root, "delete_services_cascade", deletes.delete_cascade(_t(spark, root), "service"))
 
 
 def delete_materials_cascade(spark: SparkSession, root: str) -> DataFrame:
     """Delete requested materials with their usages and norms."""
-    return _write(spark, "delete_materials_cascade", deletes.delete_cascade(_t(spark, root), "material"))
+    return _write(spark, root, "delete_materials_cascade", deletes.delete_cascade(_t(spark, root), "material"))
 
 
 def delete_employees_set_null(spark: SparkSession, root: str) -> DataFrame:
     """Delete requested staff, blanking their id on orders, lines and usages."""
-    return _write(spark, "delete_employees_set_null", deletes.delete_employees_set_null(_t(spark, root)))
+    return _write(spark, root, "delete_employees_set_null", deletes.delete_employees_set_null(_t(spark, root)))
 
 
 def cascade_impact(spark: SparkSession, root: str) -> DataFrame:
@@ -482,59 +506,59 @@ def forecast_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 def apply_removal_requests(spark: SparkSession, root: str) -> DataFrame:
     """Apply the removal log in call order and write every resulting table."""
-    return _write(spark, "apply_removal_requests", removals.apply_removal_requests(_t(spark, root)))
+    return _write(spark, root, "apply_removal_requests", removals.apply_removal_requests(_t(spark, root)))
 
 
 def refresh_report_tables(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild all reports as tables in a new published run; return their row counts."""
-    out_root = new_output_dir(spark, "refresh_report_tables", run_id="reports")
+    out_root = new_output_dir(spark, "refresh_report_tables", _dataset(root))
     return refresh.refresh_report_tables(spark, root, out_root, uuid.uuid4().hex)
 
 
 # --- streaming ---------------------------------------------------------------
 
-def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    base = new_output_dir(spark, name)
+def _stream_dirs(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
+    base = _out(spark, root, name)
     return os.path.join(base, "out"), os.path.join(base, "checkpoint")
 
 
 def stream_dedup_material_usage(spark: SparkSession, root: str) -> DataFrame:
     """Stream usage rows, dropping re-delivered copies, into an append-only table."""
-    out, ck = _stream_dirs(spark, "stream_dedup_material_usage")
+    out, ck = _stream_dirs(spark, root, "stream_dedup_material_usage")
     streams.dedup_material_usage(stream_table(spark, root, "material_usage"), out, ck)
     return streams.read_dedup_material_usage(spark, out)
 
 
 def stream_order_status_latest(spark: SparkSession, root: str) -> DataFrame:
     """Stream status requests into a keyed table of each order's latest status."""
-    out, ck = _stream_dirs(spark, "stream_order_status_latest")
+    out, ck = _stream_dirs(spark, root, "stream_order_status_latest")
     streams.order_status_latest(stream_table(spark, root, "order_request"), out, ck)
     return streams.read_order_status_latest(spark, out)
 
 
 def stream_material_daily_consumption(spark: SparkSession, root: str) -> DataFrame:
     """Stream usages into running per-day consumption per material."""
-    out, ck = _stream_dirs(spark, "stream_material_daily_consumption")
+    out, ck = _stream_dirs(spark, root, "stream_material_daily_consumption")
     streams.material_daily_consumption(stream_table(spark, root, "material_usage"), out, ck)
     return streams.read_material_daily_consumption(spark, out)
 
 
 def stream_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Stream orders into running completed revenue per month."""
-    out, ck = _stream_dirs(spark, "stream_monthly_revenue")
+    out, ck = _stream_dirs(spark, root, "stream_monthly_revenue")
     streams.monthly_revenue(stream_table(spark, root, "service_order"), out, ck)
     return streams.read_monthly_revenue(spark, out)
 
 
 def stream_register_cars(spark: SparkSession, root: str) -> DataFrame:
     """Register cars continuously from the request stream, keys and plates carried across batches."""
-    out, ck = _stream_dirs(spark, "stream_register_cars")
+    out, ck = _stream_dirs(spark, root, "stream_register_cars")
     streams.register_cars(stream_table(spark, root, "car_request"), _t(spark, root), out, ck)
     return streams.read_register_cars(spark, out)
 
 
 def stream_usage_windows_watermarked(spark: SparkSession, root: str) -> DataFrame:
     """Hourly consumption windows closed by a one-day watermark."""
-    out, ck = _stream_dirs(spark, "stream_usage_windows_watermarked")
+    out, ck = _stream_dirs(spark, root, "stream_usage_windows_watermarked")
     streams.usage_windows_watermarked(stream_table(spark, root, "material_usage"), out, ck)
     return streams.read_usage_windows(spark, out)

@@ -12,6 +12,8 @@ existing key in call order.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from pyspark.sql import types as T
 
 from servicebay.functions.expressions import fails, ts_literal
 from servicebay.operators.changes import Change
-from servicebay.operators.quality import assign_keys, max_key, vehicle_problem
+from servicebay.operators.quality import assign_keys, key_value, max_key, vehicle_problem
 from servicebay.schema import DEFAULT_AS_OF, TABLES
 from servicebay.sources.tables import Tables
 from servicebay.workspace import cut_lineage
@@ -112,8 +114,42 @@ def conform_row_types(rows: DataFrame, table: str) -> tuple[DataFrame, list[Colu
     return out, codes
 
 
+def unique_values(rows: DataFrame, table: str, id_col: str) -> DataFrame:
+    """(``id_col``, rule, value) of every non-NULL unique value that ``rows`` hold, the primary key aside."""
+    values = [F.struct(F.lit("_".join(cols) + "_unique").alias("rule"),
+                       F.when(reduce(and_, [F.col(c).isNotNull() for c in cols]), key_value(cols)).alias("value"))
+              for cols in TABLES[table].unique[1:]]
+    return rows.select(id_col, F.inline(F.array(*values))).where(F.col("value").isNotNull())
+
+
+def first_come(claims: DataFrame) -> DataFrame:
+    """The requests that get all of their values when every value goes to its first accepted claimant.
+
+    ``claims`` holds (request_seq, rule, value). Each pass accepts the requests
+    that come first for all of their values and refuses those that share a
+    value with them. Most logs are settled in one pass; a further one is needed
+    only where a refused request had stood before others.
+    """
+    left = cut_lineage(claims)
+    accepted = left.select("request_seq").limit(0)
+    while not left.isEmpty():
+        first = left.groupBy("rule", "value").agg(F.min("request_seq").alias("first"))
+        winners = cut_lineage(left.join(first, ["rule", "value"]).groupBy("request_seq")
+                              .agg(F.bool_and(F.col("first") == F.col("request_seq")).alias("wins"))
+                              .where("wins").select("request_seq"))
+        taken = left.join(winners, "request_seq", "left_semi").select("rule", "value").distinct()
+        settled = left.join(taken, ["rule", "value"], "left_semi").select("request_seq").distinct()
+        left = cut_lineage(left.join(settled, "request_seq", "left_anti"))
+        accepted = accepted.unionByName(winners)
+    return accepted
+
+
 def append_rows(t: Tables, table: str, rows: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> Change:
-    """Insert a batch of new rows into ``table``: verdicts per request and the grown table."""
+    """Insert a batch of new rows into ``table``: verdicts per request and the grown table.
+
+    The existing table and its parents are narrowed to the batch's values
+    before anything is compared, so a small batch never shuffles them whole.
+    """
     spec = TABLES[table]
     key = spec.key
     given = apply_defaults(rows, table, as_of)
@@ -122,8 +158,9 @@ def append_rows(t: Tables, table: str, rows: DataFrame, as_of: dt.datetime = DEF
     codes += [F.when(fails(r.condition(as_of)), F.lit(r.name)) for r in spec.rules]
     for ref in spec.references:
         flag = f"_has_{ref.column}"
-        parent = (t.get(ref.parent).select(F.col(ref.parent_key).alias(ref.column)).distinct()
-                  .withColumn(flag, F.lit(True)))
+        parent = (t.get(ref.parent).select(F.col(ref.parent_key).alias(ref.column))
+                  .join(given.select(F.col(ref.column).try_cast("long").alias(ref.column)).distinct(), ref.column)
+                  .distinct().withColumn(flag, F.lit(True)))
         df = df.join(parent, ref.column, "left")
         codes.append(F.when(F.col(ref.column).isNotNull() & F.col(flag).isNull(), F.lit(f"{ref.column}_fk")))
     if table == "service_order":
@@ -133,27 +170,45 @@ def append_rows(t: Tables, table: str, rows: DataFrame, as_of: dt.datetime = DEF
         bad = vehicle_problem(F.col("client_id"), F.coalesce(F.col("_found"), F.lit(False)),
                               F.col("_owner"), F.col("_active"))
         codes.insert(0, F.when(bad.isNotNull(), F.lit("order_vehicle_invalid")))
-    df = df.withColumn("_codes", F.array_compact(F.array(*codes)))
-    for key_cols in spec.unique[1:]:
-        cols = list(key_cols)
-        name = "_".join(cols)
-        present = F.lit(True)
-        for c in cols:
-            present = present & F.col(c).isNotNull()
-        existing = t.get(table).select(*cols).where(present).distinct().withColumn(f"_old_{name}", F.lit(True))
-        df = df.join(existing, cols, "left")
-        clean = (F.size("_codes") == 0) & present & F.col(f"_old_{name}").isNull()
-        first = df.where(clean).groupBy(*cols).agg(F.min("request_seq").alias(f"_first_{name}"))
-        df = df.join(first, cols, "left")
-        taken = present & (F.col(f"_old_{name}").isNotNull()
-                           | (F.size("_codes") == 0) & (F.col(f"_first_{name}") < F.col("request_seq")))
-        df = df.withColumn(f"_dup_{name}", F.when(taken, F.lit(f"{name}_unique")))
-    dup_cols = [F.col(f"_dup_{'_'.join(k)}") for k in spec.unique[1:]]
-    reasons = F.array_compact(F.concat(F.col("_codes"), F.array(*dup_cols)) if dup_cols else F.col("_codes"))
-    judged = cut_lineage(df.withColumn("reasons", reasons).withColumn("accepted", F.size("reasons") == 0))
+    judged = cut_lineage(df.withColumn("reasons", F.array_compact(F.array(*codes))))
+
+    if spec.unique[1:]:
+        claims = unique_values(judged, table, "request_seq")
+        held = (unique_values(t.get(table), table, key).select("rule", "value")
+                .join(claims.select("rule", "value").distinct(), ["rule", "value"]).distinct())
+        held = cut_lineage(held)
+        refused = claims.join(held, ["rule", "value"], "left_semi").select("request_seq").distinct()
+        open_claims = (unique_values(judged.where(F.size("reasons") == 0), table, "request_seq")
+                       .join(refused, "request_seq", "left_anti"))
+        holders = held.withColumn("since", F.lit(None).cast("long")).unionByName(
+            claims.join(first_come(open_claims), "request_seq", "left_semi").withColumnRenamed("request_seq", "since"))
+        taken = (claims.join(holders, ["rule", "value"]).where("since IS NULL OR since < request_seq")
+                 .groupBy("request_seq").agg(F.collect_set("rule").alias("_taken")))
+        in_order = F.array(*[F.lit("_".join(cols) + "_unique") for cols in spec.unique[1:]])
+        judged = judged.join(taken, "request_seq", "left").withColumn("reasons", F.concat(
+            "reasons", F.coalesce(F.array_intersect(in_order, "_taken"), F.array().cast("array<string>"))))
+    judged = cut_lineage(judged.withColumn("accepted", F.size("reasons") == 0))
     keyed = assign_keys(judged.where("accepted").select("request_seq"), "request_seq",
                         max_key(t.get(table), key), key)
     out = judged.join(keyed, "request_seq", "left")
     verdicts = out.select("request_seq", "accepted", "reasons", key)
     new_rows = out.where("accepted").select(*spec.columns)
     return Change(verdicts, {table: t.get(table).unionByName(new_rows), f"new_{table}": new_rows})
+
+
+def register_clients(t: Tables, requests: DataFrame | None = None) -> Change:
+    """Insert the clients of the registration log; each verdict names the first check that failed.
+
+    The day of the request is the registration date. Reasons: value_too_long,
+    required_missing, valid_discount, phone_unique, email_unique.
+    """
+    requests = t.client_request if requests is None else requests
+    rows = apply_defaults(requests, "client", F.col("requested_at"))
+    change = append_rows(t, "client", rows)
+    first = F.get("reasons", F.lit(0))
+    reason = (F.when(first.endswith("_too_long"), "value_too_long").when(first.endswith("_null"), "required_missing")
+              .otherwise(first))
+    dates = change.tables["new_client"].select("client_id", "registration_date")
+    verdicts = (change.verdicts.join(dates, "client_id", "left")
+                .select("request_seq", "accepted", reason.alias("reason"), "client_id", "registration_date"))
+    return Change(verdicts, change.tables)

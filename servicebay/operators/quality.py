@@ -103,23 +103,31 @@ def key_value(key_cols: tuple[str, ...]) -> Column:
 def check_unique(t: Tables, tables=None) -> DataFrame:
     """Every row sharing a primary or unique key value with another row.
 
-    All keys of all tables are stacked into one (table, rule, value, row)
-    frame, so the whole check is one partial-aggregated count per value and
-    one semi join back, whatever the number of keys.
+    For primary keys a count per key is the answer. The other keys of a table
+    are emitted by one scan, and those of all tables are counted together.
     """
-    frames = []
+    found, stacked = [], []
     for name in tables or TABLES:
         spec = TABLES[name]
+        primary, *others = spec.unique
         df = t.get(name)
-        for key_cols in spec.unique:
-            present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key_cols])
-            frames.append(df.where(present).select(
-                F.lit(name).alias("table_name"), F.col(spec.key).alias("row_key"),
-                F.lit("_".join(key_cols) + "_unique").alias("rule"), key_value(key_cols).alias("_value")))
-    stacked = _union(frames)
-    keys = ["table_name", "rule", "_value"]
-    shared = stacked.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).drop("_n")
-    return stacked.join(shared, keys, "left_semi").select(*VIOLATION_COLUMNS).distinct()
+        found.append(df.where(F.col(spec.key).isNotNull()).groupBy(spec.key).agg(F.count(F.lit(1)).alias("_n"))
+                     .where("_n >= 2").select(F.lit(name).alias("table_name"), F.col(spec.key).alias("row_key"),
+                                              F.lit("_".join(primary) + "_unique").alias("rule")))
+        if others:
+            values = []
+            for key_cols in others:
+                present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key_cols])
+                values.append(F.struct(F.lit("_".join(key_cols) + "_unique").alias("rule"),
+                                       F.when(present, key_value(key_cols)).alias("_value")))
+            stacked.append(df.select(F.lit(name).alias("table_name"), F.col(spec.key).alias("row_key"),
+                                     F.inline(F.array(*values))).where(F.col("_value").isNotNull()))
+    if stacked:
+        keys = ["table_name", "rule", "_value"]
+        rows = _union(stacked)
+        shared = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where("_n >= 2").drop("_n")
+        found.append(rows.join(shared, keys, "left_semi").select(*VIOLATION_COLUMNS).distinct())
+    return _union([f.select(*VIOLATION_COLUMNS) for f in found])
 
 
 def _parent_keys(t: Tables, parent: str, parent_key: str) -> DataFrame:

@@ -209,6 +209,8 @@ REQUEST_SCHEMAS: dict[str, T.StructType] = {
                            ("year", INT), ("color", STR), ("license_plate", STR), ("requested_at", TS)),
     "order_request": _struct(("request_seq", LONG), ("action", STR), ("order_id", LONG), ("client_id", LONG),
                              ("car_id", LONG), ("employee_id", LONG), ("status", STR), ("requested_at", TS)),
+    "client_request": _struct(("request_seq", LONG), ("full_name", STR), ("phone", STR), ("email", STR),
+                              ("is_regular", BOOL), ("discount_percent", dec(5, 2)), ("requested_at", TS)),
     "removal_request": _struct(("request_seq", LONG), ("action", STR), ("entity", STR), ("entity_id", LONG),
                                ("requested_at", TS)),
 }

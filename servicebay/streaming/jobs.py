@@ -9,10 +9,10 @@
 * ``material_daily_consumption`` / ``monthly_revenue``: running aggregates
   kept current in update mode; late rows still count in their own day/month.
 
-Upserts go to a Parquet table bucketed by a hash of the key: each micro-batch
-rewrites only the buckets it touches (dynamic partition overwrite), replacing
-the rows of its keys with their current aggregates. A replayed batch writes
-the same values again, so restarts neither lose nor repeat updates.
+Upserts only add: each micro-batch writes the current rows of the keys it
+changed to a folder of its own, and readers take the newest row of each key.
+A batch costs what it changes, a replay rewrites just its own folder, and a
+stop at any moment leaves every earlier row in place.
 * ``usage_windows_watermarked``: hourly consumption windows closed by an
   event-time watermark; rows arriving after their window closed are dropped.
 * ``register_cars``: registration verdicts and keys identical to the batch
@@ -28,7 +28,6 @@ from __future__ import annotations
 import os
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,8 +36,7 @@ from servicebay.functions.expressions import MONEY, as_utc_instant, as_wall_cloc
 from servicebay.operators.changes import register_cars as register_cars_batch
 from servicebay.schema import TABLES
 from servicebay.sources.tables import Tables
-from servicebay.streaming.source import batch_folder, nothing_written, read_batches, run_to_end
-from servicebay.workspace import cut_lineage
+from servicebay.streaming.source import batch_folder, read_batches, run_to_end
 
 
 def _start(writer, checkpoint: str, available_now: bool = True):
@@ -48,48 +46,19 @@ def _start(writer, checkpoint: str, available_now: bool = True):
     return writer
 
 
-# Buckets of a keyed table that grows with the business (one row per order).
-UPSERT_BUCKETS = 64
-
-
-def _upsert_sink(out_dir: str, keys: list[str], schema: T.StructType, buckets: int = UPSERT_BUCKETS):
-    """foreachBatch writer: merge the batch's rows into the keyed table at ``out_dir`` by key."""
-    stored = T.StructType(list(schema.fields) + [T.StructField("bucket", T.IntegerType())])
-
+def _upsert_sink(out_dir: str, keys: list[str]):
+    """foreachBatch writer: add the batch's current rows as a new version beside all earlier ones."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        # the batch is read several times below; keep it instead of re-running the aggregation
-        updates = batch.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")).persist(
-            StorageLevel.MEMORY_AND_DISK)
-        try:
-            try:
-                current = spark.read.schema(stored).parquet(out_dir)
-            except AnalysisException as error:
-                if not nothing_written(error):
-                    raise
-                current = spark.createDataFrame([], stored)
-            touched = updates.select("bucket").distinct()
-            merged = (current.join(touched, "bucket", "left_semi")
-                      .join(updates.select(*keys), keys, "left_anti")
-                      .unionByName(updates.select(*stored.fieldNames())))
-            # materialized first: the write replaces files that the merge reads; one task per bucket
-            (cut_lineage(merged.repartition("bucket")).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(out_dir))
-        finally:
-            updates.unpersist()
+        # the exchange lets a small batch end in few files
+        batch.repartition(*keys).write.mode("overwrite").parquet(batch_folder(out_dir, batch_id))
 
     return write
 
 
-def read_upserted(spark: SparkSession, out_dir: str, schema: T.StructType) -> DataFrame:
-    """The current rows of a keyed table written by an upserting stream."""
-    stored = T.StructType(list(schema.fields) + [T.StructField("bucket", T.IntegerType())])
-    try:
-        return spark.read.schema(stored).parquet(out_dir).drop("bucket")
-    except AnalysisException as error:
-        if not nothing_written(error):
-            raise
-        return spark.createDataFrame([], schema)
+def read_upserted(spark: SparkSession, out_dir: str, keys: list[str], schema: T.StructType) -> DataFrame:
+    """The newest row of every key in a table written by an upserting stream."""
+    return (read_batches(spark, out_dir, schema).groupBy(*keys)
+            .agg(F.max_by(F.struct(*schema.fieldNames()), "batch_id").alias("newest")).select("newest.*"))
 
 
 # ---------------------------------------------------------------------------
@@ -107,6 +76,7 @@ def read_dedup_material_usage(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.schema(TABLES["material_usage"].schema).parquet(out_dir)
 
 
+STATUS_KEYS = ["order_id"]
 STATUS_SCHEMA = T.StructType([
     T.StructField("order_id", T.LongType()), T.StructField("status", T.StringType()),
     T.StructField("request_seq", T.LongType()), T.StructField("requested_at", T.TimestampNTZType()),
@@ -121,7 +91,7 @@ def order_status_latest(requests: DataFrame, out_dir: str, checkpoint: str, avai
               .agg(F.max(F.struct("request_seq", "status", "requested_at")).alias("_last"),
                    F.count(F.lit(1)).alias("updates"))
               .select("order_id", "_last.status", "_last.request_seq", "_last.requested_at", "updates"))
-    sink = _upsert_sink(out_dir, ["order_id"], STATUS_SCHEMA)
+    sink = _upsert_sink(out_dir, STATUS_KEYS)
     query = _start(latest.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now).start()
     if available_now:
         run_to_end(query)
@@ -129,9 +99,10 @@ def order_status_latest(requests: DataFrame, out_dir: str, checkpoint: str, avai
 
 def read_order_status_latest(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current latest-status table."""
-    return read_upserted(spark, out_dir, STATUS_SCHEMA)
+    return read_upserted(spark, out_dir, STATUS_KEYS, STATUS_SCHEMA)
 
 
+DAILY_KEYS = ["material_id", "day"]
 DAILY_SCHEMA = T.StructType([
     T.StructField("material_id", T.LongType()), T.StructField("day", T.DateType()),
     T.StructField("usage_rows", T.LongType()), T.StructField("quantity", MONEY),
@@ -144,8 +115,7 @@ def material_daily_consumption(usages: DataFrame, out_dir: str, checkpoint: str,
     daily = (usages.dropDuplicates(["usage_id"]).where(F.col("usage_date").isNotNull())
              .groupBy("material_id", F.to_date("usage_date").alias("day"))
              .agg(F.count(F.lit(1)).alias("usage_rows"), F.sum("quantity_used").cast(MONEY).alias("quantity")))
-    # keys grow with calendar days only, so a few buckets suffice
-    sink = _upsert_sink(out_dir, ["material_id", "day"], DAILY_SCHEMA, buckets=8)
+    sink = _upsert_sink(out_dir, DAILY_KEYS)
     query = _start(daily.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now).start()
     if available_now:
         run_to_end(query)
@@ -153,9 +123,10 @@ def material_daily_consumption(usages: DataFrame, out_dir: str, checkpoint: str,
 
 def read_material_daily_consumption(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current per-day consumption table."""
-    return read_upserted(spark, out_dir, DAILY_SCHEMA)
+    return read_upserted(spark, out_dir, DAILY_KEYS, DAILY_SCHEMA)
 
 
+MONTHLY_KEYS = ["year", "month"]
 MONTHLY_SCHEMA = T.StructType([
     T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType()),
     T.StructField("orders", T.LongType()), T.StructField("revenue", MONEY),
@@ -167,8 +138,7 @@ def monthly_revenue(orders: DataFrame, out_dir: str, checkpoint: str, available_
     monthly = (orders.where(is_completed() & F.col("order_date").isNotNull())
                .groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month"))
                .agg(F.count(F.lit(1)).alias("orders"), F.sum("total_amount").cast(MONEY).alias("revenue")))
-    # a few dozen keys a year: one bucket
-    sink = _upsert_sink(out_dir, ["year", "month"], MONTHLY_SCHEMA, buckets=1)
+    sink = _upsert_sink(out_dir, MONTHLY_KEYS)
     query = _start(monthly.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now).start()
     if available_now:
         run_to_end(query)
@@ -176,7 +146,7 @@ def monthly_revenue(orders: DataFrame, out_dir: str, checkpoint: str, available_
 
 def read_monthly_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current monthly revenue table."""
-    return read_upserted(spark, out_dir, MONTHLY_SCHEMA)
+    return read_upserted(spark, out_dir, MONTHLY_KEYS, MONTHLY_SCHEMA)
 
 
 def usage_windows_watermarked(usages: DataFrame, out_dir: str, checkpoint: str, delay: str = "1 day",

@@ -1,8 +1,9 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 
-from servicebay.operators.inserts import append_rows, apply_defaults
+from servicebay.operators.inserts import append_rows, apply_defaults, register_clients
 from servicebay.schema import TABLES
 from servicebay.sources import Tables
 
@@ -60,3 +61,52 @@ def test_append_orders_checks_vehicle_and_references(spark):
                    4: (["employee_id_fk"], None)}
     new = ch.tables["new_service_order"].first()
     assert (new.status, new.total_amount, new.order_date) == ("pending", Decimal("0.00"), AS_OF)
+
+
+def test_rejected_request_holds_no_value(spark):
+    # made-up requests: the second is refused for its phone, so its email stays free for the third,
+    # which in turn keeps the fourth from getting that email
+    rows = spark.createDataFrame([(1, "A", "+71", None), (2, "B", "+71", "b@x"), (3, "C", "+72", "b@x"),
+                                  (4, "D", "+73", "b@x"), (5, "E", "+73", None), (6, "F", "+74", "a@x"),
+                                  (7, "G", "+74", None)],
+                                 "request_seq long, full_name string, phone string, email string")
+    got = {r.request_seq: r.reasons for r in
+           append_rows(Tables(spark, None, client=_clients(spark)), "client", rows, AS_OF).verdicts.collect()}
+    assert got == {1: [], 2: ["phone_unique"], 3: [], 4: ["email_unique"], 5: [], 6: ["email_unique"], 7: []}
+
+
+def _one_at_a_time(clients, requests):
+    """The registration log applied row by row."""
+    phones, emails = {c.phone for c in clients}, {c.email for c in clients if c.email is not None}
+    last, out = max((c.client_id for c in clients), default=0), {}
+    for r in sorted(requests, key=lambda r: r.request_seq):
+        fits = {}
+        for name, limit in (("full_name", 100), ("phone", 20), ("email", 100)):
+            value = r[name]
+            fits[name] = value[:limit] if value and len(value.rstrip(" ")) <= limit else value
+        if any(v and len(v) > n for v, n in zip(fits.values(), (100, 20, 100))):
+            reason = "value_too_long"
+        elif fits["full_name"] is None or fits["phone"] is None:
+            reason = "required_missing"
+        elif r.discount_percent is not None and not 0 <= r.discount_percent <= 50:
+            reason = "valid_discount"
+        elif fits["phone"] in phones:
+            reason = "phone_unique"
+        elif fits["email"] in emails:
+            reason = "email_unique"
+        else:
+            reason, last = None, last + 1
+            phones.add(fits["phone"])
+            emails |= {fits["email"]} - {None}
+        out[r.request_seq] = (reason is None, reason, None if reason else last,
+                              None if reason else r.requested_at.date())
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_registration_log_matches_row_by_row_inserts(spark, request, folder):
+    t = Tables(spark, request.getfixturevalue(folder))
+    expected = _one_at_a_time(t.client.collect(), t.client_request.collect())
+    change = register_clients(t)
+    assert {r.request_seq: tuple(r)[1:] for r in change.verdicts.collect()} == expected
+    assert change.tables["client"].count() == t.client.count() + sum(v[0] for v in expected.values())

@@ -170,7 +170,7 @@ def test_watermark_drops_rows_that_arrive_too_late(spark, scratch):
 
 
 def test_upsert_replaces_by_key_and_replays_cleanly(spark, scratch):
-    sink = J._upsert_sink(scratch, ["year", "month"], J.MONTHLY_SCHEMA, buckets=4)
+    sink = J._upsert_sink(scratch, J.MONTHLY_KEYS)
     from decimal import Decimal
     first = spark.createDataFrame([(2025, m, m, Decimal(m)) for m in range(1, 13)], J.MONTHLY_SCHEMA)
     second = spark.createDataFrame([(2025, 3, 30, Decimal("300.00")), (2026, 1, 1, Decimal("1.00"))], J.MONTHLY_SCHEMA)
