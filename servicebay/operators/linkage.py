@@ -3,13 +3,11 @@
 Two clients are linked when their normalised phones are equal (and not
 empty) or their normalised emails are equal. Groups are the connected
 components of these links. Links are never materialized as client pairs:
-each client points at its contact keys (at most two), and labels propagate
-client -> key -> client as minimum client ids until nothing changes, so the
-work per round is linear in the clients however many share one key. Each
-round also jumps every label to its own label's label (labels are client ids
-of the same group), which collapses long chains in about log(length) rounds.
-Every round's labels are checkpointed to the shared checkpoint folder, which
-keeps the lineage short and survives executor loss.
+each client points at its contact keys (at most two). Every round merges each
+client into one that shares a key with it, chosen by a random order drawn anew,
+so the clients still open at least about halve however long a chain is, and the
+rounds together cost little more than the first. Every round is checkpointed to the shared
+checkpoint folder, which keeps the lineage short and survives executor loss.
 """
 
 from __future__ import annotations
@@ -36,22 +34,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """(client_id, label) where label is the smallest client_id of its component.
 
     ``edges`` links nodes (client_id) to hubs (key); two nodes are connected
-    when they share a hub, directly or through a chain. Labels only ever
-    decrease, so the loop ends once a round changes nothing.
+    when they share a hub, directly or through a chain. Nodes that share no
+    hub are left out.
     """
-    labels = cut_lineage(edges.select("client_id").distinct().withColumn("label", F.col("client_id")))
+    left, moves = cut_lineage(edges), []
     while True:
-        hub = edges.join(labels, "client_id").groupBy("key").agg(F.min("label").alias("hub_label"))
-        spread = edges.join(hub, "key").groupBy("client_id").agg(F.min("hub_label").alias("label"))
-        jumped = (spread.join(spread.select(F.col("client_id").alias("label"), F.col("label").alias("_via")),
-                              "label", "left")
-                  .select("client_id", F.least("label", F.coalesce("_via", "label")).alias("label")))
-        new = cut_lineage(jumped)
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "client_id")
-                   .where(F.col("label") < F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            return labels
+        order = F.struct(F.xxhash64("client_id", F.lit(len(moves))).alias("rank"), "client_id")
+        first = (left.groupBy("key").agg(F.min(order).alias("first"), F.min("client_id").alias("low"),
+                                         F.max("client_id").alias("high"))
+                 .where("low < high").select("key", "first"))
+        step = cut_lineage(left.join(first, "key").groupBy("client_id").agg(F.min("first").alias("first"))
+                           .select("client_id", F.col("first.client_id").alias("into")))
+        if step.isEmpty():
+            break
+        moves.append(step)
+        left = cut_lineage(left.join(step, "client_id").select(F.col("into").alias("client_id"), "key").distinct())
+    ends = step
+    for step in reversed(moves):
+        later = ends.toDF("into", "end")
+        ends = step.join(later, "into", "left").select("client_id", F.coalesce("end", "into").alias("into"))
+    least = ends.groupBy("into").agg(F.min("client_id").alias("label"))
+    return cut_lineage(ends.join(least, "into").select("client_id", "label"))
 
 
 def client_duplicate_groups(t: Tables) -> DataFrame:
