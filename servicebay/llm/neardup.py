@@ -229,7 +229,8 @@ def confirmed(docs: DataFrame, clusters: DataFrame, how: Settings) -> DataFrame:
 
 def components(pairs: DataFrame) -> DataFrame:
     """(doc_id, label) for all ids in ``pairs`` (a, b): the smallest id that is reachable."""
-    hubs = pairs.select(F.explode(F.array("a", "b")).alias("client_id"), F.struct("a", "b").alias("key"))
+    # all links of one a meet in one hub: a row per link, and one for a itself
+    hubs = pairs.select(F.explode(F.array("a", "b")).alias("client_id"), F.col("a").alias("key")).distinct()
     return connected_components(hubs).toDF("doc_id", "label")
 
 
