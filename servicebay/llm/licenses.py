@@ -1,8 +1,12 @@
-"""License notices in documents, found by conditional compression.
+"""License notices and full license texts in documents, found by conditional compression.
 
-Lines that speak of rights are candidates. Each is compressed with every notice
-as a raw dictionary; the notice that saves the largest share of bytes wins, and
-counts only if the line holds all of its words in order. Added words are reported.
+Every word on rights opens candidate blocks: for each template, the words that stand
+where the template's would if this were its first word on rights. Each template
+compresses its block as a raw dictionary; templates are ranked by the share of bytes they save, and
+the first whose wording surrounds the word on rights wins. Its differences in words are
+reported: up to ``TOLERATED_PERCENT`` of a template's words, so short notices must be exact.
+
+The work for a text grows with its length and its words on rights, and needs no shuffle.
 
 Defined results: a null or empty text has no notices; equal savings go to the first
 name; repeated rows are scanned alike; an empty table gives an empty table.
@@ -11,6 +15,9 @@ name; repeated rows are scanned alike; an empty table gives an empty table.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
+from difflib import SequenceMatcher
+from typing import NamedTuple
 
 import pyarrow as pa
 import zstandard
@@ -19,60 +26,156 @@ from pyspark.sql import functions as F
 
 from servicebay.llm.tables import read_corpus
 
-# Short notices by which works commonly state their license.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "CC-BY-4.0": "Licensed under CC BY 4.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "MIT": "Released under the MIT License.",
-    "all-rights-reserved": "All rights reserved.",
-}
-CANDIDATE = re.compile(r"licen[sc]e|rights reserved", re.IGNORECASE)
+TOLERATED_PERCENT = 10
+
+BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification, are permitted
+provided that the following conditions are met: 1. Redistributions of source code must retain the above copyright
+notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the
+above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other
+materials provided with the distribution."""
+BSD_NAMES = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
+promote products derived from this software without specific prior written permission."""
+BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
+WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR
+PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT,
+INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS
+OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY,
+WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF
+THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+# Wordings by which works state their license: (license, text).
+TEMPLATES = (
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    ("BSD-2-Clause", f"{BSD_CONDITIONS} {BSD_DISCLAIMER}"),
+    ("BSD-3-Clause", f"{BSD_CONDITIONS} {BSD_NAMES} {BSD_DISCLAIMER}"),
+    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
+    ("CC-BY-4.0", "Licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    ("CC-BY-SA-4.0", "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("GPL-3.0", "licensed under the GNU General Public License, version 3."),
+    ("GPL-3.0-or-later", """This program is free software: you can redistribute it and/or modify it under the terms of
+the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at
+your option) any later version."""),
+    ("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
+hereby granted, provided that the above copyright notice and this permission notice appear in all copies."""),
+    ("MIT", "Released under the MIT License."),
+    ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
+associated documentation files (the "Software"), to deal in the Software without restriction, including without
+limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software,
+and to permit persons to whom the Software is furnished to do so, subject to the following conditions: The above
+copyright notice and this permission notice shall be included in all copies or substantial portions of the Software."""),
+    ("all-rights-reserved", "All rights reserved."),
+)
+RIGHTS = re.compile(r"licen[sc]e|rights\s+reserved|redistribut|permission", re.IGNORECASE)
 WORD = re.compile(r"\w+(?:[.-]\w+)*")
-FOUND = "array<struct<license: string, line: int, saved: double, added: array<string>>>"
+FOUND = ("array<struct<license: string, line: int, start: int, end: int, saved: double, "
+         "added: array<string>, missing: array<string>>>")
+
+
+class Notice(NamedTuple):
+    """A license at characters ``start`` to ``end`` of a text, and how its wording differs from the template."""
+
+    license: str
+    line: int
+    start: int
+    end: int
+    saved: float
+    added: list[str]
+    missing: list[str]
+
+
+def wording(template: list[str], block: list[str], at: int) -> tuple[int, int, list[str], list[str]] | None:
+    """(first, end, added, missing): where ``block`` holds the template's words around its word ``at``.
+
+    None if too many differ.
+    """
+    same = SequenceMatcher(None, template, block, autojunk=False).get_matching_blocks()[:-1]
+    allowed = len(template) * TOLERATED_PERCENT // 100
+    # stray words ahead of the notice may match its opening: try every start
+    for k, (_, first, _) in enumerate(same):
+        held = same[k:]
+        if len(template) - sum(m.size for m in held) > allowed:
+            return None
+        end = held[-1].b + held[-1].size
+        in_template = {i for m in held for i in range(m.a, m.a + m.size)}
+        in_block = {i for m in held for i in range(m.b, m.b + m.size)}
+        added = [block[i] for i in range(first, end) if i not in in_block]
+        missing = [w for i, w in enumerate(template) if i not in in_template]
+        if len(added) + len(missing) <= allowed and first <= at < end:
+            return first, end, added, missing
+    return None
+
+
+class Template(NamedTuple):
+    """A wording with its first word on rights, the differences it tolerates, and its compressor."""
+
+    license: str
+    words: list[str]
+    rights: int
+    allowed: int
+    given: zstandard.ZstdCompressor
 
 
 class NoticeFinder:
-    """Ranks the notices for a line by the bytes that each saves as a dictionary."""
-
-    def __init__(self, notices: dict[str, str]):
-        self.words = {name: WORD.findall(text.lower()) for name, text in notices.items()}
-        self.plain = zstandard.ZstdCompressor(level=19)
-        self.given = {name: zstandard.ZstdCompressor(level=19, dict_data=zstandard.ZstdCompressionDict(
-            text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)) for name, text in sorted(notices.items())}
-
-    def find(self, line: str) -> tuple[str, float, list[str]] | None:
-        """(license, saved share, added words) of the best notice whose wording the line holds."""
-        data = line.lower().encode()
-        alone = len(self.plain.compress(data))
-        saved = {name: 1 - len(c.compress(data)) / alone for name, c in self.given.items()}
-        for name in sorted(saved, key=lambda n: -saved[n]):
-            rest, added = list(self.words[name]), []
-            for word in WORD.findall(line.lower()):
-                if rest and word == rest[0]:
-                    rest.pop(0)
-                else:
-                    added.append(word)
-            if not rest and saved[name] > 0:
-                return name, saved[name], added
+    """Finds the notices of a text; holds each template as a compression dictionary."""
+
+    def __init__(self, templates: tuple[tuple[str, str], ...] = TEMPLATES):
+        self.plain = zstandard.ZstdCompressor(level=9)
+        self.templates = []
+        for name, text in sorted(templates):
+            words = WORD.findall(text.lower())
+            known = zstandard.ZstdCompressionDict(" ".join(words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            known.precompute_compress(level=9)
+            rights = len(WORD.findall(text[:RIGHTS.search(text).start()]))
+            self.templates.append(Template(name, words, rights, len(words) * TOLERATED_PERCENT // 100,
+                                           zstandard.ZstdCompressor(level=9, dict_data=known)))
+
+    def best(self, words: list[str], at: int) -> tuple[str, float, int, int, list[str], list[str]] | None:
+        """(license, saved share, first, end, added, missing) of the template that saves most around word ``at``."""
+        ranked = []
+        for k, t in enumerate(self.templates):
+            start = max(0, at - t.rights - t.allowed)
+            block = words[start:at - t.rights + len(t.words) + t.allowed]
+            data = " ".join(block).encode()
+            ranked.append((len(t.given.compress(data)) / len(self.plain.compress(data)) - 1, k, start, block))
+        for cost, k, start, block in sorted(ranked):
+            t = self.templates[k]
+            if cost < 0 and (held := wording(t.words, block, at - start)):
+                first, end, added, missing = held
+                return t.license, -cost, start + first, start + end, added, missing
         return None
 
+    def find(self, text: str) -> list[Notice]:
+        """All notices of ``text``, in order and without overlaps."""
+        hits = [m.start() for m in RIGHTS.finditer(text)]
+        if not hits:
+            return []
+        spans = [m.span() for m in WORD.finditer(text)]
+        starts = [a for a, _ in spans]
+        longest = max(len(t.words) + t.allowed for t in self.templates)
+        found, done = [], 0
+        for hit in hits:
+            at = bisect_right(starts, hit) - 1
+            if at < done:
+                continue
+            begin = max(done, at - longest)
+            best = self.best([text[a:b].lower() for a, b in spans[begin:at + longest]], at - begin)
+            if best:
+                name, saved, first, end, added, missing = best
+                start, done = starts[begin + first], begin + end
+                found.append(Notice(name, text.count("\n", 0, start), start, spans[done - 1][1], saved, added, missing))
+        return found
+
 
 def license_notices(text: Column | str) -> Column:
-    """The notices of every text, in order of lines (numbered from 0)."""
+    """The notices of every text, in order (lines and characters are numbered from 0)."""
     @F.arrow_udf(FOUND)
     def scan(texts: pa.Array) -> pa.Array:
-        finder, out = NoticeFinder(NOTICES), []
-        for text in texts:
-            own = []
-            for k, line in enumerate((text.as_py() or "").split("\n")):
-                if CANDIDATE.search(line) and (hit := finder.find(line)):
-                    own.append({"license": hit[0], "line": k, "saved": hit[1], "added": hit[2]})
-            out.append(own)
-        return pa.array(out, pa.list_(pa.struct([("license", pa.string()), ("line", pa.int32()), ("saved", pa.float64()),
-                                                 ("added", pa.list_(pa.string()))])))
+        finder, strings = NoticeFinder(), pa.list_(pa.string())
+        kind = pa.list_(pa.struct([("license", pa.string()), ("line", pa.int32()), ("start", pa.int32()), ("end", pa.int32()),
+                                   ("saved", pa.float64()), ("added", strings), ("missing", strings)]))
+        return pa.array([[n._asdict() for n in finder.find(t.as_py() or "")] for t in texts], kind)
 
     return scan(text)
 

@@ -1,24 +1,50 @@
 """Every notice is found by its own wording, and odd rows have defined results."""
 
+import textwrap
+
 from servicebay.llm import licenses
 
+FINDER = licenses.NoticeFinder()
+
+
+def found(text):
+    return [(n.license, n.added, n.missing) for n in FINDER.find(text)]
+
+
+def test_every_template_is_found_by_its_own_wording():
+    for name, text in licenses.TEMPLATES:
+        assert found(text) == [(name, [], [])]
+        # wrapped over many lines, amid other text
+        wrapped = f"Wash and wax.\n{textwrap.fill(text, 40)}\nOpen daily."
+        [hit] = FINDER.find(wrapped)
+        assert (hit.license, hit.line) == (name, 1)
+        assert wrapped[hit.start:hit.end].split() == text.rstrip(".").split()
+
+
+def test_differences_are_reported_and_limited():
+    mit = dict(licenses.TEMPLATES)["MIT"]
+    assert found(mit.replace("free of charge", "free of any charge").replace("merge, ", "")) == [("MIT", ["any"], ["merge"])]
+    assert found(" ".join(mit.split()[:40])) == []
+    assert found("Licensed under CC BY-ND 4.0.") == []
+    assert found("The license plate was washed with permission.") == []
+
 
-def test_notices_win_by_their_own_wording():
-    finder = licenses.NoticeFinder(licenses.NOTICES)
-    for name, text in licenses.NOTICES.items():
-        assert finder.find(text)[::2] == (name, [])
-    assert finder.find("The license plate was washed.") is None
+def test_several_notices_in_one_text():
+    text = "Photo: all rights reserved. This page is licensed under CC BY-SA 4.0. " * 300
+    assert [n.license for n in FINDER.find(text)] == ["all-rights-reserved", "CC-BY-SA-4.0"] * 300
 
 
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "Wash.\nReleased under the MIT License."), (None, "All rights reserved. Shop")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    got = {r.doc_id: [(n.license, n.line, n.added) for n in r.n] for r in docs.select("doc_id", licenses.license_notices("text").alias("n")).collect()}
-    assert got == {1: [], 2: [], 3: [("MIT", 1, [])], None: [("all-rights-reserved", 0, ["shop"])]}
+    got = {r.doc_id: [(n.license, n.line, n.start, n.end) for n in r.n]
+           for r in docs.select("doc_id", licenses.license_notices("text").alias("n")).collect()}
+    assert got == {1: [], 2: [], 3: [("MIT", 1, 6, 36)], None: [("all-rights-reserved", 0, 0, 19)]}
+    assert docs.limit(0).select(licenses.license_notices("text")).count() == 0
 
 
 def test_documents_with_a_notice_line(spark, sf01):
-    lines = set(licenses.NOTICES.values())
+    lines = {text for _, text in licenses.TEMPLATES}
     want = {r.doc_id for r in spark.read.parquet(f"{sf01}/documents.parquet").collect() if lines & set(r.text.split("\n"))}
     got = {r.doc_id for r in licenses.document_licenses(spark, sf01).collect() if r.notices}
     assert want and want <= got
