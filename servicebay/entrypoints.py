@@ -91,11 +91,11 @@ def order_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_documents_json(spark: SparkSession, root: str) -> DataFrame:
-    """Render the documents as JSON text and export them as JSON lines."""
-    docs = reports.order_documents_json(_t(spark, root))
+    """Export the documents as JSON lines, one nested document each, and return their arrays as JSON text."""
+    docs = reports.order_documents_for_export(_t(spark, root))
     out = _out(spark, root, "order_documents_json")
-    docs.write.mode("overwrite").json(out)
-    return spark.read.schema(docs.schema).json(out)
+    docs.write.mode("overwrite").option("ignoreNullFields", "false").json(out)
+    return reports.as_json_text(spark.read.schema(docs.schema).json(out))
 
 
 def top_materials(spark: SparkSession, root: str) -> DataFrame:
@@ -472,6 +472,16 @@ def approx_order_total_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_order_total_quantiles(_t(spark, root))
 
 
+def material_purchase_plan(spark: SparkSession, root: str) -> DataFrame:
+    """What open orders still need of each material, and what to buy beyond the stock."""
+    return analytics.material_purchase_plan(_t(spark, root))
+
+
+def services_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of services on the same order and how much more often than chance they meet."""
+    return analytics.services_bought_together(_t(spark, root))
+
+
 def approx_top_materials(spark: SparkSession, root: str) -> DataFrame:
     """Materials with a large share of usage rows, from bounded per-task summaries."""
     return approx.approx_top_materials(_t(spark, root))

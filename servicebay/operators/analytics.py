@@ -38,6 +38,7 @@ from servicebay.functions.expressions import (
 from servicebay.functions.ranking import global_position
 from servicebay.schema import DEFAULT_AS_OF, OPEN_STATUSES
 from servicebay.sources.tables import Tables, bounded_broadcast
+from servicebay.workspace import cut_lineage
 
 def _zero():
     return F.lit(0).cast(MONEY)
@@ -209,12 +210,15 @@ WHERE u.employee_id IS NOT NULL GROUP BY 1
 
 def order_line_totals(t: Tables) -> DataFrame:
     """Per order: service lines and their value, usages and their value at current prices."""
+    return _with_line_totals(t, t.service_order.select("order_id", "total_amount"))
+
+
+def _with_line_totals(t: Tables, orders: DataFrame) -> DataFrame:
     lines = (t.order_service.groupBy("order_id")
              .agg(F.count(F.lit(1)).alias("line_count"), money_sum("actual_price").alias("services_total")))
     used = (_costed_usages(t, "order_id").groupBy("order_id")
             .agg(F.count(F.lit(1)).alias("usage_count"), money_sum("cost").alias("materials_total")))
-    return (t.service_order.select("order_id", "total_amount")
-            .join(lines, "order_id", "left").join(used, "order_id", "left")
+    return (orders.join(lines, "order_id", "left").join(used, "order_id", "left")
             .select("order_id", "total_amount",
                     F.coalesce("line_count", F.lit(0)).cast("long").alias("line_count"),
                     F.coalesce("services_total", _zero()).alias("services_total"),
@@ -235,11 +239,9 @@ FROM service_order o LEFT JOIN l USING (order_id) LEFT JOIN u USING (order_id)
 
 def order_total_mismatch(t: Tables) -> DataFrame:
     """Completed orders whose billed total is NULL or differs from lines plus materials."""
-    totals = order_line_totals(t)
-    status = t.service_order.select("order_id", "status")
+    totals = _with_line_totals(t, t.service_order.where(is_completed()).select("order_id", "total_amount"))
     lines_total = (F.col("services_total") + F.col("materials_total")).cast(MONEY)
-    return (totals.join(status, "order_id").where(is_completed())
-            .withColumn("lines_total", lines_total)
+    return (totals.withColumn("lines_total", lines_total)
             .where(F.col("total_amount").isNull() | (F.col("total_amount") != F.col("lines_total")))
             .select("order_id", "total_amount", "lines_total",
                     (F.col("total_amount") - F.col("lines_total")).cast(MONEY).alias("difference")))
@@ -300,9 +302,12 @@ def unique_norms(t: Tables) -> DataFrame:
                     "_n.is_required"))
 
 
-def usage_vs_norms(t: Tables) -> DataFrame:
-    """Per order and material: quantity the norms expect from the services done vs. quantity used."""
-    orders = t.service_order.select("order_id")
+def usage_vs_norms(t: Tables, orders: DataFrame | None = None) -> DataFrame:
+    """Per order and material: quantity the norms expect from the services done vs. quantity used.
+
+    ``orders`` (order_id) restricts the report; by default it covers every order.
+    """
+    orders = t.service_order.select("order_id") if orders is None else orders
     expected = (t.order_service.join(orders, "order_id", "left_semi")
                 .join(bounded_broadcast(unique_norms(t)), "service_id", "inner")
                 .groupBy("order_id", "material_id")
@@ -332,6 +337,71 @@ FROM e FULL JOIN a ON e.order_id = a.order_id AND e.material_id = a.material_id
 """
 
 
+def material_purchase_plan(t: Tables) -> DataFrame:
+    """What open orders still need of each material by the norms, and what to buy beyond the stock.
+
+    Only open orders reach the joins with lines and usages. An order that has
+    used more than its norm needs nothing further and lowers no other order's need.
+    """
+    quantity = T.DecimalType(38, 3)
+    open_orders = t.service_order.where(F.col("status").isin(*OPEN_STATUSES)).select("order_id")
+    needs = (usage_vs_norms(t, open_orders).where("expected > actual")
+             .groupBy("material_id").agg((-F.sum("difference")).cast(quantity).alias("needed")))
+    on_hand = F.greatest(F.coalesce("stock_quantity", F.lit(0)), F.lit(0))
+    to_buy = F.greatest(F.col("needed") - on_hand, F.lit(0)).cast(quantity)
+    return (t.material.join(needs, "material_id").withColumn("to_buy", to_buy)
+            .select("material_id", "material_name", "unit", "supplier", "stock_quantity", "needed", "to_buy",
+                    F.round(F.col("to_buy") * F.col("price_per_unit"), 2).cast(MONEY).alias("cost")))
+
+
+MATERIAL_PURCHASE_PLAN_SQL = f"""
+WITH n AS (SELECT v.material_id, SUM(v.expected - v.actual) AS needed FROM ({USAGE_VS_NORMS_SQL}) v
+           WHERE v.order_id IN (SELECT order_id FROM service_order WHERE status IN ('pending', 'in_progress'))
+             AND v.expected > v.actual GROUP BY 1),
+b AS (SELECT m.*, n.needed, GREATEST(n.needed - GREATEST(COALESCE(m.stock_quantity, 0), 0), 0) AS to_buy
+      FROM material m JOIN n USING (material_id))
+SELECT material_id, material_name, unit, supplier, stock_quantity, CAST(needed AS DECIMAL(38,3)) AS needed,
+       CAST(to_buy AS DECIMAL(38,3)) AS to_buy,
+       CAST(ROUND(CAST(to_buy AS DECIMAL(20,3)) * price_per_unit, 2) AS DECIMAL(38,2)) AS cost FROM b
+"""
+
+
+def services_bought_together(t: Tables) -> DataFrame:
+    """Pairs of services on the same order, with how much more often than chance they meet.
+
+    Lines shrink to one set of services per order, no larger than the
+    catalogue. One pass counts pairs, single services (paired with themselves)
+    and orders (a pair of NULLs); what follows reads only those counts.
+    """
+    services = F.col("services")
+    pairs = F.flatten(F.transform(services, lambda a: F.transform(
+        F.filter(services, lambda b: b >= a), lambda b: F.struct(a.alias("a"), b.alias("b")))))
+    order = F.array(F.struct(F.lit(None).cast("long").alias("a"), F.lit(None).cast("long").alias("b")))
+    counts = cut_lineage(t.order_service.where(F.col("order_id").isNotNull())
+                         .groupBy("order_id").agg(F.collect_set("service_id").alias("services"))
+                         .select(F.inline(F.concat(pairs, order)))
+                         .groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")))
+    single = counts.where("a = b")
+    total = counts.where("a is null").agg(F.sum("n")).first()[0]
+    return (counts.where("a < b").select(F.col("a").alias("service_a"), F.col("b").alias("service_b"), F.col("n").alias("orders_together"))
+            .join(single.select(F.col("a").alias("service_a"), F.col("n").alias("orders_a")), "service_a")
+            .join(single.select(F.col("a").alias("service_b"), F.col("n").alias("orders_b")), "service_b")
+            .select("service_a", "service_b", "orders_together", "orders_a", "orders_b",
+                    (F.col("orders_together").cast("double") * F.lit(total).cast("double")
+                     / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift")))
+
+
+SERVICES_BOUGHT_TOGETHER_SQL = """
+WITH l AS (SELECT DISTINCT order_id, service_id FROM order_service WHERE order_id IS NOT NULL AND service_id IS NOT NULL),
+c AS (SELECT service_id, COUNT(*) AS n FROM l GROUP BY 1),
+p AS (SELECT x.service_id AS a, y.service_id AS b, COUNT(*) AS n FROM l x JOIN l y
+      ON x.order_id = y.order_id AND x.service_id < y.service_id GROUP BY 1, 2)
+SELECT p.a AS service_a, p.b AS service_b, p.n AS orders_together, ca.n AS orders_a, cb.n AS orders_b,
+       CAST(p.n AS DOUBLE) * (SELECT COUNT(DISTINCT order_id) FROM order_service) / (CAST(ca.n AS DOUBLE) * cb.n) AS lift
+FROM p JOIN c ca ON ca.service_id = p.a JOIN c cb ON cb.service_id = p.b
+"""
+
+
 def missing_required_materials(t: Tables) -> DataFrame:
     """Completed orders with a service whose required material was never recorded as used."""
     done = t.service_order.where(is_completed()).select("order_id")
@@ -435,9 +505,9 @@ def client_rfm(t: Tables, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Recency, frequency and spend per client with quintile scores (higher is better).
 
     Scores come from exact global positions (see ``global_position``), so no
-    step funnels all clients through one task.
+    step funnels all clients through one task. Orders are aggregated once.
     """
-    base = (_completed_dated(t).where(F.col("client_id").isNotNull())
+    base = cut_lineage(_completed_dated(t).where(F.col("client_id").isNotNull())
             .groupBy("client_id")
             .agg(F.max("order_date").alias("_last"), F.count(F.lit(1)).alias("frequency"),
                  money_sum_or_zero("total_amount").alias("monetary"))

@@ -2,31 +2,20 @@
 
 * distinct clients per month: HyperLogLog++ (``approx_count_distinct``);
 * order-total quantiles: Greenwald-Khanna summaries (``percentile_approx``);
-* heavy-hitter materials: a Misra-Gries summary per partition, computed in
-  bounded memory inside the tasks and merged by a tiny aggregate;
+* heavy-hitter materials: counts per material, whose number the catalogue bounds;
 * audit sample: a Bernoulli draw per order from a seeded hash of its key, so
   the same seed always picks the same orders however the data is split.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from servicebay.functions.expressions import is_completed, usage_rows
 from servicebay.sources.tables import Tables
 
-# The per-partition summarizer runs in Python workers; ship its code with the
-# task so workers need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def approx_distinct_clients_monthly(t: Tables, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct clients served per calendar month (relative std. error ``rsd``)."""
@@ -50,59 +39,19 @@ def approx_order_total_quantiles(t: Tables, accuracy: int = 10_000) -> DataFrame
         *[F.col("_q")[i].cast("double").alias(n) for i, n in enumerate(["p50", "p90", "p99"])])
 
 
-# ---------------------------------------------------------------------------
-# Misra-Gries heavy hitters.
-
-HEAVY_SCHEMA = T.StructType([
-    T.StructField("material_id", T.LongType()),
-    T.StructField("count", T.LongType()),
-    T.StructField("rows", T.LongType()),
-])
-
-
-def _reduce_counters(counts: pd.Series, k: int) -> pd.Series:
-    """Keep at most ``k`` counters: subtract the (k+1)-th largest count from all, drop the rest."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    counts = counts - cut
-    return counts[counts > 0]
-
-
-def misra_gries(k: int):
-    """A mapInPandas function: one bounded summary of ``material_id`` per partition."""
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        rows = 0
-        for pdf in batches:
-            rows += len(pdf)
-            batch = pdf["material_id"].dropna().astype("int64").value_counts()
-            counters = _reduce_counters(counters.add(batch, fill_value=0).astype("int64"), k)
-        out = pd.DataFrame({"material_id": counters.index.astype("int64"),
-                            "count": counters.values.astype("int64"),
-                            "rows": 0})
-        yield pd.concat([out, pd.DataFrame({"material_id": [None], "count": [0], "rows": [rows]})],
-                        ignore_index=True).astype({"material_id": "Int64", "count": "int64", "rows": "int64"})
-
-    return summarize
-
-
-def approx_top_materials(t: Tables, k: int = 1000, report_share: float = 0.015) -> DataFrame:
-    """Materials holding a large share of the distinct usage rows, with estimated counts.
+def approx_top_materials(t: Tables, report_share: float = 0.015) -> DataFrame:
+    """Materials holding at least ``report_share`` of the distinct usage rows, with their counts.
 
-    Each partition keeps at most ``k`` counters, so an estimate is at most
-    n/(k+1) below the true count. Materials whose estimate reaches
-    ``report_share`` of the rows are reported: with k=1000 every material at
-    2% or more is found, none under 1% is, and estimates are within 0.1%.
+    Tasks count before the shuffle, so memory and traffic are bounded by the
+    catalogue and the counts have no error.
     """
-    summaries = usage_rows(t.material_usage, "material_id").select("material_id").mapInPandas(misra_gries(k), HEAVY_SCHEMA)
-    merged = summaries.groupBy("material_id").agg(F.sum("count").alias("est"), F.sum("rows").alias("n"))
-    # merged has one row per material plus one total row, so a window over all of it stays small
-    total = F.max(F.when(F.col("material_id").isNull(), F.col("n"))).over(Window.partitionBy())
-    return (merged.withColumn("_n", total)
-            .where(F.col("material_id").isNotNull() & (F.col("est") >= F.col("_n") * F.lit(report_share)))
-            .select("material_id", F.col("est").cast("double").alias("estimated_rows")))
+    counts = (usage_rows(t.material_usage, "material_id").groupBy("material_id")
+              .agg(F.count(F.lit(1)).alias("_rows")))
+    # one row per material, so a window over all of them stays small
+    share = F.col("_rows") / F.sum("_rows").over(Window.partitionBy())
+    return (counts.withColumn("_share", share)
+            .where(F.col("material_id").isNotNull() & (F.col("_share") >= report_share))
+            .select("material_id", F.col("_rows").cast("double").alias("estimated_rows")))
 
 
 def sample_orders_by_status(t: Tables, fraction: float = 0.01, seed: int = 7) -> DataFrame:

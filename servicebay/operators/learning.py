@@ -4,8 +4,8 @@
   consumes, as the minimum-norm least-squares fit of the materials used per
   order on the services performed. Spark computes the normal equations
   (X'X and X'y) as aggregates; their size is bounded by the catalogue
-  (services x services and services x materials), so only those small
-  matrices reach the driver for the pseudo-inverse.
+  (services x services and services x materials). Only the first reaches the
+  driver, for its pseudo-inverse; Spark multiplies it with the second.
 * ``client_segments``: k-means (Spark ML) on standardised frequency, spend,
   recency and fleet size.
 * ``forecast_monthly_revenue``: one linear trend plus a level per calendar
@@ -27,6 +27,7 @@ from pyspark.sql.window import Window
 from servicebay.functions.expressions import MONEY, is_completed, ts_literal, usage_rows, whole_days_between
 from servicebay.schema import DEFAULT_AS_OF
 from servicebay.sources.tables import Tables
+from servicebay.workspace import cut_lineage
 
 NORM_SCHEMA = T.StructType([
     T.StructField("service_id", T.LongType()),
@@ -40,35 +41,43 @@ def norm_design(t: Tables) -> tuple[DataFrame, DataFrame]:
     done = t.service_order.where(is_completed()).select("order_id")
     x = (t.order_service.where(F.col("service_id").isNotNull()).join(done, "order_id", "left_semi")
          .groupBy("order_id", "service_id").agg(F.count(F.lit(1)).cast("double").alias("x")))
-    y = (usage_rows(t.material_usage, "order_id", "material_id", "quantity_used").join(done, "order_id", "left_semi")
+    y = (usage_rows(t.material_usage, "order_id", "material_id", "quantity_used")
+         .where(F.col("material_id").isNotNull()).join(done, "order_id", "left_semi")
          .groupBy("order_id", "material_id")
          .agg(F.coalesce(F.sum("quantity_used"), F.lit(0)).cast("double").alias("y")))
     return x, y
 
 
-def learn_material_norms(t: Tables, rcond: float = 1e-10) -> DataFrame:
-    """Estimated quantity of each material per service line (minimum-norm least squares)."""
+def learn_material_norms(t: Tables, rcond: float = 1e-10, max_services: int = 10_000) -> DataFrame:
+    """Estimated quantity of each material per service line (minimum-norm least squares).
+
+    The facts are read once. Only X'X, services x services, reaches the driver
+    for its pseudo-inverse; a catalogue of over ``max_services`` is refused.
+    """
     spark = t.spark
-    x, y = norm_design(t)
+    x, y = (cut_lineage(df) for df in norm_design(t))
+    services = [r[0] for r in x.select("service_id").distinct().orderBy("service_id").limit(max_services + 1).collect()]
+    if len(services) > max_services:
+        raise ValueError(f"more than {max_services} services: X'X is too large to invert on the driver")
+    if not services:
+        return spark.createDataFrame([], NORM_SCHEMA)
     xtx = (x.alias("a").join(x.alias("b"), "order_id")
            .groupBy(F.col("a.service_id").alias("s1"), F.col("b.service_id").alias("s2"))
-           .agg(F.sum(F.col("a.x") * F.col("b.x")).alias("v")))
-    xty = (x.join(y, "order_id").groupBy("service_id", "material_id").agg(F.sum(F.col("x") * F.col("y")).alias("v")))
-    services = sorted(r[0] for r in x.select("service_id").distinct().collect())
-    materials = sorted(r[0] for r in y.select("material_id").distinct().collect())
-    if not services or not materials:
-        return spark.createDataFrame([], NORM_SCHEMA)
-    si = {s: i for i, s in enumerate(services)}
-    mi = {m: i for i, m in enumerate(materials)}
+           .agg(F.sum(F.col("a.x") * F.col("b.x")).alias("v"))).toPandas()
     a = np.zeros((len(services), len(services)))
-    for r in xtx.collect():
-        a[si[r.s1], si[r.s2]] = r.v
-    b = np.zeros((len(services), len(materials)))
-    for r in xty.collect():
-        b[si[r.service_id], mi[r.material_id]] = r.v
-    coef = np.linalg.pinv(a, rcond=rcond, hermitian=True) @ b
-    rows = [(int(s), int(m), float(coef[si[s], mi[m]])) for s in services for m in materials]
-    return spark.createDataFrame(rows, NORM_SCHEMA)
+    a[np.searchsorted(services, xtx["s1"]), np.searchsorted(services, xtx["s2"])] = xtx["v"]
+    inverse = np.linalg.pinv(a, rcond=rcond, hermitian=True)
+    rows = spark.createDataFrame(list(zip(services, inverse.tolist())), "service_id long, weights array<double>")
+    # each X'y entry adds to the norms of every service, by its column of the inverse
+    xty = x.join(y, "order_id").groupBy("service_id", "material_id").agg(F.sum(F.col("x") * F.col("y")).alias("v"))
+    parts = (xty.join(rows, "service_id").select("material_id", "v", F.posexplode("weights").alias("_at", "_w"))
+             .select("material_id", "_at", (F.col("v") * F.col("_w")).alias("part")))
+    # materials that no service line ever met have norms of 0
+    zeros = y.select("material_id").distinct().select(
+        "material_id", F.explode(F.sequence(F.lit(0), F.lit(len(services) - 1))).alias("_at"), F.lit(0.0).alias("part"))
+    names = spark.createDataFrame(list(enumerate(services)), "_at int, service_id long")
+    return (parts.union(zeros).groupBy("material_id", "_at").agg(F.sum("part").alias("estimated_quantity"))
+            .join(names, "_at").select("service_id", "material_id", "estimated_quantity"))
 
 
 def client_features(t: Tables, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:

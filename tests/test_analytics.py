@@ -23,6 +23,8 @@ CASES = [
     (A.service_price_deviation, A.SERVICE_PRICE_DEVIATION_SQL),
     (A.client_lifetime_value, A.CLIENT_LIFETIME_VALUE_SQL),
     (A.employee_material_usage, A.EMPLOYEE_MATERIAL_USAGE_SQL),
+    (A.material_purchase_plan, A.MATERIAL_PURCHASE_PLAN_SQL),
+    (A.services_bought_together, A.SERVICES_BOUGHT_TOGETHER_SQL),
     (A.order_line_totals, A.ORDER_LINE_TOTALS_SQL),
     (A.order_total_mismatch, A.ORDER_TOTAL_MISMATCH_SQL),
     (A.material_consumption_monthly, A.MATERIAL_CONSUMPTION_MONTHLY_SQL),

@@ -46,16 +46,16 @@ def test_heavy_materials_bounds(t, duck01):
             assert m in got
         if c < 0.01 * n:
             assert m not in got
-    assert all(abs(got[m] - exact[m]) <= 0.005 * n for m in got)
+    assert all(got[m] == exact[m] for m in got)
 
 
-def test_heavy_materials_small_summaries(spark):
+def test_heavy_materials_over_many_partitions(spark):
     # made-up usage rows: one material takes 40%, the rest are spread thin
     rows = [(i, i, 1 if i % 5 < 2 else 100 + i, None, None, None) for i in range(20000)]
     from servicebay.schema import TABLES
     df = spark.createDataFrame(rows, TABLES["material_usage"].schema).repartition(4)
-    got = {r.material_id: r.estimated_rows for r in AP.approx_top_materials(Tables(spark, None, material_usage=df), k=10).collect()}
-    assert set(got) == {1} and abs(got[1] - 8000) <= 0.005 * 20000 * 10
+    got = {r.material_id: r.estimated_rows for r in AP.approx_top_materials(Tables(spark, None, material_usage=df)).collect()}
+    assert got == {1: 8000}
 
 
 def test_sample_bounds_and_repeatable(t, duck01):
