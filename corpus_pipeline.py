@@ -10,13 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from servicebay.llm.bpe import vocabulary_path
-from servicebay.llm.neardup import without_near_duplicates
+from servicebay.llm.neardup import Settings, without_near_duplicates
 from servicebay.llm.packing import packed
 from servicebay.llm.passages import without_repeats
 from servicebay.llm.quality import clean_documents
 from servicebay.llm.tables import read_corpus
 from servicebay.workspace import new_output_dir
 
+# A pair at 80 % shares a table in 99.9 % of cases, and its sketches agree in 64 % of their places more surely still.
+NEAR = Settings(percent=80, halves=15, sketch_percent=64)
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Accepted documents, without their failing lines."""
@@ -24,8 +27,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    return without_near_duplicates(docs, new_output_dir(spark, "near-duplicates"))
+    """One document of each group of near duplicates, linked from 80 % similarity."""
+    return without_near_duplicates(docs, new_output_dir(spark, "near-duplicates"), NEAR)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -267,9 +267,9 @@ def near_duplicates(docs: DataFrame, folder: str, how: Settings = Settings()) ->
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
-def without_near_duplicates(docs: DataFrame, folder: str) -> DataFrame:
+def without_near_duplicates(docs: DataFrame, folder: str, how: Settings = Settings()) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, all columns kept."""
-    dropped = near_duplicates(docs, folder).where(~F.col("kept")).select("doc_id")
+    dropped = near_duplicates(docs, folder, how).where(~F.col("kept")).select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 
