@@ -268,9 +268,24 @@ def near_duplicates(docs: DataFrame, folder: str, how: Settings = Settings()) ->
 
 
 def without_near_duplicates(docs: DataFrame, folder: str, how: Settings = Settings()) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, all columns kept."""
-    dropped = near_duplicates(docs, folder, how).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one row of each near-duplicate group, all columns kept: the one with the smallest id.
+
+    Rows are judged by their own texts, also where they share an id or have none. Of
+    rows that are equal in all columns one stays.
+    """
+    # a hash passes over nulls, so it also takes where they are
+    named = docs.withColumn("_row", F.xxhash64(*docs.columns, *map(F.isnull, docs.columns)))
+    groups = near_duplicates(named.select(F.col("_row").alias("doc_id"), "text"), folder, how)
+    rows = named.groupBy("_row").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"))
+    (groups.select(F.col("doc_id").alias("_row"), "component_id").distinct().join(rows, "_row")
+     .write.parquet(f"{folder}/members"))
+    members = docs.sparkSession.read.parquet(f"{folder}/members")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "_row"))["_row"].alias("_row"))
+    dropped = members.join(first, "_row", "left_anti").select("_row")
+    # only rows that may have a copy move; the others stay where they are
+    likely = likely_in(dropped.union(members.where("copies > 1").select("_row")))
+    single = named.where(likely("_row")).dropDuplicates(["_row"]).join(dropped, "_row", "left_anti")
+    return named.where(~likely("_row")).unionByName(single).select(docs.columns)
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -64,3 +64,12 @@ def test_null_ids_repeated_rows_and_empty_table(spark, scratch):
     out = sorted((tuple(r) for r in neardup.near_duplicates(docs, scratch + "/a").collect()), key=str)
     assert out == [(4, 36, 4, True), (4, 36, 4, True), (7, 36, 4, False), (None, 36, None, True)]
     assert neardup.near_duplicates(docs.where("doc_id > 9"), scratch + "/b").count() == 0
+
+
+def test_one_row_of_each_group_stays(spark, scratch):
+    text, other = (" ".join(f"{c}{k}" for k in range(90)) for c in "ab")
+    rows = [(4, text, "x"), (4, text, "x"), (4, other, "x"), (None, other, "x"), (None, other, "x"), (None, text + " end", None),
+            (None, "wash and wax", None), (None, "wash and wax", None), (5, None, "x"), (6, None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = sorted((tuple(r) for r in neardup.without_near_duplicates(docs, scratch + "/a").collect()), key=str)
+    assert kept == [(4, text, "x"), (4, other, "x"), (5, None, "x"), (6, None, "x"), (None, "wash and wax", None)]

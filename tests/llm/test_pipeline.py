@@ -1,6 +1,7 @@
 """What the stages from raw documents to sequences remove, and what they keep."""
 
 import corpus_pipeline
+from servicebay.workspace import new_output_dir
 
 
 def test_copies_from_80_percent_similarity_are_dropped(spark):
@@ -13,3 +14,12 @@ def test_copies_from_80_percent_similarity_are_dropped(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = {r.doc_id for r in corpus_pipeline.near_duplicates(spark, docs, "").collect()}
     assert kept == {10 * k + i for k in range(40) for i in (0, 2)}
+
+
+def test_one_copy_of_a_repeated_long_row_stays(spark):
+    text = " ".join(f"w{i}" for i in range(300))
+    docs = spark.createDataFrame([(1, text), (1, text), (None, text[::-1]), (None, text[::-1])], "doc_id long, text string")
+    folder = new_output_dir(spark, "stages")
+    corpus_pipeline.near_duplicates(spark, docs, "").write.parquet(f"{folder}/0")
+    left = corpus_pipeline.repeated_passages(spark, spark.read.parquet(f"{folder}/0"), "").collect()
+    assert sorted((tuple(r) for r in left), key=str) == [(1, text), (None, text[::-1])]
