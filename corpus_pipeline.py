@@ -32,8 +32,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents without passages that occur more than once."""
-    return without_repeats(docs, new_output_dir(spark, "passages"))
+    """The documents without passages of over 50 words, or of 400 bytes, that occur more than once."""
+    return without_repeats(docs, new_output_dir(spark, "passages"), over_words=50)
 
 
 def sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -1,12 +1,13 @@
 """Removal of passages that occur more than once, by column-wise suffix sorting.
 
-A byte goes if it lies in a string of ``LENGTH`` bytes that also starts anywhere
-else. Comparing all suffixes of a corpus is out of reach, so they are first dealt
+A byte goes if it lies in a string of ``length`` bytes that also starts anywhere
+else. Passages can also be measured in words: each word then stands as ``CODE``
+bytes of its hash, so a number of words is a number of bytes. Comparing all suffixes of a corpus is out of reach, so they are first dealt
 into small collections that can be sorted on their own:
 
-1. Each window of ``LENGTH`` bytes is anchored at the smallest hashed gram within
+1. Each window of ``length`` bytes is anchored at the smallest hashed gram within
    it. Equal windows have equal anchors at equal places. Successive windows with
-   one anchor form a run, so a text has about one run per 170 bytes.
+   one anchor form a run, so a text has about one run per 170 bytes at a length of 400.
 2. Runs are counted by their content. Runs that occur twice are repeated as a
    whole; anchors that occur once cannot lie in a repeated window.
 3. What remains are anchors with different surroundings, at the edges of shared
@@ -14,7 +15,7 @@ into small collections that can be sorted on their own:
    It is suffix-sorted column by column: each round inserts one symbol per
    string, updating the order (the column of the Burrows-Wheeler transform)
    and the common prefixes of neighbours. Windows whose common prefix reaches
-   ``LENGTH`` are repeated.
+   ``length`` are repeated.
 
 Copies are counted before they move, so a passage in a third of all documents is
 one row per task. An anchor with more than ``MAX_STRINGS`` different surroundings
@@ -26,28 +27,42 @@ copy, so its long texts are removed from both; an empty table gives an empty tab
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from servicebay.llm.bpe import slices
 from servicebay.llm.membership import likely_in
 from servicebay.llm.tables import read_corpus
 from servicebay.workspace import new_output_dir
 
 LENGTH = 400
 GRAM = 64
-# Places where a gram can start in a window, and the width of a run with all its windows.
-PLACES = LENGTH - GRAM + 1
-WIDTH = PLACES - 1 + LENGTH
+# Bytes that stand for a word where passages are measured in words.
+CODE = 4
+WORD = re.compile(rb"[^\x20\x09-\x0d]+")
 BLOCK_BYTES = 1 << 19
 MAX_STRINGS = 20_000
 ABSENT = 256
 RUN = "row long, at long, windows int, lead int, anchor long, content long"
 
 
+def places(length: int) -> int:
+    """Number of places where a gram can start in a window."""
+    return length - GRAM + 1
+
+
+def width(length: int) -> int:
+    """Bytes of a run with all its windows."""
+    return places(length) - 1 + length
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly."""
     x = (x ^ (x >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -81,25 +96,25 @@ def smallest_in_windows(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:n], ahead[width - 1:width - 1 + n])
 
 
-def runs_of(data: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+def runs_of(data: np.ndarray, ends: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...]]:
     """(text number, place in the text, windows, lead, anchor, content) of the runs of texts that lie end to end.
 
     ``ends`` holds where each text begins and ends. Blocks bound the memory; a run that
     crosses them comes in two parts.
     """
-    for begin in range(0, len(data) - LENGTH + 1, BLOCK_BYTES):
-        grams = gram_hashes(data[begin:begin + BLOCK_BYTES + LENGTH - 1])
+    for begin in range(0, len(data) - length + 1, BLOCK_BYTES):
+        grams = gram_hashes(data[begin:begin + BLOCK_BYTES + length - 1])
         # the low half holds the place, so the first of equal grams is taken
         ranked = (grams & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(grams), dtype=np.uint64)
-        anchor = (smallest_in_windows(ranked, PLACES) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        anchor = (smallest_in_windows(ranked, places(length)) & np.uint64(0xFFFFFFFF)).astype(np.int64)
         place = np.arange(len(anchor)) + begin
         text = np.searchsorted(ends, place, side="right") - 1
-        whole = place + LENGTH <= ends[text + 1]
+        whole = place + length <= ends[text + 1]
         starts = np.flatnonzero(whole & np.concatenate([[True], (anchor[1:] != anchor[:-1]) | ~whole[:-1] | (text[1:] != text[:-1])]))
         # a run lasts until the next one starts or its text has no more windows
-        last = np.minimum(np.append(starts[1:], len(anchor)), ends[text[starts] + 1] - LENGTH + 1 - begin)
+        last = np.minimum(np.append(starts[1:], len(anchor)), ends[text[starts] + 1] - length + 1 - begin)
         windows = last - starts
-        content = joined_hash(grams, starts, windows - 1 + LENGTH, WIDTH)
+        content = joined_hash(grams, starts, windows - 1 + length, width(length))
         yield (text[starts], place[starts] - ends[text[starts]], windows, anchor[starts] - starts,
                grams[anchor[starts]].view(np.int64), content.view(np.int64))
 
@@ -109,37 +124,61 @@ def row_name(docs: DataFrame) -> Column:
     return F.xxhash64(docs["doc_id"], docs["text"])
 
 
-def text_runs(docs: DataFrame) -> DataFrame:
-    """The runs of all texts (fields of ``RUN``)."""
+def text_bytes(docs: DataFrame) -> DataFrame:
+    """(row, data): the bytes of each text."""
+    return docs.select(row_name(docs).alias("row"), F.coalesce("text", F.lit("")).cast("binary").alias("data"))
+
+
+def text_words(docs: DataFrame) -> DataFrame:
+    """(row, data): the words of each text, as ``CODE`` bytes each."""
+    @F.arrow_udf("binary")
+    def code(texts: pa.Array) -> pa.Array:
+        out = []
+        for part in slices(texts):
+            pieces = pc.ascii_split_whitespace(pc.fill_null(part, ""))
+            ends = pieces.offsets.to_numpy().astype(np.int64)
+            found = pieces.values.slice(ends[0], ends[-1] - ends[0]).dictionary_encode()
+            words = found.dictionary.to_pylist()
+            codes = np.fromiter(map(xxhash.xxh32_intdigest, words), np.uint32, len(words))[found.indices.to_numpy()]
+            # white space at either end of a text leaves an empty piece
+            real = np.array([w != "" for w in words], bool)[found.indices.to_numpy()]
+            out += [codes[a:b][real[a:b]].tobytes() for a, b in zip((ends - ends[0]).tolist(), (ends[1:] - ends[0]).tolist())]
+        return pa.array(out, pa.binary())
+
+    return docs.select(row_name(docs).alias("row"), code("text").alias("data"))
+
+
+def text_runs(texts: DataFrame, length: int) -> DataFrame:
+    """The runs of all ``texts`` (row, data), with the fields of ``RUN``."""
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, rows = batch["text"], batch["row"].to_numpy()
+            texts, rows = batch["data"], batch["row"].to_numpy()
             ends = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
             data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0]:ends[-1]]
-            for text, *own in runs_of(data, ends - ends[0]):
+            for text, *own in runs_of(data, ends - ends[0], length):
                 kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64()]
                 yield pa.RecordBatch.from_arrays([pa.array(rows[text]), *(pa.array(c).cast(k) for c, k in zip(own, kinds))],
                                                  ["row", "at", "windows", "lead", "anchor", "content"])
 
-    return docs.select(row_name(docs).alias("row"), F.coalesce("text", F.lit("")).alias("text")).mapInArrow(find, RUN)
+    return texts.select("row", "data").mapInArrow(find, RUN)
 
 
-def repeated_columns(strings: list[bytes], leads: np.ndarray, collection: np.ndarray) -> np.ndarray:
+def repeated_columns(strings: list[bytes], leads: np.ndarray, collection: np.ndarray, length: int) -> np.ndarray:
     """For every string and window place (by its distance to the anchor), whether the window recurs in the collection.
 
-    Entry [i, c] tells of the window that starts ``PLACES - 1 - c`` bytes before the
+    Entry [i, c] tells of the window that starts ``places(length) - 1 - c`` bytes before the
     anchor of string i. Several collections are sorted at once and never mix.
     """
-    n = len(strings)
-    columns = np.full((n, WIDTH), ABSENT, np.int64)
+    n, n_places, n_columns = len(strings), places(length), width(length)
+    columns = np.full((n, n_columns), ABSENT, np.int64)
     for k, (s, lead) in enumerate(zip(strings, leads.tolist())):
-        columns[k, PLACES - 1 - lead:PLACES - 1 - lead + len(s)] = np.frombuffer(s, np.uint8)
+        columns[k, n_places - 1 - lead:n_places - 1 - lead + len(s)] = np.frombuffer(s, np.uint8)
     columns = np.ascontiguousarray(columns.T)
     order = np.argsort(collection, kind="stable")
     bucket = np.unique(collection, return_inverse=True)[1] * (ABSENT + 1)
     common = np.zeros(n + 1, np.int64)  # with the string before it in the order
-    found = np.zeros((PLACES, n), bool)
-    for c in range(WIDTH - 1, -1, -1):
+    found = np.zeros((n_places, n), bool)
+    for c in range(n_columns - 1, -1, -1):
         # insert this column's symbols: order by symbol, then by the order of what follows
         symbol = columns[c, order] + bucket[order]
         moved = np.argsort(symbol, kind="stable")
@@ -148,24 +187,24 @@ def repeated_columns(strings: list[bytes], leads: np.ndarray, collection: np.nda
         same = (symbol[1:] == symbol[:-1]) & (columns[c, order[1:]] != ABSENT)
         common = np.zeros(n + 1, np.int64)
         common[1:n] = np.where(same, between[:-1] + 1, 0)
-        if c < PLACES:
-            found[c, order] = np.maximum(common[:-1], common[1:]) >= LENGTH
+        if c < n_places:
+            found[c, order] = np.maximum(common[:-1], common[1:]) >= length
     return found.T
 
 
-def sorted_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def sorted_spans(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Repeated stretches (row, start, end) of runs that come ordered by anchor."""
     def spans(table: pa.Table) -> pa.RecordBatch:
         at, windows, lead, anchor, row = (table[c].to_numpy() for c in ("at", "windows", "lead", "anchor", "row"))
-        found = repeated_columns(table["string"].to_pylist(), lead, anchor)
+        found = repeated_columns(table["string"].to_pylist(), lead, anchor, length)
         string, column = np.nonzero(found)
-        start = column - (PLACES - 1 - lead[string])
+        start = column - (places(length) - 1 - lead[string])
         inside = (start >= 0) & (start < windows[string])
         string, start = string[inside], start[inside]
-        new = np.flatnonzero(np.diff(string * (2 * WIDTH) + start, prepend=-9) != 1)
+        new = np.flatnonzero(np.diff(string * (2 * width(length)) + start, prepend=-9) != 1)
         last = np.append(new[1:], len(string))[:len(new)] - 1
         return pa.RecordBatch.from_arrays([pa.array(row[string[new]]), pa.array(at[string[new]] + start[new]),
-                                           pa.array(at[string[new]] + start[last] + LENGTH)], ["row", "start", "end"])
+                                           pa.array(at[string[new]] + start[last] + length)], ["row", "start", "end"])
 
     held: list[pa.RecordBatch] = []
     for batch in batches:
@@ -182,7 +221,7 @@ def sorted_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield spans(pa.Table.from_batches(held))
 
 
-def edge_strings(docs: DataFrame, edges: DataFrame) -> DataFrame:
+def edge_strings(texts: DataFrame, edges: DataFrame, length: int) -> DataFrame:
     """The bytes of runs that share an anchor but differ in content.
 
     ``edges`` has the fields of ``RUN`` but ``content``, and ``crowded``: whether the anchor has too many runs to
@@ -190,20 +229,20 @@ def edge_strings(docs: DataFrame, edges: DataFrame) -> DataFrame:
     """
     wanted = edges.groupBy("row").agg(F.collect_list(F.struct("at", "windows", "lead", "anchor", "crowded")).alias("runs"))
     likely = likely_in(edges.select("row"))
-    texts = docs.select(row_name(docs).alias("row"), "text").where(likely("row")).join(wanted, "row")
+    texts = texts.where(likely("row")).join(wanted, "row")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.schema([("row", pa.int64()), ("at", pa.int64()), ("windows", pa.int32()), ("lead", pa.int32()),
                           ("anchor", pa.int64()), ("string", pa.binary()), ("names", pa.list_(pa.int64()))])
         for batch in batches:
-            for row, text, runs in zip(*(batch[c] for c in ("row", "text", "runs"))):
-                data, out = text.as_py().encode(), []
+            for row, text, runs in zip(*(batch[c] for c in ("row", "data", "runs"))):
+                data, out = text.as_py(), []
                 for run in runs.as_py():
-                    own, names = data[run["at"]:run["at"] + run["windows"] - 1 + LENGTH], None
+                    own, names = data[run["at"]:run["at"] + run["windows"] - 1 + length], None
                     if run.pop("crowded"):
                         starts = np.arange(run["windows"])
                         grams = gram_hashes(np.frombuffer(own, np.uint8))
-                        names = joined_hash(grams, starts, np.full(len(starts), LENGTH), LENGTH).view(np.int64)
+                        names = joined_hash(grams, starts, np.full(len(starts), length), length).view(np.int64)
                         own = None
                     out.append({"row": row.as_py(), **run, "string": own, "names": names})
                 yield pa.RecordBatch.from_pylist(out, schema=kind)
@@ -211,26 +250,29 @@ def edge_strings(docs: DataFrame, edges: DataFrame) -> DataFrame:
     return texts.mapInArrow(cut, "row long, at long, windows int, lead int, anchor long, string binary, names array<long>")
 
 
-def repeated_spans(docs: DataFrame, folder: str) -> DataFrame:
-    """(row, start, end): stretches of the texts that are covered by repeated strings; they may overlap."""
-    spark = docs.sparkSession
-    text_runs(docs).write.parquet(f"{folder}/runs")
+def repeated_spans(texts: DataFrame, folder: str, length: int = LENGTH) -> DataFrame:
+    """(row, start, end): stretches of ``texts`` (row, data) that are covered by repeated strings of ``length`` bytes.
+
+    They may overlap. ``length`` is at least ``GRAM``.
+    """
+    spark = texts.sparkSession
+    text_runs(texts, length).write.parquet(f"{folder}/runs")
     runs = spark.read.parquet(f"{folder}/runs")
     first = F.min(F.struct("row", "at", "windows", "lead")).alias("first")
     runs.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("n"), first).write.parquet(f"{folder}/contents")
     contents = spark.read.parquet(f"{folder}/contents")
     copies = runs.join(contents.where("n > 1").select("anchor", "content"), ["anchor", "content"])
-    whole = copies.select("row", F.col("at").alias("start"), (F.col("at") + F.col("windows") - 1 + LENGTH).alias("end"))
+    whole = copies.select("row", F.col("at").alias("start"), (F.col("at") + F.col("windows") - 1 + length).alias("end"))
     shared = contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("strings")).where("strings > 1")
     edges = contents.join(shared, "anchor").select("first.*", "anchor", (F.col("strings") > MAX_STRINGS).alias("crowded"))
-    edge_strings(docs, edges).write.parquet(f"{folder}/pieces")
+    edge_strings(texts, edges, length).write.parquet(f"{folder}/pieces")
     pieces = spark.read.parquet(f"{folder}/pieces")
     parts = (pieces.where("string is not null").select("row", "at", "windows", "lead", "anchor", "string")
-             .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(sorted_spans, "row long, start long, end long"))
+             .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(lambda batches: sorted_spans(batches, length), "row long, start long, end long"))
     single = pieces.where("string is null").select("row", "at", F.posexplode("names").alias("k", "name"))
     twice = single.groupBy("name").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("name")
     counted = single.join(twice, "name").select("row", (F.col("at") + F.col("k")).alias("start"),
-                                                (F.col("at") + F.col("k") + LENGTH).alias("end"))
+                                                (F.col("at") + F.col("k") + length).alias("end"))
     return whole.union(parts).union(counted)
 
 
@@ -242,17 +284,31 @@ def merged(spans: np.ndarray) -> np.ndarray:
     return np.stack([spans[new, 0], reach[np.append(new[1:], len(spans)) - 1]], axis=1)
 
 
+def words_as_bytes(data: bytes, spans: np.ndarray) -> np.ndarray:
+    """Stretches of coded words as stretches of ``data``, each with the white space behind it."""
+    starts = [m.start() for m in WORD.finditer(data)]
+    edges = np.array([0, *starts[1:], len(data)])
+    # an equal byte of the next word's code is no word
+    first, end = -(-spans[:, 0] // CODE), spans[:, 1] // CODE
+    return np.stack([edges[first], edges[end]], axis=1)
+
+
 CUT = "n_bytes long, n_removed long, n_spans long, kept binary"
 
 
-def cut_repeats(docs: DataFrame, folder: str) -> DataFrame:
+def cut_repeats(docs: DataFrame, folder: str, over_words: int | None = None) -> DataFrame:
     """``docs`` with a column ``cut``: the fields of ``CUT``, ``kept`` being the remaining bytes.
 
-    Needs the columns doc_id and text; an existing column ``cut`` is replaced.
+    Repeated stretches of ``LENGTH`` bytes go, and with ``over_words`` also those of more words than that (15 at least),
+    however short the words are. Needs the columns doc_id and text; an existing column ``cut`` is replaced.
     Intermediate tables are written under ``folder``.
     """
-    repeated_spans(docs, folder).groupBy("row").agg(
-        F.sort_array(F.collect_set(F.struct("start", "end"))).alias("_spans")).write.parquet(f"{folder}/spans")
+    found = repeated_spans(text_bytes(docs), folder).withColumn("words", F.lit(False))
+    if over_words is not None:
+        found = found.union(repeated_spans(text_words(docs), f"{folder}/words", (over_words + 1) * CODE)
+                            .withColumn("words", F.lit(True)))
+    found.groupBy("row").agg(
+        F.sort_array(F.collect_set(F.struct("start", "end", "words"))).alias("_spans")).write.parquet(f"{folder}/spans")
     spans = docs.sparkSession.read.parquet(f"{folder}/spans").withColumnRenamed("row", "_row")
     likely = likely_in(spans.select("_row"))
 
@@ -264,8 +320,11 @@ def cut_repeats(docs: DataFrame, folder: str) -> DataFrame:
             if not own.is_valid:
                 out.append((len(data), 0, 0, data))
                 continue
-            found = own.values.flatten()
-            gone = merged(np.stack([f.to_numpy() for f in found], axis=1))
+            start, end, words = (f.to_numpy(zero_copy_only=False) for f in own.values.flatten())
+            gone = np.stack([start, end], axis=1)
+            if words.any():
+                gone = np.concatenate([gone[~words], words_as_bytes(data, gone[words])])
+            gone = merged(gone)
             edges = [0, *gone.ravel().tolist(), len(data)]
             out.append((len(data), int((gone[:, 1] - gone[:, 0]).sum()), len(gone),
                         b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))))
@@ -280,16 +339,16 @@ def cut_repeats(docs: DataFrame, folder: str) -> DataFrame:
             .withColumn("cut", remove.asNondeterministic()("text", "_spans")).drop("_row", "_spans", "_likely"))
 
 
-def without_repeats(docs: DataFrame, folder: str) -> DataFrame:
+def without_repeats(docs: DataFrame, folder: str, over_words: int | None = None) -> DataFrame:
     """``docs`` without repeated passages, all columns kept; characters that a cut splits go whole.
 
-    Documents of which nothing is left are dropped. ``n_chars`` follows the new text where the table has it.
+    ``over_words`` is that of ``cut_repeats``. Documents of which nothing is left are dropped. ``n_chars`` follows the new text where the table has it.
     """
     @F.arrow_udf("string")
     def whole_characters(kept: pa.Array) -> pa.Array:
         return pa.array([b.as_py().decode("utf-8", "ignore") for b in kept], pa.string())
 
-    cut = cut_repeats(docs, folder)
+    cut = cut_repeats(docs, folder, over_words)
     text = whole_characters("cut.kept")
     new = {"text": text, "n_chars": F.char_length(text).cast("long")}
     return (cut.where("cut.n_removed = 0 or cut.n_removed < cut.n_bytes")

@@ -23,3 +23,14 @@ def test_one_copy_of_a_repeated_long_row_stays(spark):
     corpus_pipeline.near_duplicates(spark, docs, "").write.parquet(f"{folder}/0")
     left = corpus_pipeline.repeated_passages(spark, spark.read.parquet(f"{folder}/0"), "").collect()
     assert sorted((tuple(r) for r in left), key=str) == [(1, text), (None, text[::-1])]
+
+
+def test_repeated_passages_of_over_50_words_go(spark):
+    word = lambda k, i: f"{k}{chr(97 + i % 26)}{i}"
+    own = lambda k: " ".join(word(k, i) for i in range(70))
+    long, short = (" ".join(word(c, i) for i in range(n)) for c, n in (("p", 51), ("q", 50)))
+    docs = spark.createDataFrame([(k, f" {own(k)}\n{long}  {own(k + 10)} {short} {own(k + 20)}") for k in range(3)]
+                                 + [(3, f"\n{long} "), (None, None)], "doc_id long, text string")
+    assert len(long) < 400
+    left = {r.doc_id: r.text for r in corpus_pipeline.repeated_passages(spark, docs, "").collect()}
+    assert left == {k: f" {own(k)}\n{own(k + 10)} {short} {own(k + 20)}" for k in range(3)} | {None: ""}
