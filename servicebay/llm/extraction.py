@@ -3,7 +3,8 @@
 Every page scores its containers by the prose below them and votes for the path
 of the best one, written as tags and classes without numbers. Votes are counted
 per host; then each page is read again and the text is taken from the host's
-winning path. A page that lacks the path uses its own best container.
+winning path. A page that lacks the path uses its own best container. Where titles,
+leads or further parts stand beside that container, the article around them is taken.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
 reader comments are left out wherever they stand.
@@ -126,14 +127,38 @@ def best_path(found: list[tuple[tuple[str, ...], str, int]]) -> str:
     return "/".join(max(scores, key=lambda p: (scores[p], p))) if scores else ""
 
 
+def widened(found: list[tuple[tuple[str, ...], str, int]], start: tuple[str, ...]) -> tuple[str, ...]:
+    """The highest container around ``start`` that adds mostly prose or headings.
+
+    That is an article or main element at most, or where there is neither, the nearest container with a h1.
+    """
+    tags = [step.split(".")[0] for step in start]
+    top = next((k + 1 for k, tag in enumerate(tags) if tag in ("article", "main")), 0)
+    if not top:
+        top = max((next((k for k, (a, b) in enumerate(zip(path, start)) if a != b), min(len(path), len(start)))
+                   for path, _, _ in found if "h1" in (step.split(".")[0] for step in path)), default=len(start))
+        if not top or tags[top - 1] in ("html", "body"):
+            return start
+    for n in range(top, len(start)):
+        size = prose = 0
+        for path, text, links in found:
+            if path[:n] == start[:n] and path[:len(start)] != start:
+                size += len(text)
+                if path[-1].split(".")[0] in PROSE:
+                    prose += max(0, len(text) - 2 * links)
+        if 2 * prose > size:
+            return start[:n]
+    return start
+
+
 def main_text(html: str | None, path: str | None) -> str:
-    """The text of all blocks under ``path``, or under the page's own best container where it has none there."""
+    """The text of all blocks of the article around ``path``, or around the page's own best container where it has none there."""
     found = list(blocks(html or ""))
     for start in (path, best_path(found)):
         steps = tuple(start.split("/")) if start else ()
-        own = [text for p, text, _ in found if p[:len(steps)] == steps]
-        if own and start is not None:
-            return " ".join(own)
+        if start is not None and any(p[:len(steps)] == steps for p, _, _ in found):
+            steps = widened(found, steps)
+            return " ".join(text for p, text, _ in found if p[:len(steps)] == steps)
     return ""
 
 

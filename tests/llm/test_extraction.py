@@ -27,6 +27,18 @@ def test_article_only(body, text):
     assert extraction.main_text(page(body), None) == text
 
 
+@pytest.mark.parametrize("box", ["article", "main class='m'", "div class='post'"])
+def test_title_lead_and_parts_beside_the_body(box):
+    body = f"<div class='entry-content'><p>{'Long text. ' * 40}</p></div>"
+    parts = f"<h1>Title</h1><div class='lead'><p>A lead.</p></div>{body}<div class='more'><h2>Part</h2><p>Shorter.</p></div>"
+    want = f"Title A lead. {'Long text. ' * 40}Part Shorter."
+    inner = "html/body/" + box.replace(" class='", ".").rstrip("'") + "/div.entry-content"
+    assert extraction.main_text(page(parts, box), None) == extraction.main_text(page(parts, box), inner) == want
+    # lists of links beside the body stay out
+    links = f"{body}<div class='x'><ul><li><a href='/a'>Another page</a><li><a href='/b'>One more page</a></ul></div>"
+    assert extraction.main_text(page(links, box), inner) == ("Long text. " * 40).strip()
+
+
 def test_pages_follow_their_host(spark):
     usual = [(k, f"http://a.example/{k}", page(f"<p>{'Long text of the article. ' * 9}{k}")) for k in range(5)]
     # one page with little text in the usual place and much elsewhere
