@@ -5,6 +5,7 @@ where the template's would if this were its first word on rights. Each template
 compresses its block as a raw dictionary; templates are ranked by the share of bytes they save, and
 the first whose wording surrounds the word on rights wins. Its differences in words are
 reported: up to ``TOLERATED_PERCENT`` of a template's words, so short notices must be exact.
+Words that tell one license from another, such as versions, never differ.
 
 The work for a text grows with its length and its words on rights, and needs no shuffle.
 
@@ -28,6 +29,10 @@ from servicebay.llm.tables import read_corpus
 
 TOLERATED_PERCENT = 10
 
+# A word, after the one before it, that decides which license is meant.
+DECISIVE = re.compile(r"(?:version|v|license) \d[\d.]*|.* v\d[\d.]*|gnu library"
+                      r"|.* \S*(?:lesser|affero|non-?commercial|share-?alike|no-?deriv)\S*")
+
 BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification, are permitted
 provided that the following conditions are met: 1. Redistributions of source code must retain the above copyright
 notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the
@@ -43,8 +48,18 @@ OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CA
 WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF
 THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 
+
+def gnu_notice(license: str, version: str, work: str = "program") -> str:
+    return f"""This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {license}
+as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later
+version."""
+
+
 # Wordings by which works state their license: (license, text).
 TEMPLATES = (
+    ("AGPL-3.0", "licensed under the GNU Affero General Public License, version 3."),
+    ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
+    ("AGPL-3.0-or-later", gnu_notice("Affero General Public License", "3")),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("BSD-2-Clause", f"{BSD_CONDITIONS} {BSD_DISCLAIMER}"),
     ("BSD-3-Clause", f"{BSD_CONDITIONS} {BSD_NAMES} {BSD_DISCLAIMER}"),
@@ -53,21 +68,41 @@ TEMPLATES = (
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-SA-4.0", "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("CC0-1.0", "Licensed under CC0 1.0."),
+    ("CC0-1.0", """To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring
+rights to this software to the public domain worldwide. This software is distributed without any warranty."""),
+    ("CC0-1.0", """To the greatest extent permitted by, but not in contravention of, applicable law, Affirmer hereby
+overtly, fully, permanently, irrevocably and unconditionally waives, abandons, and surrenders all of Affirmer's Copyright
+and Related Rights"""),
+    ("GPL-2.0", "licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    ("GPL-2.0-or-later", gnu_notice("General Public License", "2")),
     ("GPL-3.0", "licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0-or-later", """This program is free software: you can redistribute it and/or modify it under the terms of
-the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at
-your option) any later version."""),
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("GPL-3.0-or-later", gnu_notice("General Public License", "3")),
     ("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
 hereby granted, provided that the above copyright notice and this permission notice appear in all copies."""),
+    ("LGPL-2.0-or-later", gnu_notice("Library General Public License", "2", "library")),
+    ("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
+    ("LGPL-2.1-or-later", gnu_notice("Lesser General Public License", "2.1", "library")),
+    ("LGPL-3.0", "licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("LGPL-3.0-or-later", gnu_notice("Lesser General Public License", "3")),
     ("MIT", "Released under the MIT License."),
     ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
 limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software,
 and to permit persons to whom the Software is furnished to do so, subject to the following conditions: The above
 copyright notice and this permission notice shall be included in all copies or substantial portions of the Software."""),
+    ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
+was not distributed with this file, You can obtain one at"""),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("Unlicense", """This is free and unencumbered software released into the public domain. Anyone is free to copy, modify,
+publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any
+purpose, commercial or non-commercial, and by any means."""),
     ("all-rights-reserved", "All rights reserved."),
 )
-RIGHTS = re.compile(r"licen[sc]e|rights\s+reserved|redistribut|permission", re.IGNORECASE)
+RIGHTS = re.compile(r"licen[sc]e|rights\s+reserved|redistribut|permission|public\s+domain|waives|\bcc0\b", re.IGNORECASE)
 WORD = re.compile(r"\w+(?:[.-]\w+)*")
 FOUND = ("array<struct<license: string, line: int, start: int, end: int, saved: double, "
          "added: array<string>, missing: array<string>>>")
@@ -85,10 +120,15 @@ class Notice(NamedTuple):
     missing: list[str]
 
 
+def decides(words: list[str], at: int) -> bool:
+    """Whether word ``at`` tells one license from another."""
+    return DECISIVE.fullmatch(f"{words[at - 1] if at else ''} {words[at]}") is not None
+
+
 def wording(template: list[str], block: list[str], at: int) -> tuple[int, int, list[str], list[str]] | None:
     """(first, end, added, missing): where ``block`` holds the template's words around its word ``at``.
 
-    None if too many differ.
+    None if too many differ, or one that decides the license.
     """
     same = SequenceMatcher(None, template, block, autojunk=False).get_matching_blocks()[:-1]
     allowed = len(template) * TOLERATED_PERCENT // 100
@@ -100,10 +140,11 @@ def wording(template: list[str], block: list[str], at: int) -> tuple[int, int, l
         end = held[-1].b + held[-1].size
         in_template = {i for m in held for i in range(m.a, m.a + m.size)}
         in_block = {i for m in held for i in range(m.b, m.b + m.size)}
-        added = [block[i] for i in range(first, end) if i not in in_block]
-        missing = [w for i, w in enumerate(template) if i not in in_template]
-        if len(added) + len(missing) <= allowed and first <= at < end:
-            return first, end, added, missing
+        added = [i for i in range(first, end) if i not in in_block]
+        missing = [i for i in range(len(template)) if i not in in_template]
+        if (len(added) + len(missing) <= allowed and first <= at < end
+                and not any(decides(block, i) for i in added) and not any(decides(template, i) for i in missing)):
+            return first, end, [block[i] for i in added], [template[i] for i in missing]
     return None
 
 

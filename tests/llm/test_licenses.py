@@ -29,6 +29,17 @@ def test_differences_are_reported_and_limited():
     assert found("The license plate was washed with permission.") == []
 
 
+def test_words_that_decide_the_license_never_differ():
+    gpl = dict(licenses.TEMPLATES)["GPL-3.0-or-later"]
+    for new, name in (("General", "GPL-2.0-or-later"), ("Affero General", None), ("Lesser General", None)):
+        assert [n for n, _, _ in found(gpl.replace("General", new).replace("version 3", "version 2"))] == [name] * bool(name)
+    assert found(gpl.replace("GNU", "GNU Affero")) == [("AGPL-3.0-or-later", [], [])]
+    assert found(gpl.replace("version 3", "version 4")) == []
+    isc = dict(licenses.TEMPLATES)["ISC"]
+    assert found(isc.replace("any purpose", "any non-commercial purpose")) == []
+    assert found(isc.replace("any purpose", "any good purpose")) == [("ISC", ["good"], [])]
+
+
 def test_several_notices_in_one_text():
     text = "Photo: all rights reserved. This page is licensed under CC BY-SA 4.0. " * 300
     assert [n.license for n in FINDER.find(text)] == ["all-rights-reserved", "CC-BY-SA-4.0"] * 300
