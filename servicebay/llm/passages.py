@@ -28,7 +28,7 @@ copy, so its long texts are removed from both; an empty table gives an empty tab
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +50,7 @@ WORD = re.compile(rb"[^\x20\x09-\x0d]+")
 BLOCK_BYTES = 1 << 19
 MAX_STRINGS = 20_000
 ABSENT = 256
+View = Callable[[pa.Array], pa.Array]
 RUN = "row long, at long, windows int, lead int, anchor long, content long"
 
 
@@ -124,35 +125,32 @@ def row_name(docs: DataFrame) -> Column:
     return F.xxhash64(docs["doc_id"], docs["text"])
 
 
-def text_bytes(docs: DataFrame) -> DataFrame:
-    """(row, data): the bytes of each text."""
-    return docs.select(row_name(docs).alias("row"), F.coalesce("text", F.lit("")).cast("binary").alias("data"))
+def in_bytes(texts: pa.Array) -> pa.Array:
+    """The bytes of each text."""
+    return texts.cast(pa.binary())
 
 
-def text_words(docs: DataFrame) -> DataFrame:
-    """(row, data): the words of each text, as ``CODE`` bytes each."""
-    @F.arrow_udf("binary")
-    def code(texts: pa.Array) -> pa.Array:
-        out = []
-        for part in slices(texts):
-            pieces = pc.ascii_split_whitespace(pc.fill_null(part, ""))
-            ends = pieces.offsets.to_numpy().astype(np.int64)
-            found = pieces.values.slice(ends[0], ends[-1] - ends[0]).dictionary_encode()
-            words = found.dictionary.to_pylist()
-            codes = np.fromiter(map(xxhash.xxh32_intdigest, words), np.uint32, len(words))[found.indices.to_numpy()]
-            # white space at either end of a text leaves an empty piece
-            real = np.array([w != "" for w in words], bool)[found.indices.to_numpy()]
-            out += [codes[a:b][real[a:b]].tobytes() for a, b in zip((ends - ends[0]).tolist(), (ends[1:] - ends[0]).tolist())]
-        return pa.array(out, pa.binary())
-
-    return docs.select(row_name(docs).alias("row"), code("text").alias("data"))
-
-
-def text_runs(texts: DataFrame, length: int) -> DataFrame:
-    """The runs of all ``texts`` (row, data), with the fields of ``RUN``."""
+def in_words(texts: pa.Array) -> pa.Array:
+    """The words of each text, as ``CODE`` bytes each."""
+    out = []
+    for part in slices(texts):
+        pieces = pc.ascii_split_whitespace(part)
+        ends = pieces.offsets.to_numpy().astype(np.int64)
+        found = pieces.values.slice(ends[0], ends[-1] - ends[0]).dictionary_encode()
+        words, at = found.dictionary.to_pylist(), found.indices.to_numpy()
+        codes = np.fromiter(map(xxhash.xxh32_intdigest, words), np.uint32, len(words))[at]
+        # white space at either end of a text leaves an empty piece
+        real = np.array([w != "" for w in words], bool)[at]
+        ends -= ends[0]
+        out += [codes[a:b][real[a:b]].tobytes() for a, b in zip(ends.tolist(), ends[1:].tolist())]
+    return pa.array(out, pa.binary())
+
+
+def text_runs(docs: DataFrame, length: int, view: View) -> DataFrame:
+    """The runs of all texts (fields of ``RUN``)."""
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, rows = batch["data"], batch["row"].to_numpy()
+            texts, rows = view(batch["text"]), batch["row"].to_numpy()
             ends = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
             data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0]:ends[-1]]
             for text, *own in runs_of(data, ends - ends[0], length):
@@ -160,7 +158,7 @@ def text_runs(texts: DataFrame, length: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(rows[text]), *(pa.array(c).cast(k) for c, k in zip(own, kinds))],
                                                  ["row", "at", "windows", "lead", "anchor", "content"])
 
-    return texts.select("row", "data").mapInArrow(find, RUN)
+    return docs.select(row_name(docs).alias("row"), F.coalesce("text", F.lit("")).alias("text")).mapInArrow(find, RUN)
 
 
 def repeated_columns(strings: list[bytes], leads: np.ndarray, collection: np.ndarray, length: int) -> np.ndarray:
@@ -221,7 +219,7 @@ def sorted_spans(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.
         yield spans(pa.Table.from_batches(held))
 
 
-def edge_strings(texts: DataFrame, edges: DataFrame, length: int) -> DataFrame:
+def edge_strings(docs: DataFrame, edges: DataFrame, length: int, view: View) -> DataFrame:
     """The bytes of runs that share an anchor but differ in content.
 
     ``edges`` has the fields of ``RUN`` but ``content``, and ``crowded``: whether the anchor has too many runs to
@@ -229,13 +227,13 @@ def edge_strings(texts: DataFrame, edges: DataFrame, length: int) -> DataFrame:
     """
     wanted = edges.groupBy("row").agg(F.collect_list(F.struct("at", "windows", "lead", "anchor", "crowded")).alias("runs"))
     likely = likely_in(edges.select("row"))
-    texts = texts.where(likely("row")).join(wanted, "row")
+    texts = docs.select(row_name(docs).alias("row"), "text").where(likely("row")).join(wanted, "row")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.schema([("row", pa.int64()), ("at", pa.int64()), ("windows", pa.int32()), ("lead", pa.int32()),
                           ("anchor", pa.int64()), ("string", pa.binary()), ("names", pa.list_(pa.int64()))])
         for batch in batches:
-            for row, text, runs in zip(*(batch[c] for c in ("row", "data", "runs"))):
+            for row, text, runs in zip(batch["row"], view(batch["text"]), batch["runs"]):
                 data, out = text.as_py(), []
                 for run in runs.as_py():
                     own, names = data[run["at"]:run["at"] + run["windows"] - 1 + length], None
@@ -250,13 +248,13 @@ def edge_strings(texts: DataFrame, edges: DataFrame, length: int) -> DataFrame:
     return texts.mapInArrow(cut, "row long, at long, windows int, lead int, anchor long, string binary, names array<long>")
 
 
-def repeated_spans(texts: DataFrame, folder: str, length: int = LENGTH) -> DataFrame:
-    """(row, start, end): stretches of ``texts`` (row, data) that are covered by repeated strings of ``length`` bytes.
+def repeated_spans(docs: DataFrame, folder: str, length: int = LENGTH, view: View = in_bytes) -> DataFrame:
+    """(row, start, end): stretches of the texts that are covered by repeated strings of ``length`` bytes of their ``view``.
 
     They may overlap. ``length`` is at least ``GRAM``.
     """
-    spark = texts.sparkSession
-    text_runs(texts, length).write.parquet(f"{folder}/runs")
+    spark = docs.sparkSession
+    text_runs(docs, length, view).write.parquet(f"{folder}/runs")
     runs = spark.read.parquet(f"{folder}/runs")
     first = F.min(F.struct("row", "at", "windows", "lead")).alias("first")
     runs.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("n"), first).write.parquet(f"{folder}/contents")
@@ -265,7 +263,7 @@ def repeated_spans(texts: DataFrame, folder: str, length: int = LENGTH) -> DataF
     whole = copies.select("row", F.col("at").alias("start"), (F.col("at") + F.col("windows") - 1 + length).alias("end"))
     shared = contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("strings")).where("strings > 1")
     edges = contents.join(shared, "anchor").select("first.*", "anchor", (F.col("strings") > MAX_STRINGS).alias("crowded"))
-    edge_strings(texts, edges, length).write.parquet(f"{folder}/pieces")
+    edge_strings(docs, edges, length, view).write.parquet(f"{folder}/pieces")
     pieces = spark.read.parquet(f"{folder}/pieces")
     parts = (pieces.where("string is not null").select("row", "at", "windows", "lead", "anchor", "string")
              .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(lambda batches: sorted_spans(batches, length), "row long, start long, end long"))
@@ -303,9 +301,9 @@ def cut_repeats(docs: DataFrame, folder: str, over_words: int | None = None) ->
     however short the words are. Needs the columns doc_id and text; an existing column ``cut`` is replaced.
     Intermediate tables are written under ``folder``.
     """
-    found = repeated_spans(text_bytes(docs), folder).withColumn("words", F.lit(False))
+    found = repeated_spans(docs, folder).withColumn("words", F.lit(False))
     if over_words is not None:
-        found = found.union(repeated_spans(text_words(docs), f"{folder}/words", (over_words + 1) * CODE)
+        found = found.union(repeated_spans(docs, f"{folder}/words", (over_words + 1) * CODE, in_words)
                             .withColumn("words", F.lit(True)))
     found.groupBy("row").agg(
         F.sort_array(F.collect_set(F.struct("start", "end", "words"))).alias("_spans")).write.parquet(f"{folder}/spans")
