@@ -1,11 +1,11 @@
 """Byte-level BPE by a finite-state transducer, and streaming decoding.
 
-The transducer reads a word byte by byte. A state holds every way in which the
-bytes read so far can still turn out: the tokens not yet certain, and the start of
-a token that may go on. Of the ways that end at one place merging allows only one,
-so a state stays small. Tokens on which all ways agree are emitted at once; no token
-waits for more bytes than the longest token has. States and moves are worked out
-when a text first needs them and then kept, up to a stated number.
+The transducer reads a word byte by byte. Its state is the set of tokens that may have
+begun and not yet ended; their lengths tell where they began. Of the
+tokens that end at one place merging allows only one, behind the token that ends where
+it begins, so one way leads back from every place. Tokens that all ways share are
+emitted while reading; none waits for more bytes than a few of the longest tokens have.
+States and moves are worked out when a text first needs them and then kept.
 
 Whether two tokens can stand side by side is found by merging both of them in step
 and watching whether their touching parts would be joined first.
@@ -36,10 +36,14 @@ from servicebay.llm.tables import read_corpus
 RANKS = "byte_bpe_50k.tiktoken"
 # How the vocabulary's texts are split into words before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# What a task keeps: moves of the transducer, and ids of whole words. Beyond it the memory is filled anew.
-MOVES = 1 << 18
+# What a task keeps: which pairs of tokens can stand side by side, and ids of whole words. Beyond it the memory is
+# filled anew.
+PAIRS = 1 << 20
 WORDS = 1 << 18
-SINGLE = [bytes((b,)) for b in range(256)]
+# Ids must be below 2 to this power.
+ID_BITS = 24
+# Places held before shared tokens are emitted.
+LOOKAHEAD = 512
 # Longer words are not worth remembering.
 LONG_WORD = 64
 
@@ -56,69 +60,90 @@ class MergeTransducer:
     ``ranks`` must hold all 256 single bytes. Tokens that merging never makes are not used.
     """
 
-    def __init__(self, ranks: dict[bytes, int], limit: int = MOVES):
+    def __init__(self, ranks: dict[bytes, int], limit: int = PAIRS):
         self.ranks, self.limit = ranks, limit
         self.bytes = {rank: token for token, rank in ranks.items()}
-        # a part that may still become a longer token
-        self.open = {token[:k] for token in ranks for k in range(1, len(token))}
+        # the beginnings of tokens as a tree: where each byte leads, whether it goes on, and the token that ends there
+        self.grown: dict[int, int] = {}
+        self.goes_on, self.ends, self.lengths = [True], [None], [0]
+        for token, rank in ranks.items():
+            node = 0
+            for length, byte in enumerate(token, 1):
+                self.goes_on[node] = True
+                after = self.grown.get(node << 8 | byte)
+                if after is None:
+                    after = self.grown[node << 8 | byte] = len(self.ends)
+                    self.goes_on.append(False)
+                    self.ends.append(None)
+                    self.lengths.append(length)
+                node = after
+            self.ends[node] = rank
         self.edges: dict[int, tuple[list, list] | None] = {}
-        self._restart()
-
-    def _restart(self) -> None:
-        # a state: the token emitted last, and the ways (uncertain tokens, open bytes)
-        start = (None, (((), b""),))
-        self.states, self.numbers = [start], {start: 0}
-        self.moves: dict[int, tuple[int, tuple[int, ...]]] = {}
-        self.rest: list[tuple[int, ...]] = [()]
+        self.fits: dict[int, bool] = {}
+        # a state: the begun tokens, the longest first, and 0 for one that begins here
+        self.states, self.numbers = [(0,)], {(0,): 0}
+        self.moves: dict[int, tuple[int, tuple[tuple[int, int], ...]]] = {}
 
     def encode(self, word: bytes) -> list[int]:
-        if len(self.moves) > self.limit:
-            self._restart()
-        state, out, moves = 0, [], self.moves
+        if len(self.fits) > self.limit:
+            self.fits.clear()
+        out: list[int] = []
+        # the token that ends at each place since the last emitted one
+        tokens = [-1]
+        state, moves, fits = 0, self.moves, self.fits
         for byte in word:
             move = moves.get(state << 8 | byte)
             if move is None:
-                if len(moves) > 2 * self.limit:  # within one very long word: keep only where it stands
-                    here = self.states[state]
-                    self._restart()
-                    state, moves = self._number(here), self.moves
                 move = self._move(state, byte)
-            state, emitted = move
-            if emitted:
-                out += emitted
-        out += self.rest[state]
-        return out
-
-    def _number(self, state: tuple) -> int:
-        number = self.numbers.get(state)
-        if number is None:
-            number = self.numbers[state] = len(self.states)
-            self.states.append(state)
-            self.rest.append(state[1][-1][0])  # the way that ends here comes last
-        return number
-
-    def _move(self, number: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        last, ways = self.states[number]
-        after, ended, letter = [], None, SINGLE[byte]
-        for tokens, part in ways:
-            grown = part + letter
-            if grown in self.open:
-                after.append((tokens, grown))
-            if ended is None:
-                token = self.ranks.get(grown)
+            state, ending = move
+            for length, token in ending:
+                before = tokens[-length]
+                fit = fits.get(before << ID_BITS | token)
+                if fit is None:
+                    fit = fits[before << ID_BITS | token] = before < 0 or self.stay_apart(before, token)
+                if fit:
+                    break
+            tokens.append(token)
+            if len(tokens) > LOOKAHEAD:
+                tokens = self._emit(out, tokens, state)
+        return out + self._way_back(tokens, len(tokens) - 1)
+
+    def _way_back(self, tokens: list[int], place: int) -> list[int]:
+        """The tokens that lead to ``place``."""
+        found = []
+        while place:
+            found.append(tokens[place])
+            place -= len(self.bytes[tokens[place]])
+        return found[::-1]
+
+    def _emit(self, out: list[int], tokens: list[int], state: int) -> list[int]:
+        """Emit what all ways share, and keep the places behind it."""
+        ways = {len(tokens) - 1 - self.lengths[begun] for begun in self.states[state]}
+        while len(ways) > 1:
+            last = max(ways)
+            ways.remove(last)
+            ways.add(last - len(self.bytes[tokens[last]]))
+        shared, = ways
+        out += self._way_back(tokens, shared)
+        return tokens[shared:]
+
+    def _move(self, state: int, byte: int) -> tuple[int, tuple[tuple[int, int], ...]]:
+        """The next state, and the tokens that can end here with their lengths."""
+        after, ending = [], []
+        for begun in self.states[state]:
+            grown = self.grown.get(begun << 8 | byte)
+            if grown is not None:
+                if self.goes_on[grown]:
+                    after.append(grown)
+                token = self.ends[grown]
                 if token is not None and self._edges(token):
-                    before = tokens[-1] if tokens else last
-                    if before is None or self.stay_apart(before, token):
-                        ended = (*tokens, token), b""
-        after.append(ended)
-        shared = ()
-        if after[0][0]:
-            # what all ways share is certain
-            shared = os.path.commonprefix([tokens for tokens, _ in after])
-            if shared:
-                last = shared[-1]
-                after = [(tokens[len(shared):], part) for tokens, part in after]
-        move = self.moves[number << 8 | byte] = self._number((last, tuple(after))), shared
+                    ending.append((self.lengths[grown], token))
+        after = (*after, 0)
+        number = self.numbers.get(after)
+        if number is None:
+            number = self.numbers[after] = len(self.states)
+            self.states.append(after)
+        move = self.moves[state << 8 | byte] = number, tuple(ending)
         return move
 
     def stay_apart(self, left: int, right: int) -> bool:
