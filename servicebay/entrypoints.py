@@ -28,12 +28,15 @@ from servicebay.operators import (
     learning,
     linkage,
     lookups,
+    margins,
+    merging,
     quality,
     removals,
     reports,
 )
-from servicebay.plans import load, refresh
+from servicebay.plans import load, refresh, requests
 from servicebay.plans.changes import write_change
+from servicebay.schema import TABLES
 from servicebay.sources.tables import Tables
 from servicebay.streaming import jobs as streams
 from servicebay.streaming.source import stream_table
@@ -477,6 +480,21 @@ def material_purchase_plan(spark: SparkSession, root: str) -> DataFrame:
     return analytics.material_purchase_plan(_t(spark, root))
 
 
+def service_margins(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue of each service less its share of the materials its completed orders used."""
+    return margins.service_margins(_t(spark, root))
+
+
+def reserve_stock_for_orders(spark: SparkSession, root: str) -> DataFrame:
+    """The stock shared among open orders by date, and which orders can start."""
+    return analytics.reserve_stock_for_orders(_t(spark, root))
+
+
+def orders_after_retirement(spark: SparkSession, root: str) -> DataFrame:
+    """Orders of retired cars, telling those taken after the retirement from legal history."""
+    return changes.orders_after_retirement(_t(spark, root))
+
+
 def services_bought_together(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of services on the same order and how much more often than chance they meet."""
     return analytics.services_bought_together(_t(spark, root))
@@ -514,6 +532,22 @@ def forecast_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 # --- whole-log and whole-report jobs ----------------------------------------
 
+def apply_request_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Apply all request logs, publish the next state of the nine tables, and count what changed in each."""
+    out_root = new_output_dir(spark, "apply_request_logs", _dataset(root))
+    return requests.apply_request_logs(spark, root, out_root, _run_id(spark))
+
+
+def merge_duplicate_clients(spark: SparkSession, root: str) -> DataFrame:
+    """Merge client records of the same customer; write clients, cars, orders and where each merged record went."""
+    merge, out = merging.merge_duplicate_clients(_t(spark, root)), _out(spark, root, "merge_duplicate_clients")
+    for name, df in {**merge.tables, "merged_client": merge.merged}.items():
+        df.write.mode("overwrite").parquet(os.path.join(out, name))
+    written = Tables(spark, **{name: spark.read.schema(TABLES[name].schema).parquet(os.path.join(out, name))
+                               for name in merge.tables})
+    return merging.merged_client_report(written, spark.read.schema(merge.merged.schema).parquet(os.path.join(out, "merged_client")))
+
+
 def apply_removal_requests(spark: SparkSession, root: str) -> DataFrame:
     """Apply the removal log in call order and write every resulting table."""
     return _write(spark, root, "apply_removal_requests", removals.apply_removal_requests(_t(spark, root)))

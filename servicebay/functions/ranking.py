@@ -33,3 +33,19 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position")
     return (tagged.withColumn("_part", part).join(F.broadcast(offsets), "_part")
             .withColumn(name, (F.col("_offset") + low + 1).cast("long"))
             .drop("_tag", "_part", "_offset"))
+
+
+def running_total(df: DataFrame, key: str, order: list[Column], value: str, name: str = "total_before") -> DataFrame:
+    """``df`` with ``name`` = the sum of ``value`` over the earlier rows of the same ``key``.
+
+    ``key`` must not be NULL and ``order`` must be total. A key may hold most rows: a range sort on key and order spreads it over many tasks, each sums its own stretch, and
+    the stretches before it are added from a table with one row per key and task.
+    """
+    sorted_rows = cut_lineage(df.orderBy(key, *order).withColumn("_part", F.spark_partition_id()))
+    stretches = sorted_rows.groupBy(key, "_part").agg(F.sum(value).alias("_sum"))
+    earlier = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = stretches.select(key, "_part", F.sum("_sum").over(earlier).alias("_before"))
+    within = Window.partitionBy(key, "_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return (sorted_rows.withColumn("_within", F.sum(value).over(within)).join(before, [key, "_part"])
+            .withColumn(name, F.coalesce("_before", F.lit(0)) + F.coalesce("_within", F.lit(0)))
+            .drop("_part", "_before", "_within"))

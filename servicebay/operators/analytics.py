@@ -35,7 +35,7 @@ from servicebay.functions.expressions import (
     usage_rows,
     whole_days_between,
 )
-from servicebay.functions.ranking import global_position
+from servicebay.functions.ranking import global_position, running_total
 from servicebay.schema import DEFAULT_AS_OF, OPEN_STATUSES
 from servicebay.sources.tables import Tables, bounded_broadcast
 from servicebay.workspace import cut_lineage
@@ -337,6 +337,18 @@ FROM e FULL JOIN a ON e.order_id = a.order_id AND e.material_id = a.material_id
 """
 
 
+def open_order_needs(t: Tables) -> DataFrame:
+    """order_id, material_id and ``needed``: what open orders still need by the norms, where that is more than 0."""
+    open_orders = t.service_order.where(F.col("status").isin(*OPEN_STATUSES)).select("order_id")
+    return (usage_vs_norms(t, open_orders).where("expected > actual")
+            .select("order_id", "material_id", (-F.col("difference")).cast(T.DecimalType(38, 3)).alias("needed")))
+
+
+def stock_on_hand():
+    """The recorded stock, with nothing for a missing or negative one."""
+    return F.greatest(F.coalesce("stock_quantity", F.lit(0)), F.lit(0))
+
+
 def material_purchase_plan(t: Tables) -> DataFrame:
     """What open orders still need of each material by the norms, and what to buy beyond the stock.
 
@@ -344,10 +356,9 @@ def material_purchase_plan(t: Tables) -> DataFrame:
     used more than its norm needs nothing further and lowers no other order's need.
     """
     quantity = T.DecimalType(38, 3)
-    open_orders = t.service_order.where(F.col("status").isin(*OPEN_STATUSES)).select("order_id")
-    needs = (usage_vs_norms(t, open_orders).where("expected > actual")
-             .groupBy("material_id").agg((-F.sum("difference")).cast(quantity).alias("needed")))
-    on_hand = F.greatest(F.coalesce("stock_quantity", F.lit(0)), F.lit(0))
+    needs = (open_order_needs(t)
+             .groupBy("material_id").agg(F.sum("needed").cast(quantity).alias("needed")))
+    on_hand = stock_on_hand()
     to_buy = F.greatest(F.col("needed") - on_hand, F.lit(0)).cast(quantity)
     return (t.material.join(needs, "material_id").withColumn("to_buy", to_buy)
             .select("material_id", "material_name", "unit", "supplier", "stock_quantity", "needed", "to_buy",
@@ -366,6 +377,39 @@ SELECT material_id, material_name, unit, supplier, stock_quantity, CAST(needed A
 """
 
 
+def reserve_stock_for_orders(t: Tables) -> DataFrame:
+    """Share each material's stock among the open orders that need it, the earliest order first.
+
+    An order gets its need or what is left, and can start when it gets all it needs of every material. The running
+    sum of earlier needs is spread over many tasks, since most orders need the everyday materials.
+    """
+    quantity = T.DecimalType(38, 3)
+    dates = t.service_order.where(F.col("status").isin(*OPEN_STATUSES)).select("order_id", "order_date")
+    needs = open_order_needs(t).join(dates, "order_id")
+    queued = running_total(needs, "material_id", [F.asc_nulls_last("order_date"), F.asc("order_id")], "needed")
+    stock = t.small("material").select("material_id", stock_on_hand().alias("stock"))
+    left = F.greatest(F.coalesce("stock", F.lit(0)) - F.col("total_before"), F.lit(0))
+    reserved = F.least(F.col("needed"), left).cast(quantity)
+    # an order needs no more materials than the norms of its services name
+    of_order = Window.partitionBy("order_id")
+    return (queued.join(stock, "material_id", "left").withColumn("reserved", reserved)
+            .select("order_id", "material_id", "needed", "reserved",
+                    F.bool_and(F.col("reserved") == F.col("needed")).over(of_order).alias("can_start")))
+
+
+RESERVE_STOCK_FOR_ORDERS_SQL = f"""
+WITH n AS (SELECT v.order_id, v.material_id, o.order_date, v.expected - v.actual AS needed FROM ({USAGE_VS_NORMS_SQL}) v
+           JOIN service_order o USING (order_id) WHERE o.status IN ('pending', 'in_progress') AND v.expected > v.actual),
+q AS (SELECT n.*, GREATEST(COALESCE(m.stock_quantity, 0), 0) AS stock,
+             COALESCE(SUM(needed) OVER (PARTITION BY n.material_id ORDER BY order_date NULLS LAST, order_id
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS earlier
+      FROM n LEFT JOIN material m ON n.material_id = m.material_id),
+r AS (SELECT *, LEAST(needed, GREATEST(stock - earlier, 0)) AS reserved FROM q)
+SELECT order_id, material_id, CAST(needed AS DECIMAL(38,3)) AS needed, CAST(reserved AS DECIMAL(38,3)) AS reserved,
+       BOOL_AND(reserved = needed) OVER (PARTITION BY order_id) AS can_start FROM r
+"""
+
+
 def services_bought_together(t: Tables) -> DataFrame:
     """Pairs of services on the same order, with how much more often than chance they meet.
 

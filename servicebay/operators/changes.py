@@ -117,7 +117,7 @@ def deactivate_cars(t: Tables, requests: DataFrame | None = None) -> Change:
                  "car_id", "_busy")
     judged = req.join(busy, "car_id", "left").withColumn(
         "reason", F.when(F.col("_busy"), F.lit("has_open_orders")))
-    verdicts = judged.select("request_seq", "car_id", F.col("reason").isNull().alias("accepted"), "reason")
+    verdicts = cut_lineage(judged.select("request_seq", "car_id", F.col("reason").isNull().alias("accepted"), "reason"))
     retired = _flag(verdicts.where("accepted"), "car_id", "_retire")
     car = (t.car.join(retired, "car_id", "left")
            .withColumn("is_active", F.when(F.col("_retire"), F.lit(False)).otherwise(F.col("is_active")))
@@ -125,6 +125,20 @@ def deactivate_cars(t: Tables, requests: DataFrame | None = None) -> Change:
     return Change(verdicts, {"car": car})
 
 
+def orders_after_retirement(t: Tables) -> DataFrame:
+    """Orders of retired cars, and whether each was taken after the car was retired.
+
+    A car is retired by its earliest accepted request. Orders are the stored ones and those that the log opens;
+    both logs are judged by the tables as given. Only orders of retired cars, which are few, are kept from the scan.
+    """
+    times = t.removal_request.select("request_seq", "requested_at")
+    retired = (deactivate_cars(t).verdicts.where(F.col("accepted") & F.col("car_id").isNotNull()).join(times, "request_seq")
+               .groupBy("car_id").agg(F.min("requested_at").alias("retired_at")))
+    return (open_orders(t).tables["service_order"].join(retired, "car_id")
+            .select("order_id", "car_id", "order_date", "retired_at",
+                    (F.col("order_date") > F.col("retired_at")).alias("after_retirement")))
+
+
 # ---------------------------------------------------------------------------
 # opening orders
 
@@ -216,10 +230,10 @@ def set_order_status(t: Tables, requests: DataFrame | None = None, revalidate: b
     checks = vehicle_ok_orders(t.service_order.join(named, "order_id", "left_semi"), t.car)
     r = req.join(checks, "order_id", "left")
     vehicle_bad = F.col("_vehicle_ok").isNotNull() & ~F.col("_vehicle_ok") if revalidate else F.lit(False)
-    r = r.withColumn("reason", _reason(
+    r = cut_lineage(r.withColumn("reason", _reason(
         (too_long("status", 20), "value_too_long"),
         (vehicle_bad, "order_vehicle_invalid"),
-        (F.col("status").isNotNull() & ~F.coalesce(is_valid_status(), F.lit(False)), "valid_status")))
+        (F.col("status").isNotNull() & ~F.coalesce(is_valid_status(), F.lit(False)), "valid_status"))))
     verdicts = r.select("request_seq", "order_id", F.col("reason").isNull().alias("accepted"), "reason")
     latest = (r.where(F.col("reason").isNull() & F.col("order_id").isNotNull())
               .groupBy("order_id")
@@ -298,3 +312,13 @@ SELECT q.request_seq, q.order_id, reason IS NULL AS accepted, reason FROM (
                         THEN 'valid_status' END AS reason
   FROM order_request q WHERE q.action = 'status') q
 """
+
+ORDERS_AFTER_RETIREMENT_SQL = f"""
+WITH r AS (SELECT v.car_id, MIN(q.requested_at) AS retired_at FROM ({DEACTIVATE_CARS_SQL}) v
+           JOIN removal_request q USING (request_seq) WHERE v.accepted AND v.car_id IS NOT NULL GROUP BY 1),
+o AS (SELECT order_id, car_id, order_date FROM service_order
+      UNION ALL SELECT v.order_id, v.car_id, q.requested_at FROM ({OPEN_ORDERS_SQL}) v
+                JOIN order_request q USING (request_seq) WHERE v.accepted)
+SELECT o.order_id, car_id, o.order_date, r.retired_at, o.order_date > r.retired_at AS after_retirement
+FROM o JOIN r USING (car_id)
+"""

@@ -4,6 +4,7 @@ import pytest
 
 from servicebay.operators import analytics as A
 from servicebay.operators import lookups as L
+from servicebay.operators import margins as M
 from servicebay.schema import TABLES
 from servicebay.sources import Tables
 from tests.compare import assert_same
@@ -24,6 +25,8 @@ CASES = [
     (A.client_lifetime_value, A.CLIENT_LIFETIME_VALUE_SQL),
     (A.employee_material_usage, A.EMPLOYEE_MATERIAL_USAGE_SQL),
     (A.material_purchase_plan, A.MATERIAL_PURCHASE_PLAN_SQL),
+    (A.reserve_stock_for_orders, A.RESERVE_STOCK_FOR_ORDERS_SQL),
+    (M.service_margins, M.SERVICE_MARGINS_SQL),
     (A.services_bought_together, A.SERVICES_BOUGHT_TOGETHER_SQL),
     (A.order_line_totals, A.ORDER_LINE_TOTALS_SQL),
     (A.order_total_mismatch, A.ORDER_TOTAL_MISMATCH_SQL),
@@ -55,7 +58,7 @@ def test_analytics_match_sql(t, duck01, fn, sql):
     assert_same(fn(t), duck01, sql)
 
 
-@pytest.mark.parametrize("fn,sql", CASES[:25], ids=[c[0].__name__ for c in CASES[:25]])
+@pytest.mark.parametrize("fn,sql", CASES[:27], ids=[c[0].__name__ for c in CASES[:27]])
 def test_analytics_on_odd_rows(spark, odd, duck_odd, fn, sql):
     assert_same(fn(Tables(spark, odd)), duck_odd, sql)
 

@@ -22,6 +22,7 @@ def t(spark, sf01):
     (lambda t: C.create_orders_default_car(t).verdicts, C.CREATE_ORDERS_DEFAULT_CAR_SQL),
     (lambda t: C.open_orders(t).verdicts, C.OPEN_ORDERS_SQL),
     (lambda t: C.set_order_status(t).verdicts, C.SET_ORDER_STATUS_SQL),
+    (C.orders_after_retirement, C.ORDERS_AFTER_RETIREMENT_SQL),
     (lambda t: D.delete_cascade(t, "client").verdicts, D.DELETE_CLIENTS_CASCADE_SQL),
     (lambda t: D.delete_cascade(t, "car").verdicts, D.DELETE_CARS_CASCADE_SQL),
     (lambda t: D.delete_cascade(t, "service_order").verdicts, D.DELETE_ORDERS_CASCADE_SQL),
@@ -38,6 +39,7 @@ def test_changes_on_odd_rows(spark, odd, duck_odd):
     t = Tables(spark, odd)
     assert_same(C.register_cars(t).verdicts, duck_odd, C.REGISTER_CARS_SQL)
     assert_same(C.open_orders(t).verdicts, duck_odd, C.OPEN_ORDERS_SQL)
+    assert_same(C.orders_after_retirement(t), duck_odd, C.ORDERS_AFTER_RETIREMENT_SQL)
     assert_same(D.delete_cascade(t, "client").verdicts, duck_odd, D.DELETE_CLIENTS_CASCADE_SQL)
 
 

@@ -1,10 +1,12 @@
 """Distributed numbering against plain sorted numbering, for random inputs and splits."""
 
+import random
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from servicebay.functions.ranking import global_position
+from servicebay.functions.ranking import global_position, running_total
 from servicebay.operators.quality import assign_keys
 
 SETTINGS = settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -37,3 +39,15 @@ def test_assign_keys_with_a_dense_cluster(spark):
     df = spark.createDataFrame([(s,) for s in seqs], "request_seq long").repartition(8)
     got = {r.request_seq: r.k for r in assign_keys(df, "request_seq", 0, "k").collect()}
     assert got == {s: i for i, s in enumerate(sorted(seqs), 1)}
+
+
+def test_running_total_of_a_key_with_most_rows(spark):
+    rng = random.Random(4)
+    rows = [(1 if rng.random() < 0.8 else rng.randrange(2, 9), k, rng.randrange(5)) for k in range(3000)]
+    seen, want = {}, {}
+    for key, k, value in sorted(rows, key=lambda r: r[1]):
+        want[k] = seen.get(key, 0)
+        seen[key] = want[k] + value
+    table = spark.createDataFrame(rows, "key long, k long, value long").repartition(6)
+    got = {r.k: r.total_before for r in running_total(table, "key", [F.asc("k")], "value").collect()}
+    assert got == want
