@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,7 @@ from servicebay.operators import (
     lookups,
     margins,
     merging,
+    pseudonyms,
     quality,
     removals,
     reports,
@@ -495,6 +497,31 @@ def orders_after_retirement(spark: SparkSession, root: str) -> DataFrame:
     return changes.orders_after_retirement(_t(spark, root))
 
 
+def return_time_by_service(spark: SparkSession, root: str) -> DataFrame:
+    """Share of cars still away by days since each service, counting those not back yet."""
+    return analytics.return_time_by_service(_t(spark, root))
+
+
+def find_cars_by_misread_plate(spark: SparkSession, root: str) -> DataFrame:
+    """Cars that may be meant by plates with one wrong character; each car's plate gives one such reading."""
+    t = _t(spark, root)
+    return lookups.find_misread_plates(t, lookups.sample_misreadings(t))
+
+
+def pseudonymised_copy(spark: SparkSession, root: str) -> DataFrame:
+    """Write all business tables without names, phones, emails and plates; return the replacements.
+
+    The secret is the setting ``spark.servicebay.pseudonymSecret``; without it every run draws a new one.
+    """
+    t, out = _t(spark, root), _out(spark, root, "pseudonymised_copy")
+    secret = spark.conf.get("spark.servicebay.pseudonymSecret", None) or secrets.token_hex(32)
+    copy = pseudonyms.pseudonymised(t, secret)
+    for name in TABLES:
+        copy.get(name).write.mode("overwrite").parquet(os.path.join(out, name))
+    return pseudonyms.replacements(Tables(spark, **{
+        name: spark.read.schema(TABLES[name].schema).parquet(os.path.join(out, name)) for name in pseudonyms.PERSONAL}))
+
+
 def services_bought_together(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of services on the same order and how much more often than chance they meet."""
     return analytics.services_bought_together(_t(spark, root))

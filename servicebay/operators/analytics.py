@@ -502,6 +502,43 @@ WHERE prev_order_id IS NOT NULL
 """
 
 
+def return_time_by_service(t: Tables, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """How soon cars come back after each service, as a survival curve that counts cars not back yet.
+
+    A visit lasts until the car's next one, or without one until ``as_of``, and counts for each of its services.
+    Visits shrink to counts per service and day before any running figure is taken.
+    """
+    orders = t.service_order.where(F.col("order_date") < ts_literal(as_of))
+    back = (car_visit_intervals(t.with_tables(service_order=orders))
+            .select(F.col("prev_order_id").alias("order_id"), F.col("gap_days").alias("day"), F.lit(1).alias("back")))
+    newest = F.max(F.struct("order_date", "order_id")).alias("last")
+    away = (orders.where(is_completed() & F.col("car_id").isNotNull()).groupBy("car_id").agg(newest)
+            .select("last.order_id", whole_days_between(F.col("last.order_date"), ts_literal(as_of)).alias("day"),
+                    F.lit(0).alias("back")))
+    services = t.order_service.where(F.col("service_id").isNotNull()).select("order_id", "service_id").distinct()
+    days = (back.unionByName(away).join(services, "order_id").groupBy("service_id", "day")
+            .agg(F.count(F.lit(1)).alias("visits"), F.sum("back").alias("returned")))
+    by_day = Window.partitionBy("service_id").orderBy("day")
+    later = by_day.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (days.withColumn("at_risk", F.sum("visits").over(later)).where("returned > 0")
+            .select("service_id", F.col("day").cast("int").alias("day"), "at_risk", "returned",
+                    F.product(1 - F.col("returned") / F.col("at_risk")).over(so_far).alias("not_back")))
+
+
+RETURN_TIME_BY_SERVICE_SQL = """
+WITH v AS (SELECT order_id, LEAD(order_date) OVER (PARTITION BY car_id ORDER BY order_date, order_id) AS next_date, order_date
+           FROM service_order WHERE status = 'completed' AND car_id IS NOT NULL AND order_date < TIMESTAMP '2027-01-01'),
+d AS (SELECT l.service_id, next_date IS NOT NULL AS back, CAST(floor(date_diff('microsecond', order_date,
+             COALESCE(next_date, TIMESTAMP '2027-01-01')) / 86400000000.0) AS INT) AS day
+      FROM v JOIN (SELECT DISTINCT order_id, service_id FROM order_service) l USING (order_id)),
+c AS (SELECT service_id, day, COUNT(*) FILTER (back) AS returned,
+             SUM(COUNT(*)) OVER (PARTITION BY service_id ORDER BY day DESC) AS at_risk FROM d GROUP BY 1, 2)
+SELECT a.service_id, a.day, a.at_risk, a.returned, PRODUCT(1 - b.returned / b.at_risk) AS not_back
+FROM c a JOIN c b ON a.service_id = b.service_id AND b.day <= a.day WHERE a.returned > 0 GROUP BY 1, 2, 3, 4
+"""
+
+
 def open_orders_aging(t: Tables, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Open orders with their age in whole days at ``as_of`` and an age band."""
     age = whole_days_between(F.col("order_date"), ts_literal(as_of))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from servicebay.schema import OPEN_STATUSES, TABLES
+from servicebay.functions.expressions import normalized_plate
 from servicebay.sources.tables import Tables
 
 
@@ -37,6 +38,41 @@ def lookup_cars_by_plate(t: Tables, requests: DataFrame | None = None) -> DataFr
     return req.join(cars, "license_plate", "inner").select("request_seq", "car_id", "client_id", "is_active")
 
 
+def with_gaps(df: DataFrame, plate: str) -> DataFrame:
+    """``df`` once per ``gapped`` form of its plate: whole, and without each of its characters."""
+    n = F.length(plate)
+    cut = F.transform(F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
+                      lambda k: F.concat(F.substring(F.col(plate), F.lit(1), k - 1), F.substring(F.col(plate), k + 1, n)))
+    return df.withColumn("gapped", F.explode(F.array_distinct(F.array_append(cut, F.col(plate)))))
+
+
+def find_misread_plates(t: Tables, readings: DataFrame) -> DataFrame:
+    """Cars whose plate is a reading (reading_of, reading) but for one character missing, added or misread.
+
+    Plates within one error of each other are equal once one character of each, or of one, is left out. So all
+    candidates meet in an ordinary join on such shortened forms, and the edit distance decides. Only different
+    texts are compared; cars with the same plate join afterwards.
+    """
+    cars = t.car.select("car_id", "license_plate", normalized_plate().alias("plate")).where("plate IS NOT NULL")
+    readings = readings.where("reading IS NOT NULL")
+    pairs = (with_gaps(readings.select("reading").distinct(), "reading")
+             .join(with_gaps(cars.select("plate").distinct(), "plate"), "gapped")
+             .select("reading", "plate").distinct()
+             .withColumn("errors", F.levenshtein("reading", "plate")).where("errors <= 1"))
+    return (readings.join(pairs, "reading").join(cars, "plate")
+            .select("reading_of", "car_id", "license_plate", "errors"))
+
+
+def sample_misreadings(t: Tables) -> DataFrame:
+    """One misread plate per car: a character, chosen by car_id, is lost (even ids) or read as 7 (odd ids)."""
+    plate, n = F.col("plate"), F.length("plate")
+    at = (F.col("car_id") % n).cast("int") + 1
+    read = F.when(F.col("car_id") % 2 == 0, "").otherwise("7")
+    return (t.car.select("car_id", normalized_plate().alias("plate")).where(n > 1)
+            .select(F.col("car_id").alias("reading_of"),
+                    F.concat(F.substring(plate, F.lit(1), at - 1), read, F.substring(plate, at + 1, n)).alias("reading")))
+
+
 def lookup_cars_by_client(t: Tables, requests: DataFrame | None = None) -> DataFrame:
     """All cars, active or not, of the clients who appear in the registration log."""
     requests = t.car_request if requests is None else requests
@@ -84,3 +120,13 @@ LOOKUP_ORDERS_BY_STATUS_SQL = """
 SELECT order_id, client_id, car_id, employee_id, order_date, status FROM service_order
 WHERE status IN ('pending', 'in_progress')
 """
+
+# DuckDB compares bytes, so letters are written in Latin here.
+FIND_MISREAD_PLATES_SQL = r"""
+WITH c AS (SELECT car_id, license_plate, translate(regexp_replace(upper(license_plate), '\s+', '', 'g'),
+                                                   'АВЕКМНОРСТУХ', 'ABEKMHOPCTYX') AS plate FROM car WHERE license_plate IS NOT NULL),
+r AS (SELECT car_id AS reading_of, substr(plate, 1, (car_id % length(plate))::INT) || CASE WHEN car_id % 2 = 0 THEN '' ELSE '7' END
+             || substr(plate, (car_id % length(plate))::INT + 2) AS reading FROM c WHERE length(plate) > 1)
+SELECT reading_of, car_id, license_plate, levenshtein(reading, plate) AS errors
+FROM r JOIN c ON abs(length(reading) - length(plate)) <= 1 AND levenshtein(reading, plate) <= 1
+"""

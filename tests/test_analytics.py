@@ -15,6 +15,10 @@ def t(spark, sf01):
     return Tables(spark, sf01)
 
 
+def misread(t):
+    return L.find_misread_plates(t, L.sample_misreadings(t))
+
+
 CASES = [
     (A.revenue_by_brand_month, A.REVENUE_BY_BRAND_MONTH_SQL),
     (A.daily_revenue_running_total, A.DAILY_REVENUE_RUNNING_TOTAL_SQL),
@@ -26,6 +30,8 @@ CASES = [
     (A.employee_material_usage, A.EMPLOYEE_MATERIAL_USAGE_SQL),
     (A.material_purchase_plan, A.MATERIAL_PURCHASE_PLAN_SQL),
     (A.reserve_stock_for_orders, A.RESERVE_STOCK_FOR_ORDERS_SQL),
+    (A.return_time_by_service, A.RETURN_TIME_BY_SERVICE_SQL),
+    (misread, L.FIND_MISREAD_PLATES_SQL),
     (M.service_margins, M.SERVICE_MARGINS_SQL),
     (A.services_bought_together, A.SERVICES_BOUGHT_TOGETHER_SQL),
     (A.order_line_totals, A.ORDER_LINE_TOTALS_SQL),
@@ -58,7 +64,7 @@ def test_analytics_match_sql(t, duck01, fn, sql):
     assert_same(fn(t), duck01, sql)
 
 
-@pytest.mark.parametrize("fn,sql", CASES[:27], ids=[c[0].__name__ for c in CASES[:27]])
+@pytest.mark.parametrize("fn,sql", CASES[:29], ids=[c[0].__name__ for c in CASES[:29]])
 def test_analytics_on_odd_rows(spark, odd, duck_odd, fn, sql):
     assert_same(fn(Tables(spark, odd)), duck_odd, sql)
 
