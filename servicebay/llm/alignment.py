@@ -40,6 +40,7 @@ from tokenizers import Tokenizer
 
 from servicebay.llm.bpe import byte_characters, slices
 from servicebay.llm.tables import read_corpus
+from servicebay.llm.workers import collect_rarely
 from servicebay.workspace import new_output_dir
 
 BYTE_LEVEL = "byte_bpe_50k.json"
@@ -169,6 +170,7 @@ def align(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
+        collect_rarely()
         aligner = Aligner(byte_level, pieces)
         for batch in batches:
             start = 0

@@ -25,27 +25,28 @@ import hashlib
 import math
 import os
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from servicebay.llm.bpe import slices
 from servicebay.llm.tables import read_corpus
+from servicebay.llm.workers import collect_rarely
 
 RANKS = "byte_bpe_50k.tiktoken"
 # How the vocabulary's texts are split into words before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# What a task keeps: which pairs of tokens can stand side by side, and ids of whole words. Beyond it the memory is
-# filled anew.
+# For how many pairs of tokens a task keeps whether they can stand side by side. Beyond it the memory is filled anew.
 PAIRS = 1 << 20
-WORDS = 1 << 18
 # Ids must be below 2 to this power.
 ID_BITS = 24
 # Places held before shared tokens are emitted.
 LOOKAHEAD = 512
-# Longer words are not worth remembering.
-LONG_WORD = 64
+# Texts are encoded in slices of about this many bytes, which bounds a task's memory.
+SLICE_BYTES = 8 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -82,31 +83,53 @@ class MergeTransducer:
         self.fits: dict[int, bool] = {}
         # a state: the begun tokens, the longest first, and 0 for one that begins here
         self.states, self.numbers = [(0,)], {(0,): 0}
-        self.moves: dict[int, tuple[int, tuple[tuple[int, int], ...]]] = {}
+        self.moves: dict[int, tuple[int, tuple[tuple[int, int], ...], int]] = {}
 
     def encode(self, word: bytes) -> list[int]:
+        out: list[int] = []
+        # the token that ends at each place since the last emitted one, and the state there
+        tokens, states = [-1], [0]
+        for start in range(0, len(word), LOOKAHEAD):
+            self._read(word[start:start + LOOKAHEAD], tokens, states)
+            tokens, states = self._emit(out, tokens, states[-1]), states[-1:]
+        return out + self._way_back(tokens, len(tokens) - 1)
+
+    def encode_sorted(self, words: Iterable[bytes]) -> Iterator[list[int]]:
+        """The ids of sorted words; what a word shares with the one before it is not read again."""
+        tokens, states, before = [-1], [0], b""
+        for word in words:
+            if len(word) > LOOKAHEAD:
+                yield self.encode(word)
+                continue
+            shared = 0
+            for a, b in zip(before, word):
+                if a != b:
+                    break
+                shared += 1
+            del tokens[shared + 1:], states[shared + 1:]
+            self._read(word[shared:], tokens, states)
+            before = word
+            yield self._way_back(tokens, len(word))
+
+    def _read(self, data: bytes, tokens: list[int], states: list[int]) -> None:
         if len(self.fits) > self.limit:
             self.fits.clear()
-        out: list[int] = []
-        # the token that ends at each place since the last emitted one
-        tokens = [-1]
-        state, moves, fits = 0, self.moves, self.fits
-        for byte in word:
+        state, moves, fits = states[-1], self.moves, self.fits
+        for byte in data:
             move = moves.get(state << 8 | byte)
             if move is None:
                 move = self._move(state, byte)
-            state, ending = move
-            for length, token in ending:
+            state, ending, token = move
+            for length, longer in ending:
                 before = tokens[-length]
-                fit = fits.get(before << ID_BITS | token)
+                fit = fits.get(before << ID_BITS | longer)
                 if fit is None:
-                    fit = fits[before << ID_BITS | token] = before < 0 or self.stay_apart(before, token)
+                    fit = fits[before << ID_BITS | longer] = before < 0 or self.stay_apart(before, longer)
                 if fit:
+                    token = longer
                     break
             tokens.append(token)
-            if len(tokens) > LOOKAHEAD:
-                tokens = self._emit(out, tokens, state)
-        return out + self._way_back(tokens, len(tokens) - 1)
+            states.append(state)
 
     def _way_back(self, tokens: list[int], place: int) -> list[int]:
         """The tokens that lead to ``place``."""
@@ -127,8 +150,8 @@ class MergeTransducer:
         out += self._way_back(tokens, shared)
         return tokens[shared:]
 
-    def _move(self, state: int, byte: int) -> tuple[int, tuple[tuple[int, int], ...]]:
-        """The next state, and the tokens that can end here with their lengths."""
+    def _move(self, state: int, byte: int) -> tuple[int, tuple[tuple[int, int], ...], int]:
+        """The next state, the longer tokens that can end here with their lengths, and the shortest, for want of these."""
         after, ending = [], []
         for begun in self.states[state]:
             grown = self.grown.get(begun << 8 | byte)
@@ -143,7 +166,7 @@ class MergeTransducer:
         if number is None:
             number = self.numbers[after] = len(self.states)
             self.states.append(after)
-        move = self.moves[state << 8 | byte] = number, tuple(ending)
+        move = self.moves[state << 8 | byte] = number, tuple(ending[:-1]), ending[-1][1]
         return move
 
     def stay_apart(self, left: int, right: int) -> bool:
@@ -182,25 +205,19 @@ class MergeTransducer:
 
 
 class Encoder:
-    """Ids of whole texts: split into words, each put through the transducer once while it is remembered."""
+    """Ids of whole texts, which are split into words first."""
 
     def __init__(self, path: str, split: str = SPLIT):
         self.transducer = MergeTransducer(read_ranks(path))
         self.split = regex.compile(split)
-        self.words: dict[str, tuple[int, ...]] = {}
-
-    def encode(self, text: str) -> list[int]:
-        known, ids = self.words, []
-        for word in self.split.findall(text):
-            tokens = known.get(word)
-            if tokens is None:
-                tokens = tuple(self.transducer.encode(word.encode()))
-                if len(word) <= LONG_WORD:
-                    if len(known) >= WORDS:
-                        known.clear()
-                    known[word] = tokens
-            ids += tokens
-        return ids
+
+    def encode(self, texts: list[str | None]) -> Iterator[list[int]]:
+        """The ids of every text. The texts' different words are put through the transducer in order, each once."""
+        split = [self.split.findall(text) if text else [] for text in texts]
+        words = sorted(set(chain.from_iterable(split)))
+        known = dict(zip(words, self.transducer.encode_sorted([word.encode() for word in words])))
+        for found in split:
+            yield list(chain.from_iterable([known[word] for word in found]))
 
 
 def read_characters(held: bytes, data: bytes) -> tuple[str, bytes]:
@@ -271,8 +288,10 @@ def encode(text: Column | str, path: str) -> Column:
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
         if not held:
+            collect_rarely()
             held.append(Encoder(path))
-        return pa.array([held[0].encode(t.as_py() or "") for t in texts], pa.list_(pa.int32()))
+        return pa.array([ids for part in slices(texts, SLICE_BYTES) for ids in held[0].encode(part.to_pylist())],
+                        pa.list_(pa.int32()))
 
     return encoded.asNondeterministic()(text)
 
@@ -303,14 +322,15 @@ def round_trip(text: Column | str, path: str) -> Column:
     @F.arrow_udf(ROUND_TRIP)
     def digests(texts: pa.Array) -> pa.Array:
         if not held:
+            collect_rarely()
             encoder = Encoder(path)
             held.append((encoder, StreamDecoder(encoder.transducer.bytes)))
         encoder, decoder = held[0]
         rows = []
-        for text in texts:
-            ids = encoder.encode(text.as_py() or "")
-            rows.append((len(ids), hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest(),
-                         hashlib.sha256(decoder.decode(ids).encode()).hexdigest()))
+        for part in slices(texts, SLICE_BYTES):
+            for ids in encoder.encode(part.to_pylist()):
+                rows.append((len(ids), hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest(),
+                             hashlib.sha256(decoder.decode(ids).encode()).hexdigest()))
         counts, encoded, decoded = zip(*rows) if rows else ((), (), ())
         return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(encoded, pa.string()),
                                            pa.array(decoded, pa.string())], ["n_tokens", "ids_sha256", "decoded_sha256"])

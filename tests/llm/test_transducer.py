@@ -27,25 +27,26 @@ def both(path):
 
 
 def test_documents_and_odd_texts(both, sf01):
-    for text in [*ODD, *pq.read_table(f"{sf01}/documents.parquet")["text"].to_pylist()]:
-        assert both[0].encode(text or "") == both[1].encode_ordinary(text or "")
+    texts = [*ODD, *pq.read_table(f"{sf01}/documents.parquet")["text"].to_pylist()]
+    assert list(both[0].encode(texts)) == [both[1].encode_ordinary(text or "") for text in texts]
 
 
 def test_every_character(both):
     text = [f"a{chr(c)}1 {chr(c)}" for c in range(0x20000) if not 0xD800 <= c < 0xE000]
-    assert [both[0].encode(t) for t in text] == [both[1].encode_ordinary(t) for t in text]
+    assert list(both[0].encode(text)) == [both[1].encode_ordinary(t) for t in text]
 
 
 @given(st.text(alphabet="abtheinrs  \n'\té€😀ñ0189.,-_", max_size=60))
 @settings(max_examples=500, deadline=None)
 def test_any_text(both, text):
-    assert both[0].encode(text) == both[1].encode_ordinary(text)
+    assert list(both[0].encode([text])) == [both[1].encode_ordinary(text)]
 
 
 def test_a_small_memory_changes_nothing(path):
     ranks, pick = T.read_ranks(path), random.Random(3)
     word = "".join(pick.choices("etaoinshrdlu", k=3000)).encode()
-    assert T.MergeTransducer(ranks, limit=50).encode(word) == T.MergeTransducer(ranks).encode(word)
+    own = tiktoken.Encoding("own", pat_str=r"[^ ]+", mergeable_ranks=ranks, special_tokens={})
+    assert T.MergeTransducer(ranks, limit=50).encode(word) == own.encode_ordinary(word.decode())
 
 
 @given(st.lists(st.sampled_from([b"\xf0\x9f", b"\x98\x80", b"\xed\xa0", b"a", b"\xc3", b"\xa9", b"\xff", b"\xe2\x82\xac", b"\xc0"])))
