@@ -19,6 +19,7 @@ to an empty text; repeated rows give equal rows; an empty table an empty table.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 import re
@@ -39,7 +40,7 @@ WORD_END = "</w>"
 WORD_END_SHIFT = 0x1000
 # Texts are encoded in slices of about this many bytes, which bounds a task's memory.
 SLICE_BYTES = 4 << 20
-# Pieces whose ids a task remembers; beyond it the memory is emptied and filled anew.
+# Words whose ids a task remembers, and pairs of tokens; beyond it the memory is emptied and filled anew.
 REMEMBERED = 1 << 19
 # Latin letters with at most one run of ASCII punctuation behind them: two words at most, by any Unicode version.
 PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
@@ -129,6 +130,8 @@ class MatchEncoder(PieceEncoder):
         """Whether merging leaves a boundary between these two tokens (remembered per pair)."""
         known = self.fits.get((left, right))
         if known is None:
+            if len(self.fits) >= REMEMBERED:
+                self.fits.clear()
             known = self.fits[left, right] = self._stay_apart(left, right)
         return known
 
@@ -257,11 +260,37 @@ def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
+DIGESTS = "struct<n_tokens: bigint, ids_sha256: string, decoded_sha256: string>"
+
+
+def round_trip(text: Column | str, path: str) -> Column:
+    """Encode every text and decode its ids: their number, and digests of the ids and of the decoded text.
+
+    Both steps run in one worker, slice by slice, so that the ids of a batch are never held or moved as a whole.
+    """
+    held: list[tuple[PieceEncoder, list[str]]] = []
+
+    @F.arrow_udf(DIGESTS)
+    def digests(texts: pa.Array) -> pa.Array:
+        if not held:
+            encoder = MatchEncoder(path)
+            held.append((encoder, [encoder.rules.id_to_token(i) for i in range(encoder.rules.get_vocab_size())]))
+        encoder, tokens = held[0]
+        counts, encoded, decoded = [], [], []
+        for part in slices(texts):
+            ids, offsets = encode_texts(part, encoder)
+            for start, end in zip(offsets[:-1], offsets[1:]):
+                own = ids[start:end].tolist()
+                counts.append(len(own))
+                encoded.append(hashlib.sha256(" ".join(map(str, own)).encode()).hexdigest())
+                decoded.append(hashlib.sha256(" ".join([tokens[i] for i in own]).encode()).hexdigest())
+        return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(encoded, pa.string()),
+                                           pa.array(decoded, pa.string())], ["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return digests.asNondeterministic()(text)
+
+
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Encode every document and decode it again: number of ids, and digests of the ids and of the decoded text."""
-    path = vocabulary_path()
-    docs = read_corpus(spark, root, "documents", "doc_id", "text").select("doc_id", encode("text", path).alias("ids"))
-    return docs.select("doc_id", "ids", decode("ids", path).alias("decoded")).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    docs = read_corpus(spark, root, "documents", "doc_id", "text")
+    return docs.select("doc_id", round_trip("text", vocabulary_path()).alias("r")).select("doc_id", "r.*")
