@@ -17,10 +17,13 @@ import hashlib
 import os
 import secrets
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from servicebay.operators import (
+    activity,
     analytics,
     approx,
     changes,
@@ -33,6 +36,7 @@ from servicebay.operators import (
     merging,
     pseudonyms,
     quality,
+    rejections,
     removals,
     reports,
 )
@@ -472,6 +476,14 @@ def approx_distinct_clients_monthly(spark: SparkSession, root: str) -> DataFrame
     return approx.approx_distinct_clients_monthly(_t(spark, root))
 
 
+def activity_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Write a summary per day; estimate clients and median order total of every span of months from these alone."""
+    out = _out(spark, root, "activity_by_period")
+    daily = activity.daily_activity(_t(spark, root))
+    daily.write.mode("overwrite").parquet(out)
+    return activity.activity_by_period(spark.read.schema(daily.schema).parquet(out))
+
+
 def approx_order_total_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of completed totals."""
     return approx.approx_order_total_quantiles(_t(spark, root))
@@ -575,6 +587,13 @@ def merge_duplicate_clients(spark: SparkSession, root: str) -> DataFrame:
     return merging.merged_client_report(written, spark.read.schema(merge.merged.schema).parquet(os.path.join(out, "merged_client")))
 
 
+def rejection_causes(spark: SparkSession, root: str) -> DataFrame:
+    """Run the nightly load unpublished; list the faulty rows behind its rejections and how many rows each holds back."""
+    out_root, run_id = new_output_dir(spark, "rejection_causes", _dataset(root)), _run_id(spark)
+    load.load_clean_tables(spark, root, out_root, run_id, publish_run=False)
+    return rejections.rejection_causes({name: spark.read.parquet(load.quarantine_path(out_root, run_id, name)) for name in TABLES})
+
+
 def apply_removal_requests(spark: SparkSession, root: str) -> DataFrame:
     """Apply the removal log in call order and write every resulting table."""
     return _write(spark, root, "apply_removal_requests", removals.apply_removal_requests(_t(spark, root)))
@@ -621,6 +640,25 @@ def stream_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
     return streams.read_monthly_revenue(spark, out)
 
 
+def compact_streamed_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Bring the three keyed stream tables up to date, merge their versions, and count rows and the input behind them."""
+    counts = []
+    for name, source, job, keys, schema, inputs in (
+            ("stream_order_status_latest", "order_request", streams.order_status_latest,
+             streams.STATUS_KEYS, streams.STATUS_SCHEMA, "updates"),
+            ("stream_material_daily_consumption", "material_usage", streams.material_daily_consumption,
+             streams.DAILY_KEYS, streams.DAILY_SCHEMA, "usage_rows"),
+            ("stream_monthly_revenue", "service_order", streams.monthly_revenue,
+             streams.MONTHLY_KEYS, streams.MONTHLY_SCHEMA, "orders")):
+        out, ck = _stream_dirs(spark, root, name)
+        job(stream_table(spark, root, source), out, ck)
+        streams.compact_upserted(spark, out, keys, schema)
+        counts.append(streams.read_upserted(spark, out, keys, schema).agg(
+            F.count(F.lit(1)).alias("row_count"), F.coalesce(F.sum(inputs), F.lit(0)).cast("long").alias("input_rows"))
+            .select(F.lit(name).alias("table_name"), "row_count", "input_rows"))
+    return reduce(DataFrame.unionByName, counts)
+
+
 def stream_register_cars(spark: SparkSession, root: str) -> DataFrame:
     """Register cars continuously from the request stream, keys and plates carried across batches."""
     out, ck = _stream_dirs(spark, root, "stream_register_cars")

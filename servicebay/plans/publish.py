@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from servicebay.streaming.source import nothing_written
+
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
     T.StructField("published_at", T.TimestampNTZType()),
@@ -35,7 +37,9 @@ def committed(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.text(os.path.join(path, "_SUCCESS")).limit(1).collect()
         return True
-    except AnalysisException:
+    except AnalysisException as error:
+        if not nothing_written(error):
+            raise
         return False
 
 
@@ -50,7 +54,9 @@ def current_run(spark: SparkSession, out_root: str) -> str | None:
     """The newest published run id, or None before the first publication."""
     try:
         manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(os.path.join(out_root, "published"))
-    except AnalysisException:
+    except AnalysisException as error:
+        if not nothing_written(error):
+            raise
         return None
     last = manifest.orderBy(F.desc("published_at"), F.desc("run_id")).limit(1).collect()
     return last[0]["run_id"] if last else None

@@ -12,7 +12,8 @@
 Upserts only add: each micro-batch writes the current rows of the keys it
 changed to a folder of its own, and readers take the newest row of each key.
 A batch costs what it changes, a replay rewrites just its own folder, and a
-stop at any moment leaves every earlier row in place.
+stop at any moment leaves every earlier row in place. ``compact_upserted``
+merges these versions, so that reading costs the table's size.
 * ``usage_windows_watermarked``: hourly consumption windows closed by an
   event-time watermark; rows arriving after their window closed are dropped.
 * ``register_cars``: registration verdicts and keys identical to the batch
@@ -34,6 +35,7 @@ from pyspark.sql import types as T
 
 from servicebay.functions.expressions import MONEY, as_utc_instant, as_wall_clock, is_completed
 from servicebay.operators.changes import register_cars as register_cars_batch
+from servicebay.plans.publish import committed, current_run, publish, run_dir
 from servicebay.schema import TABLES
 from servicebay.sources.tables import Tables
 from servicebay.streaming.source import batch_folder, read_batches, run_to_end
@@ -55,10 +57,51 @@ def _upsert_sink(out_dir: str, keys: list[str]):
     return write
 
 
+def _merged_dir(out_dir: str) -> str:
+    # readers of the batches pass over names that begin like this
+    return os.path.join(out_dir, "_merged")
+
+
+def _versions(spark: SparkSession, out_dir: str, schema: T.StructType) -> DataFrame:
+    """The last merged version of an upserted table, and the batches after it."""
+    batches, last = read_batches(spark, out_dir, schema), current_run(spark, _merged_dir(out_dir))
+    if last is None:
+        return batches
+    merged = spark.read.schema(schema).parquet(run_dir(_merged_dir(out_dir), last))
+    return (batches.where(F.col("batch_id") > int(last))
+            .unionByName(merged.withColumn("batch_id", F.lit(int(last)).cast("long"))))
+
+
+def _newest(versions: DataFrame, keys: list[str], schema: T.StructType) -> DataFrame:
+    return (versions.groupBy(*keys).agg(F.max_by(F.struct(*schema.fieldNames()), "batch_id").alias("newest"))
+            .select("newest.*"))
+
+
 def read_upserted(spark: SparkSession, out_dir: str, keys: list[str], schema: T.StructType) -> DataFrame:
     """The newest row of every key in a table written by an upserting stream."""
-    return (read_batches(spark, out_dir, schema).groupBy(*keys)
-            .agg(F.max_by(F.struct(*schema.fieldNames()), "batch_id").alias("newest")).select("newest.*"))
+    return _newest(_versions(spark, out_dir, schema), keys, schema)
+
+
+def compact_upserted(spark: SparkSession, out_dir: str, keys: list[str], schema: T.StructType) -> bool:
+    """Merge the versions of an upserted table into one; False if there is nothing new to merge.
+
+    Readers switch to the merged version when its name is published, and read only later batches beside it. Its
+    rows stand for all batches up to the one it is named after, so the stream may go on meanwhile. Merged
+    batches are no longer read and may be deleted once no reader from before is left.
+    """
+    versions = _versions(spark, out_dir, schema)
+    last = current_run(spark, _merged_dir(out_dir))
+    batches = [r.batch_id for r in versions.select("batch_id").distinct().orderBy(F.desc("batch_id")).limit(2).collect()]
+    # only the newest batch can be half written
+    if batches and str(batches[0]) != last and not committed(spark, batch_folder(out_dir, batches[0])):
+        batches = batches[1:]
+    if not batches or str(batches[0]) == last:
+        return False
+    name = str(batches[0])
+    (_newest(versions.where(F.col("batch_id") <= batches[0]), keys, schema)
+     .write.mode("overwrite").parquet(run_dir(_merged_dir(out_dir), name)))
+    publish(spark, _merged_dir(out_dir), name)
+    return True
 
 
 # ---------------------------------------------------------------------------

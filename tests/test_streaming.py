@@ -1,4 +1,6 @@
+import glob
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +9,7 @@ from servicebay.operators import changes as C
 from servicebay.sources import Tables
 from servicebay.streaming import jobs as J
 from servicebay.streaming.source import stream_files
-from tests.compare import assert_same
+from tests.compare import assert_same, spark_rows
 
 
 def split_table(df, folder, parts, order_col):
@@ -181,3 +183,32 @@ def test_upsert_replaces_by_key_and_replays_cleanly(spark, scratch):
     assert len(got) == 13
     assert got[(2025, 3)] == (30, Decimal("300.00")) and got[(2026, 1)] == (1, Decimal("1.00"))
     assert got[(2025, 4)] == (4, Decimal("4.00"))
+
+
+def test_stream_goes_on_from_merged_versions(spark, duck01, usage_parts, scratch):
+    out, ck, files = (os.path.join(scratch, d) for d in ("out", "ck", "files"))
+    os.makedirs(files)
+    table = (spark, out, J.DAILY_KEYS, J.DAILY_SCHEMA)
+    assert not J.compact_upserted(*table)
+    for k, name in enumerate(sorted(os.listdir(usage_parts))):
+        shutil.copy(os.path.join(usage_parts, name), files)
+        J.material_daily_consumption(stream_files(spark, files, "material_usage"), out, ck)
+        if k != 2:
+            before = spark_rows(J.read_upserted(*table))
+            assert J.compact_upserted(*table)
+            assert not J.compact_upserted(*table)
+            assert spark_rows(J.read_upserted(*table)) == before
+    # batches already merged are not read
+    files = J._versions(spark, out, J.DAILY_SCHEMA).select(F.input_file_name()).distinct().toPandas().iloc[:, 0]
+    assert len(files) and not any("batch_id=" in f for f in files)
+    assert_same(J.read_material_daily_consumption(spark, out), duck01, J.STREAM_MATERIAL_DAILY_CONSUMPTION_SQL)
+
+
+def test_half_written_batches_are_not_merged(spark, usage_parts, scratch):
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    J.material_daily_consumption(stream_files(spark, usage_parts, "material_usage", max_files_per_trigger=1), out, ck)
+    last = max(glob.glob(os.path.join(out, "batch_id=*")))
+    os.rename(os.path.join(last, "_SUCCESS"), os.path.join(scratch, "moved"))
+    assert J.compact_upserted(spark, out, J.DAILY_KEYS, J.DAILY_SCHEMA)
+    files = J._versions(spark, out, J.DAILY_SCHEMA).select(F.input_file_name()).distinct().toPandas().iloc[:, 0]
+    assert {f.split("/")[-2] for f in files if "batch_id=" in f} == {os.path.basename(last)}
