@@ -7,7 +7,9 @@ winning path. A page that lacks the path uses its own best container. Where titl
 leads or further parts stand beside that container, the article around them is taken.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
-reader comments are left out wherever they stand.
+reader comments are left out wherever they stand; a header goes with all it holds, also
+one inside an article. Forms around a page's elements, and elements whose names only mention furniture
+(``content-sidebar-wrap``, ``has-sidebar``), stay if most of the page's text and prose lies in them.
 
 Defined results: a null or empty page, or one without text, gives an empty text;
 pages without a host share one vote; repeated rows are read alike; an empty table
@@ -17,7 +19,8 @@ gives an empty table.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
@@ -29,7 +32,7 @@ from servicebay.llm.tables import read_corpus
 # Elements without content of their own.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that never hold main text.
-FURNITURE = frozenset("aside button canvas footer form head header iframe menu nav noscript object select svg "
+FURNITURE = frozenset("aside button canvas footer head header iframe menu nav noscript object select svg "
                       "template textarea dialog".split())
 # Elements inside a line of text; any other tag begins a new block.
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
@@ -47,29 +50,61 @@ FURNITURE_NAMES = frozenset("ad ads advert advertisement adverts alert banner br
                             "newsletter notice pagination popup promo promoted related replies respond share sharing "
                             "sidebar social sponsor sponsored subscribe toolbar widget".split())
 
+# Of these, the ones that mark text by or for readers, however the rest of the name reads.
+READERS_NAMES = frozenset("comment comments disqus related replies respond".split())
+# Words by which a name describes its element or what it lacks instead of naming it.
+DESCRIBING = frozenset("category closed format has no open tag with without".split())
+# Elements of whole pages: a form around one of these wraps a page.
+OF_PAGES = frozenset("article footer h1 header main nav".split())
+# Parts among which the pages of one host are dealt.
+PARTS = 32
+
 TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style)\b.*?(?:</\1\s*>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|$)|'[^']*(?:'|$))*)(?:>|$)|<[!?/][^>]*(?:>|$)",
                    re.DOTALL | re.IGNORECASE)
 ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 NAME = re.compile(r"[a-z]+")
 
 
-def blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
+@lru_cache(1 << 14)
+def furniture_in(names: str) -> tuple[bool, bool]:
+    """Whether classes, ids or roles name furniture, and whether they at least mention it."""
+    named = mentioned = False
+    for name in names.split():
+        words = NAME.findall(name)
+        if not FURNITURE_NAMES.isdisjoint(words):
+            mentioned = True
+            named |= DESCRIBING.isdisjoint(words) and (FURNITURE_NAMES.issuperset(words) or not READERS_NAMES.isdisjoint(words))
+    return named, mentioned
+
+
+@lru_cache(1 << 14)
+def path_step(tag: str, classes: str) -> str:
+    return f"{tag}.{'.'.join(sorted(re.sub('[0-9]+', '', classes).split()))}"
+
+
+def blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
     """(path, text, characters in links) of each block of text outside the furniture, in page order.
 
     The path holds the open block elements as ``tag.class``, digits removed.
     """
-    stack: list[tuple[str, str, bool]] = []  # tag, path step, whether it lies in furniture
+    # tag, path step, whether it lies in furniture, the elements around it that may be furniture
+    stack: list[tuple[str, str, bool, tuple[int, ...]]] = []
+    found: list[tuple[tuple[str, ...], str, int]] = []
+    around: list[tuple[int, ...]] = []
+    mere_forms: set[int] = set()
     parts: list[str] = []
     at = links = in_link = 0
 
-    def block() -> tuple[tuple[str, ...], str, int] | None:
+    def block() -> None:
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
-        return (tuple(step for tag, step, _ in stack if tag not in INLINE), text, links) if text else None
+        if text:
+            found.append((tuple(step for tag, step, _, _ in stack if tag not in INLINE), text, links))
+            around.append(stack[-1][3] if stack else ())
 
     def close(k: int) -> None:
         nonlocal in_link
-        in_link -= sum(tag == "a" for tag, _, _ in stack[k:])
+        in_link -= sum(e[0] == "a" for e in stack[k:])
         del stack[k:]
 
     for token in TOKEN.finditer(html):
@@ -81,11 +116,10 @@ def blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
         if not tag:
             continue
         if tag not in INLINE:
-            if found := block():
-                yield found
+            block()
             links = 0
         if token[2]:
-            open_tags = [t for t, _, _ in stack]
+            open_tags = [e[0] for e in stack]
             if tag in open_tags:
                 close(len(stack) - 1 - open_tags[::-1].index(tag))
             continue
@@ -98,19 +132,37 @@ def blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
                 break
             if stack[k][0] not in INLINE:
                 break
-        step, furniture = tag, tag in FURNITURE or bool(stack and stack[-1][2])
+        step, furniture, doubtful = tag, tag in FURNITURE or bool(stack and stack[-1][2]), tag == "form"
         if token[4]:
             for name, *values in ATTRIBUTE.findall(token[4]):
                 words = "".join(values).lower()
-                furniture |= tag not in ("html", "body") and not FURNITURE_NAMES.isdisjoint(NAME.findall(words))
+                if tag not in ("html", "body"):
+                    named, mentioned = furniture_in(words)
+                    furniture |= named
+                    doubtful |= mentioned
                 if name.lower() == "class" and words.strip():
-                    step = f"{tag}.{'.'.join(sorted(re.sub('[0-9]+', '', words).split()))}"
-        stack.append((tag, step, furniture))
+                    step = path_step(tag, words)
+        outer = stack[-1][3] if stack else ()
+        if tag in OF_PAGES:
+            mere_forms.difference_update(outer)
+        elif tag == "form":
+            mere_forms.add(token.start())
+        stack.append((tag, step, furniture, (*outer, token.start()) if doubtful else outer))
         in_link += tag == "a"
     if at < len(html) and not (stack and stack[-1][2]):
         parts.append(html[at:])
-    if found := block():
-        yield found
+    block()
+    if not any(around):
+        return found
+    # text counts too, so that a form outweighs no short text of links, and no menu outweighs prose
+    size: Counter[int] = Counter()
+    prose: Counter[int] = Counter()
+    for (_, text, linked), elements in zip(found, around):
+        for element in (-1, *elements):
+            size[element] += len(text)
+            prose[element] += max(0, len(text) - 2 * linked)
+    return [f for f, elements in zip(found, around)
+            if mere_forms.isdisjoint(elements) and all(2 * size[e] > size[-1] and 2 * prose[e] > prose[-1] for e in elements)]
 
 
 def best_path(found: list[tuple[tuple[str, ...], str, int]]) -> str:
@@ -153,7 +205,7 @@ def widened(found: list[tuple[tuple[str, ...], str, int]], start: tuple[str, ...
 
 def main_text(html: str | None, path: str | None) -> str:
     """The text of all blocks of the article around ``path``, or around the page's own best container where it has none there."""
-    found = list(blocks(html or ""))
+    found = blocks(html or "")
     for start in (path, best_path(found)):
         steps = tuple(start.split("/")) if start else ()
         if start is not None and any(p[:len(steps)] == steps for p, _, _ in found):
@@ -171,7 +223,7 @@ def host_paths(pages: DataFrame) -> DataFrame:
     """(host, path): the container path that most pages of each host vote for."""
     @F.arrow_udf("string")
     def vote(pages: pa.Array) -> pa.Array:
-        return pa.array([best_path(list(blocks(p.as_py() or ""))) for p in pages], pa.string())
+        return pa.array([best_path(blocks(p.as_py() or "")) for p in pages], pa.string())
 
     votes = (pages.select(host("url").alias("host"), vote("html").alias("path")).where("path != ''")
              .groupBy("host", "path").agg(F.count(F.lit(1)).alias("votes")))
@@ -184,8 +236,10 @@ def extract(pages: DataFrame) -> DataFrame:
     def read(pages: pa.Array, paths: pa.Array) -> pa.Array:
         return pa.array([main_text(p.as_py(), path.as_py()) for p, path in zip(pages, paths)], pa.string())
 
-    paths = host_paths(pages)
-    return (pages.select("page_id", "url", "html", host("url").alias("host")).join(paths, "host", "left")
+    # a host may have a third of all pages: its path goes to every part, its pages to one each
+    paths = host_paths(pages).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    part = F.pmod(F.xxhash64("page_id", "url"), F.lit(PARTS)).cast("int")
+    return (pages.select("page_id", "url", "html", host("url").alias("host"), part.alias("part")).join(paths, ["host", "part"], "left")
             .select("page_id", "url", read.asNondeterministic()("html", "path").alias("text")))
 
 

@@ -39,6 +39,21 @@ def test_title_lead_and_parts_beside_the_body(box):
     assert extraction.main_text(page(links, box), inner) == ("Long text. " * 40).strip()
 
 
+@pytest.mark.parametrize("wrapper", ["div class='content-sidebar-wrap'", "div class='site has-sidebar'", "form id='aspnetForm'",
+                                     "div class='no-comments'"])
+@pytest.mark.parametrize("article", ["article class='post category-social'", "div class='post comments-open'"])
+def test_wrappers_that_mention_furniture(wrapper, article):
+    inner = (f"<{wrapper}><div class='main-menu'>Home</div><{article}><h1>Title</h1><p>{'Long text. ' * 9}</p>"
+             f"<div class='share-box'>Tell a friend</div></{article.split()[0]}>"
+             f"<div class='site-sidebar'><p>Popular</p></div><ol class='comment-list'><li>{'A long comment. ' * 40}</ol></{wrapper.split()[0]}>")
+    for html in (f"<html><body>{inner}</body></html>", page("").replace("<div class='post-12 text'></div>", inner)):
+        assert extraction.main_text(html, None) == f"Title {'Long text. ' * 9}".strip()
+
+
+def test_headers_go_with_their_titles():
+    assert extraction.main_text(page("<header><h1>Title</h1></header><p>Text.</p>", "article"), None) == "Text."
+
+
 def test_pages_follow_their_host(spark):
     usual = [(k, f"http://a.example/{k}", page(f"<p>{'Long text of the article. ' * 9}{k}")) for k in range(5)]
     # one page with little text in the usual place and much elsewhere
