@@ -5,7 +5,8 @@ where the template's would if this were its first word on rights. Each template
 compresses its block as a raw dictionary; templates are ranked by the share of bytes they save, and
 the first whose wording surrounds the word on rights wins. Its differences in words are
 reported: up to ``TOLERATED_PERCENT`` of a template's words, so short notices must be exact.
-Words that tell one license from another, such as versions, never differ.
+Words that tell one license from another, such as versions, never differ, and "or later"
+behind a GNU license belongs to the notice. The mere name of a license is no notice.
 
 The work for a text grows with its length and its words on rights, and needs no shuffle.
 
@@ -55,8 +56,40 @@ as published by the Free Software Foundation, either version {version} of the Li
 version."""
 
 
+# Names that follow "under the" or "under the terms of the": (license, name).
+NAMES = (
+    ("AGPL-3.0", "GNU Affero General Public License v3.0"),
+    ("Apache-2.0", "Apache License, Version 2.0"),
+    ("Apache-2.0", "Apache License 2.0"),
+    ("Apache-2.0", "Apache 2.0 License"),
+    ("BSD-2-Clause", "BSD 2-Clause License"),
+    ("BSD-3-Clause", "BSD 3-Clause License"),
+    ("GPL-2.0", "GNU General Public License v2.0"),
+    ("GPL-2.0", "GNU General Public License, version 2"),
+    ("GPL-3.0", "GNU General Public License v3.0"),
+    ("GPL-3.0", "GNU General Public License, version 3"),
+    ("ISC", "ISC License"),
+    ("LGPL-2.1", "GNU Lesser General Public License, version 2.1"),
+    ("LGPL-3.0", "GNU Lesser General Public License, version 3"),
+    ("MIT", "MIT License"),
+    ("MPL-2.0", "Mozilla Public License 2.0"),
+    ("Unlicense", "Unlicense"),
+)
+GNU = ("AGPL-3.0", "GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0")
+# Licenses that tags name as they are; GNU licenses have further forms.
+TAGGED = ("Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC-BY-4.0", "CC-BY-NC-4.0", "CC-BY-SA-4.0", "CC0-1.0", "ISC", "MIT", "MPL-2.0",
+          "Unlicense", *GNU)
+LATER = re.compile(r"or (?:at your option )?(?:any )?later(?: version)?\b")
+
 # Wordings by which works state their license: (license, text).
 TEMPLATES = (
+    *((license, f"under the {name}") for license, name in NAMES),
+    *((license, f"under the terms of the {name}") for license, name in NAMES),
+    *((license, f"SPDX-License-Identifier: {license}") for license in TAGGED),
+    *((license, f"SPDX-License-Identifier: {license}-only") for license in GNU),
+    *((f"{license}-or-later", f"SPDX-License-Identifier: {license}{later}") for license in GNU for later in ("+", "-or-later")),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("MIT", "MIT License Copyright"),
     ("AGPL-3.0", "licensed under the GNU Affero General Public License, version 3."),
     ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
     ("AGPL-3.0-or-later", gnu_notice("Affero General Public License", "3")),
@@ -103,7 +136,7 @@ purpose, commercial or non-commercial, and by any means."""),
     ("all-rights-reserved", "All rights reserved."),
 )
 RIGHTS = re.compile(r"licen[sc]e|rights\s+reserved|redistribut|permission|public\s+domain|waives|\bcc0\b", re.IGNORECASE)
-WORD = re.compile(r"\w+(?:[.-]\w+)*")
+WORD = re.compile(r"\w+(?:[.-]\w+)*\+?")
 FOUND = ("array<struct<license: string, line: int, start: int, end: int, saved: double, "
          "added: array<string>, missing: array<string>>>")
 
@@ -168,7 +201,8 @@ class NoticeFinder:
             words = WORD.findall(text.lower())
             known = zstandard.ZstdCompressionDict(" ".join(words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             known.precompute_compress(level=9)
-            rights = len(WORD.findall(text[:RIGHTS.search(text).start()]))
+            hit = RIGHTS.search(text).start()
+            rights = sum(m.start() <= hit for m in WORD.finditer(text)) - 1
             self.templates.append(Template(name, words, rights, len(words) * TOLERATED_PERCENT // 100,
                                            zstandard.ZstdCompressor(level=9, dict_data=known)))
 
@@ -176,6 +210,9 @@ class NoticeFinder:
         """(license, saved share, first, end, added, missing) of the template that saves most around word ``at``."""
         ranked = []
         for k, t in enumerate(self.templates):
+            # short wordings must be exact, so their word on rights must stand here
+            if not t.allowed and words[at] != t.words[t.rights]:
+                continue
             start = max(0, at - t.rights - t.allowed)
             block = words[start:at - t.rights + len(t.words) + t.allowed]
             data = " ".join(block).encode()
@@ -184,7 +221,10 @@ class NoticeFinder:
             t = self.templates[k]
             if cost < 0 and (held := wording(t.words, block, at - start)):
                 first, end, added, missing = held
-                return t.license, -cost, start + first, start + end, added, missing
+                license, end = t.license, start + end
+                if license in GNU and (later := LATER.match(" ".join(words[end:end + 7]))):
+                    license, end = f"{license}-or-later", end + len(later[0].split())
+                return license, -cost, start + first, end, added, missing
         return None
 
     def find(self, text: str) -> list[Notice]:

@@ -2,6 +2,8 @@
 
 import textwrap
 
+import pytest
+
 from servicebay.llm import licenses
 
 FINDER = licenses.NoticeFinder()
@@ -15,7 +17,9 @@ def test_every_template_is_found_by_its_own_wording():
     for name, text in licenses.TEMPLATES:
         assert found(text) == [(name, [], [])]
         # wrapped over many lines, amid other text
-        wrapped = f"Wash and wax.\n{textwrap.fill(text, 40)}\nOpen daily."
+        # wrapped identifiers would no longer be tags
+        lines = textwrap.fill(text, 40, break_on_hyphens=not text.startswith("SPDX"))
+        wrapped = f"Wash and wax.\n{lines}\nOpen daily."
         [hit] = FINDER.find(wrapped)
         assert (hit.license, hit.line) == (name, 1)
         assert wrapped[hit.start:hit.end].split() == text.rstrip(".").split()
@@ -40,6 +44,29 @@ def test_words_that_decide_the_license_never_differ():
     assert found(isc.replace("any purpose", "any good purpose")) == [("ISC", ["good"], [])]
 
 
+@pytest.mark.parametrize("text,license", [
+    ("This project is licensed under the MIT License.", "MIT"),
+    ("Licensed under the BSD 3-Clause License.", "BSD-3-Clause"),
+    ("// SPDX-License-Identifier: MIT", "MIT"),
+    ("# SPDX-License-Identifier: GPL-2.0+", "GPL-2.0-or-later"),
+    ("Apache License Version 2.0, January 2004 http://www.apache.org/licenses/", "Apache-2.0"),
+    ("Licensed under the GNU General Public License, version 3 or later.", "GPL-3.0-or-later"),
+    ("Free software under the terms of the GNU General Public License, version 2, or (at your option) any later version.",
+     "GPL-2.0-or-later"),
+    ("Licensed under the GNU General Public License, version 3. Later versions differ.", "GPL-3.0"),
+    ("MIT License\n\nCopyright (c) 2020 A Shop", "MIT"),
+])
+def test_everyday_notices(text, license):
+    assert [n for n, _, _ in found(text)] == [license]
+
+
+def test_texts_about_licenses_hold_no_notice():
+    texts = ["The MIT License is short.", "Which license should I choose: Apache or BSD?", "A driving license under the seat.",
+             "The GNU General Public License has had three versions.", "Licensed under the Shop License 2.0.",
+             "SPDX-License-Identifier: Shop-1.0", "Ask for permission before washing.", "The public domain is large."]
+    assert sum(len(found(t)) for t in texts) == 0
+
+
 def test_several_notices_in_one_text():
     text = "Photo: all rights reserved. This page is licensed under CC BY-SA 4.0. " * 300
     assert [n.license for n in FINDER.find(text)] == ["all-rights-reserved", "CC-BY-SA-4.0"] * 300
