@@ -2,35 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# One megabyte of bits, whatever the number of ids. With very many ids more rows pass, but none is lost.
+from servicebay.llm.tables import unused
+
+# With very many ids more rows pass, but none is lost.
 BITS = 1 << 23
 
 
-def likely_in(ids: DataFrame, bits: int = BITS) -> Callable[[Column | str], Column]:
-    """A filter that is true for every value of the one column of ``ids``, and for few others.
+def flagged(df: DataFrame, value: str, ids: DataFrame, flag: str, bits: int = BITS) -> DataFrame:
+    """``df`` with a column ``flag``: true where column ``value`` is in the one column of ``ids``, and rarely elsewhere.
 
     Put it before a join with ``ids``; the join still decides.
     """
-    def place(value: Column | str) -> Column:
-        return F.pmod(F.xxhash64(value), F.lit(bits)).cast("int")
-
-    # at most bits / 64 rows
-    words = (ids.select(place(ids.columns[0]).cast("long").alias("at"))
-             .groupBy(F.expr("at div 64").alias("word")).agg(F.expr("bit_or(shiftleft(1L, int(at % 64)))").alias("bits"))
-             .toPandas())
-    held = np.zeros(bits // 64, np.uint64)
-    held[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
-
-    @F.arrow_udf("boolean")
-    def likely(places: pa.Array) -> pa.Array:
-        p = places.to_numpy()
-        return pa.array((held[p // 64] >> (p % 64).astype(np.uint64)) & np.uint64(1) == 1, pa.bool_())
-
-    return lambda value: likely(place(value))
+    def place(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(bits))
+
+    word, held = unused(df, "word"), unused(df, "held")
+    # at most bits / 64 rows, so this side is always small
+    words = (ids.select(place(ids.columns[0]).alias("at")).groupBy(F.shiftright("at", 6).alias(word))
+             .agg(F.expr("bit_or(shiftleft(1L, int(at % 64)))").alias(held)))
+    return (df.withColumn(word, F.shiftright(place(value), 6)).join(F.broadcast(words), word, "left")
+            .withColumn(flag, F.coalesce(F.getbit(held, (place(value) % 64).cast("int")) == 1, F.lit(False))).drop(word, held))

@@ -29,8 +29,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from servicebay.llm.bpe import slices
-from servicebay.llm.membership import likely_in
-from servicebay.llm.tables import read_corpus
+from servicebay.llm.membership import flagged
+from servicebay.llm.tables import read_corpus, unused
 from servicebay.operators.linkage import connected_components
 from servicebay.workspace import new_output_dir
 
@@ -220,8 +220,8 @@ def confirmed(docs: DataFrame, clusters: DataFrame, how: Settings) -> DataFrame:
         np.minimum.at(least, group, ids)
         return pa.table({"doc_id": ids, "label": least[group], "blocks": table["blocks"]})
 
-    likely = likely_in(clusters.join(sizes.where("n > 1"), "cluster").select("doc_id"))
-    return (docs.select("doc_id", "text").where(likely("doc_id")).join(members, "doc_id")
+    clustered = clusters.join(sizes.where("n > 1"), "cluster").select("doc_id")
+    return (flagged(docs.select("doc_id", "text"), "doc_id", clustered, "likely").where("likely").drop("likely").join(members, "doc_id")
             .select("doc_id", "cluster", "blocks", "tasks", shingles("text").alias("shingles"))
             .select("doc_id", "cluster", "blocks", "shingles", F.inline("tasks"))
             .groupBy("cluster", "i", "j").applyInArrow(compare, "doc_id long, label long, blocks int"))
@@ -273,19 +273,22 @@ def without_near_duplicates(docs: DataFrame, folder: str, how: Settings = Settin
     Rows are judged by their own texts, also where they share an id or have none. Of
     rows that are equal in all columns one stays.
     """
+    row = unused(docs, "_row")
     # a hash passes over nulls, so it also takes where they are
-    named = docs.withColumn("_row", F.xxhash64(*docs.columns, *map(F.isnull, docs.columns)))
-    groups = near_duplicates(named.select(F.col("_row").alias("doc_id"), "text"), folder, how)
-    rows = named.groupBy("_row").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"))
-    (groups.select(F.col("doc_id").alias("_row"), "component_id").distinct().join(rows, "_row")
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    named = docs.withColumn(row, F.xxhash64(*columns, *map(F.isnull, columns)))
+    groups = near_duplicates(named.select(F.col(row).alias("doc_id"), "text"), folder, how)
+    rows = named.groupBy(F.col(row).alias("row")).agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"))
+    (groups.select(F.col("doc_id").alias("row"), "component_id").distinct().join(rows, "row")
      .write.parquet(f"{folder}/members"))
     members = docs.sparkSession.read.parquet(f"{folder}/members")
-    first = members.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "_row"))["_row"].alias("_row"))
-    dropped = members.join(first, "_row", "left_anti").select("_row")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "row"))["row"].alias("row"))
+    dropped = members.join(first, "row", "left_anti").select("row")
     # only rows that may have a copy move; the others stay where they are
-    likely = likely_in(dropped.union(members.where("copies > 1").select("_row")))
-    single = named.where(likely("_row")).dropDuplicates(["_row"]).join(dropped, "_row", "left_anti")
-    return named.where(~likely("_row")).unionByName(single).select(docs.columns)
+    likely = unused(named, "_likely")
+    marked = flagged(named, row, dropped.union(members.where("copies > 1").select("row")), likely)
+    single = marked.where(F.col(likely)).dropDuplicates([row]).join(dropped.withColumnRenamed("row", row), row, "left_anti")
+    return marked.where(~F.col(likely)).unionByName(single).select(columns)
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -38,8 +38,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from servicebay.llm.bpe import slices
-from servicebay.llm.membership import likely_in
-from servicebay.llm.tables import read_corpus
+from servicebay.llm.membership import flagged
+from servicebay.llm.tables import read_corpus, unused
 from servicebay.workspace import new_output_dir
 
 LENGTH = 400
@@ -168,7 +168,7 @@ def repeated_columns(strings: list[bytes], leads: np.ndarray, collection: np.nda
     anchor of string i. Several collections are sorted at once and never mix.
     """
     n, n_places, n_columns = len(strings), places(length), width(length)
-    columns = np.full((n, n_columns), ABSENT, np.int64)
+    columns = np.full((n, n_columns), ABSENT, np.int16)
     for k, (s, lead) in enumerate(zip(strings, leads.tolist())):
         columns[k, n_places - 1 - lead:n_places - 1 - lead + len(s)] = np.frombuffer(s, np.uint8)
     columns = np.ascontiguousarray(columns.T)
@@ -226,8 +226,8 @@ def edge_strings(docs: DataFrame, edges: DataFrame, length: int, view: View) ->
     be gathered. Those get the hashes of their windows (``names``) instead of the bytes (``string``).
     """
     wanted = edges.groupBy("row").agg(F.collect_list(F.struct("at", "windows", "lead", "anchor", "crowded")).alias("runs"))
-    likely = likely_in(edges.select("row"))
-    texts = docs.select(row_name(docs).alias("row"), "text").where(likely("row")).join(wanted, "row")
+    texts = (flagged(docs.select(row_name(docs).alias("row"), "text"), "row", edges.select("row"), "likely")
+             .where("likely").drop("likely").join(wanted, "row"))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.schema([("row", pa.int64()), ("at", pa.int64()), ("windows", pa.int32()), ("lead", pa.int32()),
@@ -294,23 +294,26 @@ def words_as_bytes(data: bytes, spans: np.ndarray) -> np.ndarray:
 CUT = "n_bytes long, n_removed long, n_spans long, kept binary"
 
 
-def cut_repeats(docs: DataFrame, folder: str, over_words: int | None = None) -> DataFrame:
+def cut_repeats(docs: DataFrame, folder: str, over_words: int | None = None, column: str = "cut",
+                as_text: bool = False) -> DataFrame:
     """``docs`` with a column ``cut``: the fields of ``CUT``, ``kept`` being the remaining bytes.
 
+    With ``as_text``, ``kept`` is their text instead; characters that a cut splits go whole.
+
     Repeated stretches of ``LENGTH`` bytes go, and with ``over_words`` also those of more words than that (15 at least),
-    however short the words are. Needs the columns doc_id and text; an existing column ``cut`` is replaced.
+    however short the words are. Needs the columns doc_id and text. ``column`` names the new column, which replaces one of that name.
     Intermediate tables are written under ``folder``.
     """
     found = repeated_spans(docs, folder).withColumn("words", F.lit(False))
     if over_words is not None:
         found = found.union(repeated_spans(docs, f"{folder}/words", (over_words + 1) * CODE, in_words)
                             .withColumn("words", F.lit(True)))
-    found.groupBy("row").agg(
-        F.sort_array(F.collect_set(F.struct("start", "end", "words"))).alias("_spans")).write.parquet(f"{folder}/spans")
-    spans = docs.sparkSession.read.parquet(f"{folder}/spans").withColumnRenamed("row", "_row")
-    likely = likely_in(spans.select("_row"))
+    (found.groupBy("row").agg(F.sort_array(F.collect_set(F.struct("start", "end", "words"))).alias("spans"))
+     .write.parquet(f"{folder}/spans"))
+    row, own_spans, likely = (unused(docs, name) for name in ("_row", "_spans", "_likely"))
+    spans = docs.sparkSession.read.parquet(f"{folder}/spans").withColumnsRenamed({"row": row, "spans": own_spans})
 
-    @F.arrow_udf(CUT)
+    @F.arrow_udf(CUT.replace("binary", "string") if as_text else CUT)
     def remove(texts: pa.Array, spans: pa.Array) -> pa.Array:
         out = []
         for text, own in zip(texts, spans):
@@ -327,14 +330,18 @@ def cut_repeats(docs: DataFrame, folder: str, over_words: int | None = None) ->
             out.append((len(data), int((gone[:, 1] - gone[:, 0]).sum()), len(gone),
                         b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))))
         kinds = [pa.int64()] * 3 + [pa.binary()]
+        if as_text:
+            out = [(*counts, kept.decode("utf-8", "ignore")) for *counts, kept in out]
+            kinds[-1] = pa.string()
         return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*out)) or [()] * 4, kinds)],
                                           [f.split()[0] for f in CUT.split(", ")])
 
     # only rows that may have lost something meet the spans; the others stay where they are
-    named = docs.withColumn("_row", row_name(docs)).withColumn("_likely", likely("_row"))
-    parts = [named.where("_likely").join(spans, "_row", "left"), named.where("not _likely").withColumn("_spans", F.lit(None))]
-    return (parts[0].unionByName(parts[1].withColumn("_spans", F.col("_spans").cast(spans.schema["_spans"].dataType)))
-            .withColumn("cut", remove.asNondeterministic()("text", "_spans")).drop("_row", "_spans", "_likely"))
+    named = flagged(docs.withColumn(row, row_name(docs)), row, spans.select(row), likely)
+    moved = named.where(F.col(likely)).join(spans, row, "left")
+    others = named.where(~F.col(likely)).withColumn(own_spans, F.lit(None).cast(spans.schema[own_spans].dataType))
+    return (moved.unionByName(others).withColumn(column, remove.asNondeterministic()("text", own_spans))
+            .drop(row, own_spans, likely))
 
 
 def without_repeats(docs: DataFrame, folder: str, over_words: int | None = None) -> DataFrame:
@@ -342,14 +349,10 @@ def without_repeats(docs: DataFrame, folder: str, over_words: int | None = None)
 
     ``over_words`` is that of ``cut_repeats``. Documents of which nothing is left are dropped. ``n_chars`` follows the new text where the table has it.
     """
-    @F.arrow_udf("string")
-    def whole_characters(kept: pa.Array) -> pa.Array:
-        return pa.array([b.as_py().decode("utf-8", "ignore") for b in kept], pa.string())
-
-    cut = cut_repeats(docs, folder, over_words)
-    text = whole_characters("cut.kept")
-    new = {"text": text, "n_chars": F.char_length(text).cast("long")}
-    return (cut.where("cut.n_removed = 0 or cut.n_removed < cut.n_bytes")
+    column = unused(docs, "cut")
+    cut, own = cut_repeats(docs, folder, over_words, column, as_text=True), F.col(column)
+    new = {"text": own["kept"], "n_chars": F.char_length(own["kept"]).cast("long")}
+    return (cut.where((own["n_removed"] == 0) | (own["n_removed"] < own["n_bytes"]))
             .select(*[new[c].alias(c) if c in new else F.col(f"`{c}`") for c in docs.columns]))
 
 

@@ -21,15 +21,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from servicebay.functions.ranking import global_position
-from servicebay.llm.tables import read_corpus
+from servicebay.llm.tables import read_corpus, unused
 
 CELL_BITS = 5
 
 
-def text_rank(text: Column) -> Column:
-    """The first seven UTF-8 bytes as a number that sorts like the text."""
-    first = F.hex(F.substring(F.encode(text, "UTF-8"), 1, 7))
-    return F.conv(F.rpad(first, 14, "0"), 16, 10).cast("long")
+def ranked(df: DataFrame, column: str) -> DataFrame:
+    """``df`` with the text ``column`` replaced by its value's place among all different values, in order."""
+    place = unused(df, "place")
+    values = global_position(df.select(column).where(F.col(column).isNotNull()).distinct(), [F.col(column)], place)
+    return df.join(values, column, "left").withColumn(column, F.col(place)).drop(place)
 
 
 def curve_steps(dims: int) -> list[int]:
@@ -96,7 +97,7 @@ def hilbert_runs(df: DataFrame, dimensions: list[Column], runs: int, ties: list[
     columns of these two names are replaced. Write the result with
     ``partitionBy("run")`` to get one folder per run.
     """
-    curve, place = _unused(df, "curve"), _unused(df, "place")
+    curve, place = unused(df, "curve"), unused(df, "place")
     ordered = df.withColumn(curve, hilbert_index(quantised(df, dimensions)))
     placed = global_position(ordered, [F.col(curve), *ties], place)
     total = max(1, placed.count())
@@ -106,12 +107,6 @@ def hilbert_runs(df: DataFrame, dimensions: list[Column], runs: int, ties: list[
             .drop(curve, place))
 
 
-def _unused(df: DataFrame, name: str) -> str:
-    while name in df.columns:
-        name = f"_{name}"
-    return name
-
-
 def document_shards(spark: SparkSession, root: str, shards: int = 8) -> DataFrame:
     """Every document's shard and slot, in runs over language, source and length.
 
@@ -120,8 +115,8 @@ def document_shards(spark: SparkSession, root: str, shards: int = 8) -> DataFram
     text = F.coalesce("text", F.lit(""))
     docs = read_corpus(spark, root, "documents").select(
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
-        text_rank(F.col("lang")).alias("lang"), text_rank(F.col("source")).alias("source"), "n_chars")
-    runs = hilbert_runs(docs, [F.col("lang"), F.col("source"), F.col("n_chars")], shards,
+        "lang", "source", "n_chars")
+    runs = hilbert_runs(ranked(ranked(docs, "lang"), "source"), [F.col("lang"), F.col("source"), F.col("n_chars")], shards,
                         [F.col("text_crc32"), F.col("doc_id")])
     return runs.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), F.col("run").alias("shard"),
                        "slot", F.lit(None).cast("int").alias("grown_shard"))

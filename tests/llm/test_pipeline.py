@@ -34,3 +34,13 @@ def test_repeated_passages_of_over_50_words_go(spark):
     assert len(long) < 400
     left = {r.doc_id: r.text for r in corpus_pipeline.repeated_passages(spark, docs, "").collect()}
     assert left == {k: f" {own(k)}\n{own(k + 10)} {short} {own(k + 20)}" for k in range(3)} | {None: ""}
+
+
+def test_other_columns_stay_as_they_are(spark):
+    text = " ".join(f"w{i}" for i in range(300))
+    schema = "doc_id long, text string, _row string, cut string, _spans int, _likely string, word int, Held int, row int"
+    docs = spark.createDataFrame([(k, text if k < 2 else f"text {k}", f"r{k}", f"c{k}", k, None, k, k, k) for k in range(4)], schema)
+    for stage, left in ((corpus_pipeline.near_duplicates, {0, 2, 3}), (corpus_pipeline.repeated_passages, {2, 3})):
+        got = stage(spark, docs, "")
+        assert got.columns == docs.columns
+        assert {tuple(r) for r in got.collect()} == {tuple(r) for r in docs.collect() if r.doc_id in left}

@@ -29,7 +29,7 @@ def test_runs_prune_on_every_dimension(spark):
 def test_odd_rows(spark):
     rows = [(None, None, None), (1, "x", 3), (1, "x", 3), *((k, "x", 3) for k in range(20))]
     df = spark.createDataFrame(rows, "id long, curve string, slot long")
-    out = sharding.hilbert_runs(df, [F.col("slot"), sharding.text_rank(F.col("curve"))], 4, [F.col("id")])
+    out = sharding.hilbert_runs(sharding.ranked(df, "curve"), [F.col("slot"), F.col("curve")], 4, [F.col("id")])
     assert sorted(out.columns) == ["curve", "id", "run", "slot"]
     sizes = Counter(r.run for r in out.collect())
     assert sum(sizes.values()) == 23 and max(sizes.values()) - min(sizes.values()) <= 1
@@ -37,6 +37,12 @@ def test_odd_rows(spark):
     assert sharding.hilbert_runs(df.where("id < 0"), [F.col("slot")], 4, [F.col("id")]).count() == 0
 
 
+def test_values_with_a_common_start_are_told_apart(spark):
+    names = [f"https://{c}.example" for c in "dbca"]
+    df = spark.createDataFrame([(n,) for n in [*names, names[0], None]], "source string")
+    assert sorted((r.source or 0) for r in sharding.ranked(df, "source").collect()) == [0, 1, 2, 3, 4, 4]
+
+
 def test_documents_fill_equal_shards(spark, odd):
     out = sharding.document_shards(spark, odd).collect()
     sizes = Counter(r.shard for r in out)
