@@ -23,7 +23,7 @@ def service_margins(t: Tables) -> DataFrame:
     all rows add up to all costs. Lines and usages shrink to one row per order, material
     and service before they meet, and all of these joins are keyed by the order.
     """
-    orders = t.service_order.where(is_completed()).select("order_id")
+    orders = t.dealt(t.service_order.where(is_completed()).select("order_id"), "order_id", "order_service", "material_usage")
     lines = t.order_service.where(F.col("service_id").isNotNull()).join(orders, "order_id", "left_semi")
     part = F.col("required_quantity") * F.coalesce(F.col("quantity"), F.lit(1))
     parts = (lines.select("order_id", "service_id", "quantity")
@@ -35,8 +35,8 @@ def service_margins(t: Tables) -> DataFrame:
                           (F.col("part").cast("double") / F.sum("part").over(per_cost).cast("double")).alias("share"))
 
     prices = t.small("material").select("material_id", "price_per_unit")
-    costs = (usage_rows(t.material_usage, "order_id", "material_id", "quantity_used")
-             .join(orders, "order_id", "left_semi").join(prices, "material_id")
+    costs = (usage_rows(t.material_usage.join(orders, "order_id", "left_semi"), "order_id", "material_id", "quantity_used")
+             .join(prices, "material_id")
              .groupBy("order_id", "material_id").agg(money_sum(line_cost()).alias("cost")))
     shared = (costs.where(F.col("cost").isNotNull()).join(shares, ["order_id", "material_id"], "left")
               .groupBy("service_id")
