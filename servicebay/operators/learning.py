@@ -38,11 +38,11 @@ NORM_SCHEMA = T.StructType([
 
 def norm_design(t: Tables) -> tuple[DataFrame, DataFrame]:
     """x(o, s): lines per completed order and service; y(o, m): quantity used per order and material."""
-    done = t.service_order.where(is_completed()).select("order_id")
+    done = t.dealt(t.service_order.where(is_completed()).select("order_id"), "order_id", "order_service", "material_usage")
     x = (t.order_service.where(F.col("service_id").isNotNull()).join(done, "order_id", "left_semi")
          .groupBy("order_id", "service_id").agg(F.count(F.lit(1)).cast("double").alias("x")))
-    y = (usage_rows(t.material_usage, "order_id", "material_id", "quantity_used")
-         .where(F.col("material_id").isNotNull()).join(done, "order_id", "left_semi")
+    y = (usage_rows(t.material_usage.join(done, "order_id", "left_semi"), "order_id", "material_id", "quantity_used")
+         .where(F.col("material_id").isNotNull())
          .groupBy("order_id", "material_id")
          .agg(F.coalesce(F.sum("quantity_used"), F.lit(0)).cast("double").alias("y")))
     return x, y
@@ -61,6 +61,7 @@ def learn_material_norms(t: Tables, rcond: float = 1e-10, max_services: int = 10
         raise ValueError(f"more than {max_services} services: X'X is too large to invert on the driver")
     if not services:
         return spark.createDataFrame([], NORM_SCHEMA)
+    x = t.dealt(x, "order_id", "order_service", "material_usage")
     xtx = (x.alias("a").join(x.alias("b"), "order_id")
            .groupBy(F.col("a.service_id").alias("s1"), F.col("b.service_id").alias("s2"))
            .agg(F.sum(F.col("a.x") * F.col("b.x")).alias("v"))).toPandas()
