@@ -48,7 +48,7 @@ def removal_times(t: Tables, requests: DataFrame) -> dict[str, DataFrame]:
     tagged = [reduce(lambda a, b: a.unionByName(b), frames).select(
         F.lit(name).alias("table_name"), F.col(TABLES[name].key).alias("row_key"), "request_seq")
         for name, frames in per_table.items()]
-    times = cut_lineage(reduce(lambda a, b: a.unionByName(b), tagged)
+    times = cut_lineage(t.dealt(reduce(lambda a, b: a.unionByName(b), tagged), "row_key", *per_table)
                         .groupBy("table_name", "row_key").agg(F.min("request_seq").alias("removed_at")))
     return {name: times.where(F.col("table_name") == name)
             .select(F.col("row_key").alias(TABLES[name].key), "removed_at") for name in per_table}
@@ -61,7 +61,7 @@ def apply_removal_requests(t: Tables, requests: DataFrame | None = None) -> Chan
 
     def with_removal(name: str, df: DataFrame) -> DataFrame:
         key = TABLES[name].key
-        return df.join(removed[name], key, "left").withColumn(
+        return df.join(t.dealt(removed[name], key, name), key, "left").withColumn(
             "_until", F.coalesce(F.col("removed_at"), F.lit(NEVER)))
 
     orders = with_removal("service_order", t.service_order)
@@ -146,7 +146,7 @@ def apply_removal_requests(t: Tables, requests: DataFrame | None = None) -> Chan
         key = TABLES[name].key
         df = t.get(name)
         if name in removed:
-            df = df.join(removed[name].select(key), key, "left_anti")
+            df = df.join(t.dealt(removed[name].select(key), key, name), key, "left_anti")
         if name == "car":
             df = (df.join(retired_at, "car_id", "left")
                   .withColumn("is_active", F.when(F.col("_retired_at").isNotNull(), F.lit(False))
