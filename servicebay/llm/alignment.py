@@ -26,10 +26,11 @@ import hashlib
 import os
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,9 +51,12 @@ SPACE_MARK = "▁"
 LOW_BITS = (1 << 32) - 1
 # A chunk runs from a space to the next space that follows other text; white space at the end belongs to the last one.
 CHUNK = re.compile(r" \s*\S+(?:[^\S ]\s*\S+)*(?:\s+\Z)?| \s*\Z")
-# Chunks a task remembers, and the longest worth remembering.
-REMEMBERED = 1 << 18
+# Chunks a task remembers (twice as many at most), and the longest worth remembering.
+REMEMBERED = 1 << 17
 LONG_CHUNK = 100
+# Chunks that are given to the tokenizers as one text, and so few that each is given for itself if one is changed.
+JOINED = 1000
+FEW = 8
 # Texts are aligned in slices of about this many bytes, which bounds a task's memory.
 SLICE_BYTES = 1 << 20
 
@@ -94,6 +98,33 @@ def match(a: list[int], a_ends: list[int], b: list[int], b_ends: list[int]) -> A
     return Aligned(len(a), len(b), len(groups), ";".join(groups), tuple(links))
 
 
+def joined_ends(spans: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """``token_ends`` of many tokens, given how many bytes each has."""
+    start, end = spans.T
+    shared = start == end
+    shared[1:] |= start[1:] < end[:-1]
+    shared[:-1] |= start[1:] < end[:-1]
+    return np.where(shared, np.cumsum(lengths), end)
+
+
+def match_joined(a: np.ndarray, a_ends: np.ndarray, b: np.ndarray, b_ends: np.ndarray, chunk_ends: np.ndarray) -> Iterator[Aligned]:
+    """``match`` for every chunk of a text; tokens of both sides end where a chunk does."""
+    # between two successive ends lie the bytes that one pair of tokens shares
+    own = b_ends[np.searchsorted(b_ends, a_ends)] != a_ends
+    common, ends = a_ends[~own], np.sort(np.concatenate([a_ends[own], b_ends]), kind="stable")
+    links = (a[np.searchsorted(a_ends, ends)] << 32 | b[np.searchsorted(b_ends, ends)]).tolist()
+    a_names, b_names = list(map(str, a.tolist())), list(map(str, b.tolist()))
+    groups, i, j = [], 0, 0
+    for x, y in zip((np.searchsorted(a_ends, common) + 1).tolist(), (np.searchsorted(b_ends, common) + 1).tolist()):
+        groups.append(f"{a_names[i]}|{b_names[j]}" if x - i == y - j == 1 else
+                      f"{','.join(a_names[i:x])}|{','.join(b_names[j:y])}")
+        i, j = x, y
+    i = j = g = k = 0
+    for x, y, h, m in zip(*((np.searchsorted(e, chunk_ends) + 1).tolist() for e in (a_ends, b_ends, common, ends))):
+        yield Aligned(x - i, y - j, h - g, ";".join(groups[g:h]), tuple(links[k:m]))
+        i, j, g, k = x, y, h, m
+
+
 class Aligner:
     """Aligns a byte-level vocabulary (A) with a sentencepiece model (B)."""
 
@@ -109,10 +140,14 @@ class Aligner:
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes((int(name[3:5], 16),)) if self.b.is_byte(i) else name.replace(SPACE_MARK, " ").encode()
                         for i, name in enumerate(names)]
+        self.a_lengths = np.zeros(max(self.a_bytes) + 1, np.int64)
+        self.a_lengths[list(self.a_bytes)] = [len(token) for token in self.a_bytes.values()]
+        self.b_lengths = np.array([len(token) for token in self.b_bytes])
         self.separable = not any(re.search(r"\S ", t) for t in
                                  [n.replace(SPACE_MARK, " ") for n in names]
                                  + [b.decode("latin-1") for b in self.a_bytes.values()])
         self.known: dict[str, Aligned | None] = {}
+        self.before: dict[str, Aligned | None] = {}
 
     def chunks(self, text: str) -> list[str]:
         """Parts of a space and the text that can be aligned each for itself."""
@@ -121,28 +156,65 @@ class Aligner:
     def align(self, texts: list[str | None]) -> list[list[Aligned] | None]:
         """The aligned chunks of every text; None for a text without tokens."""
         parts = [self.chunks(text) if text else [] for text in texts]
-        missing = list({chunk for chunks in parts for chunk in chunks if chunk not in self.known})
-        if len(self.known) + len(missing) > REMEMBERED:
-            self.known.clear()
-            missing = list({chunk for chunks in parts for chunk in chunks})
-        self.known.update(zip(missing, self.align_chunks(missing)))
+        wanted = set(chain.from_iterable(parts))
+        if len(self.known) + len(wanted) > REMEMBERED:
+            # those used since the last time stay
+            self.before, self.known = self.known, {}
+        known = self.known
+        for chunk in self.before.keys() & wanted:
+            known[chunk] = self.before.pop(chunk)
+        missing = list(wanted - known.keys())
+        # white space at the end of a text would run into another chunk, so those chunks come last and apart
+        missing.sort(key=lambda chunk: chunk[-1].isspace())
+        known.update(zip(missing, self.align_chunks(missing)))
         found = []
         for chunks in parts:
-            aligned = [self.known[chunk] for chunk in chunks]
+            aligned = [known[chunk] for chunk in chunks]
             found.append(aligned if aligned and None not in aligned else None)
         for chunk in missing:
             if len(chunk) > LONG_CHUNK:
-                del self.known[chunk]
+                del known[chunk]
         return found
 
     def align_chunks(self, chunks: list[str]) -> Iterator[Aligned | None]:
         """Align texts that start with a space, which model B adds itself."""
-        for start in range(0, len(chunks), 1000):
-            some = chunks[start:start + 1000]
-            first = self.a.encode_batch(some, add_special_tokens=False)
-            second = self.b.encode([chunk[1:] for chunk in some], return_type="offset_mapping", num_threads=1)
-            for chunk, one, two in zip(some, first, second):
-                yield self._align(chunk, one.ids, one.offsets, two["ids"], two["offsets"])
+        for start in range(0, len(chunks), JOINED):
+            some = chunks[start:start + JOINED]
+            joined = self.separable and not any(chunk[-1].isspace() for chunk in some)
+            yield from self._align_joined(some) if joined else self._align_single(some)
+
+    def _align_joined(self, chunks: list[str]) -> Iterable[Aligned | None]:
+        """Align chunks as one text, which spares the libraries' work for each call."""
+        text = "".join(chunks)
+        data = text.encode()
+        one, two = self.a.encode(text, add_special_tokens=False), self.b.encode(text[1:], return_type="offset_mapping")
+        a, b = np.array(one.ids), np.array(two["ids"])
+        chunk_ends = np.cumsum([len(chunk) for chunk in chunks])
+        places = np.arange(len(text) + 1)
+        if len(data) > len(text):
+            first = (np.frombuffer(data, np.uint8) & 0xC0) != 0x80
+            places = np.append(np.flatnonzero(first), len(data))
+            chunk_ends = places[chunk_ends]
+        if b"".join([self.a_bytes[i] for i in one.ids]) == data == b"".join([self.b_bytes[i] for i in two["ids"]]):
+            a_spans, b_spans = (np.fromiter(chain.from_iterable(spans), np.int64, 2 * len(spans)).reshape(-1, 2)
+                                for spans in (one.offsets, two["offsets"]))
+            b_spans += 1
+            b_spans[0, 0] = 0
+            a_ends = joined_ends(places[a_spans], self.a_lengths[a])
+            b_ends = joined_ends(places[b_spans], self.b_lengths[b])
+            if all((ends[np.searchsorted(ends, chunk_ends)] == chunk_ends).all() for ends in (a_ends, b_ends)):
+                return match_joined(a, a_ends, b, b_ends, chunk_ends)
+        if len(chunks) <= FEW:
+            return self._align_single(chunks)
+        # some chunk is changed by a tokenizer: find it
+        half = len(chunks) // 2
+        return chain(self._align_joined(chunks[:half]), self._align_joined(chunks[half:]))
+
+    def _align_single(self, chunks: list[str]) -> Iterator[Aligned | None]:
+        first = self.a.encode_batch(chunks, add_special_tokens=False)
+        second = self.b.encode([chunk[1:] for chunk in chunks], return_type="offset_mapping", num_threads=1)
+        for chunk, one, two in zip(chunks, first, second):
+            yield self._align(chunk, one.ids, one.offsets, two["ids"], two["offsets"])
 
     def _align(self, chunk: str, a: list[int], a_spans: list[tuple[int, int]],
                b: list[int], b_spans: list[tuple[int, int]]) -> Aligned | None:

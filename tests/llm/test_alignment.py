@@ -60,6 +60,22 @@ def test_any_text(aligner, text):
     same(aligner, text)
 
 
+def test_many_chunks_go_to_the_tokenizers_as_one_text(aligner, monkeypatch):
+    # made up for the test; one chunk is changed by a model
+    chunks = [f" {part}{i}" for i in range(300) for part in ("wash", "é€", "😀", "o,")]
+    want = list(aligner._align_single(chunks + [" \x00x"]))
+    calls = []
+    monkeypatch.setattr(aligner, "_align_single", lambda some: calls.append(len(some)) or type(aligner)._align_single(aligner, some))
+    assert list(aligner.align_chunks(chunks)) == want[:-1] and not calls
+    assert list(aligner.align_chunks(chunks + [" \x00x"])) == want and sum(calls) <= A.FEW
+
+
+def test_chunks_in_use_are_remembered(aligner, monkeypatch):
+    monkeypatch.setattr(A, "REMEMBERED", 4)
+    for text in ("a b c", "a d e", "a f g", "a b c d e f g h"):
+        same(aligner, text)
+
+
 def test_whole_texts_where_tokens_span_spaces(aligner):
     aligner.separable = False
     try:
