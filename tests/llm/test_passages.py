@@ -89,3 +89,12 @@ def test_documents(spark, scratch, odd):
     rows = pq.read_table(f"{odd}/documents.parquet", columns=["doc_id", "text"]).to_pylist()
     docs = spark.read.parquet(f"{odd}/documents.parquet")
     assert result(docs, scratch + "/a") == expected([r["doc_id"] for r in rows], [r["text"] for r in rows])
+
+
+def test_documents_come_with_what_is_left_of_them(spark, scratch):
+    # made up for the test
+    shared = "".join(chr(97 + i * i % 23) + str(i) for i in range(200))
+    texts = [(1, "one " + shared), (2, shared + " two é"), (3, "three"), (4, None)]
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    got = {r.doc_id: r.text for r in passages.documents_without_repeats(spark, scratch).collect()}
+    assert got == {1: "one ", 2: " two é", 3: "three", 4: ""}
